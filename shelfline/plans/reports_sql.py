@@ -402,7 +402,7 @@ SALES_ID_COLLISIONS_SQL = """WITH lines AS (
 SELECT SalesID, count(*) AS lines, count(DISTINCT SourceFile) AS files, bool_or(SourceFile IS NULL) AS in_history
 FROM lines GROUP BY SalesID HAVING count(*) >= 2"""
 
-LANDED_FILE_SCAN_SQL = """SELECT DISTINCT SalesID, SalesDate, ProductID, CustomerID, Quantity, Discount, SourceFile
+LANDED_FILE_SCAN_SQL = """SELECT DISTINCT SalesID, SalesDate, ProductID, CustomerID, Quantity, Discount
 FROM sales_landed WHERE SourceFile = (SELECT min(SourceFile) FROM sales_landed)"""
 
 RAW_SALES_SCAN_SQL = "SELECT SalesID, SalesDate, ProductID, CustomerID, Quantity, Discount FROM sales_history"
@@ -418,7 +418,9 @@ DAILY_SALES_WITH_FIRST_FILE_SQL = (
 
 # Enriched rows of the landed lines only, each file once, with their file name.
 ENRICHED_LANDED_SQL = (
-    "WITH landed AS (SELECT DISTINCT * FROM sales_landed)," + _enriched_ctes("landed", ", SourceFile") + "\nSELECT * FROM enr"
+    "WITH landed AS (SELECT DISTINCT * FROM sales_landed),"
+    + _enriched_ctes("landed", ", SourceFile")
+    + "\nSELECT * EXCLUDE (SourceFile), SourceFile FROM enr"
 )
 
 STREAM_HOURLY_REVENUE_SQL = (

@@ -79,4 +79,4 @@ def test_daily_sales_newest_first(spark, sf001):
 
 def test_landed_file_scan_first_file(spark, sf001):
     got = R.landed_file_scan(spark, sf001)
-    assert_same_rows(got, sf001, Q.LANDED_FILE_SCAN_SQL.replace(", SourceFile\nFROM", "\nFROM"))
+    assert_same_rows(got, sf001, Q.LANDED_FILE_SCAN_SQL)
