@@ -28,9 +28,14 @@ def _col(c: str | Column) -> Column:
 
 
 def padded_day(text: str | Column) -> Column:
-    """The date of a zero-padded ``yyyy-MM-dd`` text, else NULL (impossible days too)."""
+    """The date of a zero-padded ``yyyy-MM-dd`` text, else NULL (impossible days too).
+
+    Once the pattern holds, a plain cast reads the date: Spark's built-in date
+    parser is several times cheaper per row than a pattern formatter, and it
+    rejects impossible days such as 2026-11-31 just the same.
+    """
     t = _col(text)
-    return F.when(t.rlike(PADDED_DAY), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(PADDED_DAY), t.try_cast("date"))
 
 
 def sale_day(sales_date: str | Column) -> Column:
