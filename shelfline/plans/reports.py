@@ -179,6 +179,19 @@ def asof_dynamic_price(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_sales_asof(spark: SparkSession, root: str) -> DataFrame:
+    """The daily summary over history and landed files with as-of pricing.
+
+    Every sale is priced from its product's latest snapshot on or before its
+    day, so sales dated after the last snapshot day still get a stock-based
+    price instead of the list price.
+    """
+    raw = RawTables(spark, root)
+    return reports.daily_summary(
+        enrichment.asof_enrich_sales(_landed_with_history_sales(raw), raw.products(), raw.inventory())
+    )
+
+
 # -- stock reports -------------------------------------------------------------------
 
 

@@ -203,6 +203,11 @@ SELECT SalesID, SourceFile, SalesDateOnly, ProductID, Quantity, InventoryDate, S
        (Quantity * DynamicUnitPrice) * (1 - Discount) AS TotalSaleAmount
 FROM priced_rows"""
 
+DAILY_SALES_ASOF_SQL = f"""WITH priced_sales AS ({ASOF_DYNAMIC_PRICE_SQL})
+SELECT SalesDateOnly, sum(TotalSaleAmount) AS DailyRevenue, CAST(sum(Quantity) AS BIGINT) AS UnitsSold,
+       avg(DynamicUnitPrice) AS AverageSellingPrice
+FROM priced_sales GROUP BY SalesDateOnly ORDER BY SalesDateOnly DESC"""
+
 # -- stock ------------------------------------------------------------------------------
 
 _DAY_STOCK = f"""day_stock AS (
