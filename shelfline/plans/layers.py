@@ -14,6 +14,9 @@ replaces its table, so a rerun leaves the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, functions as F
 
 from shelfline.operators import cleaning, enrichment, reports, stock
@@ -37,18 +40,35 @@ GOLD_RISK = "gold_inventory_risk"
 BATCH = "SourceFile"
 
 
+def run_concurrently(steps: list[Callable[[], None]]) -> None:
+    """Run independent write steps as concurrent Spark jobs; the first failure is raised.
+
+    Small independent writes (bronze copies, dimension tables) then share the
+    cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def build_bronze(raw: RawTables, lake: Lakehouse) -> DataFrame:
     """Copy the five raw tables unchanged into bronze; returns (table_name, row_count)."""
     lake.ensure_namespace()
-    for source, table in BRONZE_TABLES.items():
-        lake.overwrite(raw.read(source), table)
+    run_concurrently(
+        [lambda s=source, t=table: lake.overwrite(raw.read(s), t) for source, table in BRONZE_TABLES.items()]
+    )
     return lake.row_counts(list(BRONZE_TABLES.values()))
 
 
 def build_silver_dimensions(lake: Lakehouse) -> None:
     """Write ``silver_products`` and ``silver_inventory`` from their bronze copies."""
-    lake.overwrite(cleaning.clean_products(lake.read("bronze_products")), "silver_products")
-    lake.overwrite(cleaning.clean_inventory(lake.read("bronze_inventory")), "silver_inventory")
+    lake.ensure_namespace()
+    run_concurrently(
+        [
+            lambda: lake.overwrite(cleaning.clean_products(lake.read("bronze_products")), "silver_products"),
+            lambda: lake.overwrite(cleaning.clean_inventory(lake.read("bronze_inventory")), "silver_inventory"),
+        ]
+    )
 
 
 def bronze_sales_with_landed(lake: Lakehouse) -> DataFrame:
@@ -89,9 +109,15 @@ def refresh_daily_summary(lake: Lakehouse) -> None:
 
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Write the partial sums, the daily summary and the risk table; returns the summary, newest first."""
-    lake.overwrite(reports.daily_partials(lake.read(ENRICHED), BATCH), PARTIALS, partition_by=BATCH, replace_schema=True)
-    refresh_daily_summary(lake)
-    lake.overwrite(stock.inventory_risk(lake.read("silver_inventory")), GOLD_RISK, replace_schema=True)
+    def summary() -> None:
+        partials = reports.daily_partials(lake.read(ENRICHED), BATCH)
+        lake.overwrite(partials, PARTIALS, partition_by=BATCH, replace_schema=True)
+        refresh_daily_summary(lake)
+
+    def risk() -> None:
+        lake.overwrite(stock.inventory_risk(lake.read("silver_inventory")), GOLD_RISK, replace_schema=True)
+
+    run_concurrently([summary, risk])
     return daily_summary_table(lake)
 
 
