@@ -61,11 +61,35 @@ def conform(df: DataFrame, required: T.StructType, table: str = "table") -> Data
     return df.select(*cols)
 
 
+_footer_schemas: dict[tuple, T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema in the footers of the Parquet files at ``path``.
+
+    Read once per set of files: Parquet files are written once and never
+    changed in place, so a path whose file listing is unchanged keeps its
+    schema, and new or replaced files are read again. Listing files needs no
+    Spark job; reading footers does.
+    """
+    files = tuple(sorted(spark.read.schema("__listing string").parquet(path).inputFiles()))
+    key = (path, files)
+    if key not in _footer_schemas:
+        _footer_schemas[key] = spark.read.parquet(path).schema
+    return _footer_schemas[key]
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` under ``root`` with its required columns only."""
+    """Read raw table ``name`` under ``root`` with its required columns only.
+
+    The footer schema is checked against the declaration before any data is
+    read; the reader is then given that schema, so no inference runs again.
+    """
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}")
-    return conform(spark.read.parquet(raw_path(root, name)), RAW_TABLES[name], name)
+    path = raw_path(root, name)
+    found = stored_schema(spark, path)
+    return conform(spark.read.schema(found).parquet(path), RAW_TABLES[name], name)
 
 
 def schema_report(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
