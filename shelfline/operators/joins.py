@@ -6,8 +6,9 @@ its size has been measured and found under a limit. Beyond the limit the join
 is a shuffle join in which every fact row gets a deterministic salt and every
 dimension row is copied once per salt, so the rows of one hot key (a product
 holding a third of all sales, say) spread over ``salt_buckets`` tasks instead
-of one. The salt is a hash of the fact row, so a retried task computes the
-same salts and a lost executor never changes the result.
+of one. The salt is a hash of the fact row plus its input partition, so a
+retried task computes the same salts and a lost executor never changes the
+result.
 
 Both limits can be set per session:
 
@@ -119,9 +120,12 @@ def dimension_join(
         joined = fact.join(F.broadcast(renamed), reduce(lambda a, b: a & b, cond), how)
     else:
         n = _conf_int(fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS) if salt_buckets is None else salt_buckets
-        salted_fact = fact.withColumn(
-            "__salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(n))
-        )
+        # Row hash plus input partition: distinct rows of a hot key spread by
+        # hash, and identical copies of one row spread by the partition they
+        # were read in. Any salt is correct (each bucket holds a full copy of
+        # the dimension), and a retried task reproduces the same salts.
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+        salted_fact = fact.withColumn("__salt", F.pmod(row_hash + F.spark_partition_id(), F.lit(n)))
         copies = renamed.withColumn("__dim_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
         joined = salted_fact.join(
             copies, reduce(lambda a, b: a & b, cond + [F.col("__salt") == F.col("__dim_salt")]), how

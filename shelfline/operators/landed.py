@@ -88,9 +88,13 @@ def sales_id_collisions(history: DataFrame, landed: DataFrame) -> DataFrame:
     """
     lines = history.select(*SALES_COLUMNS, F.lit(None).cast("string").alias("SourceFile")).unionByName(
         landed.select(*SALES_COLUMNS, "SourceFile")
-    ).distinct()
+    )
+    # De-duplicate before grouping: the distinct combines copies map-side, so
+    # even a group of copies holding a large share of all rows never reaches
+    # one task whole; the grouping by SalesID then aggregates partially too.
     return (
-        lines.groupBy("SalesID")
+        lines.distinct()
+        .groupBy("SalesID")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("SourceFile").alias("files"),
