@@ -303,3 +303,21 @@ def snapshot_coverage(enriched: DataFrame) -> DataFrame:
         F.sum(unmatched).alias("unmatched_rows"),
         F.count_if(unmatched > 0).alias("products_unmatched"),
     )
+
+
+def price_tier_product_response(enriched: DataFrame) -> DataFrame:
+    """Per product and price tier: days sold at that tier, rows, units and units per such day.
+
+    Comparing a product's units per day at 'markdown' with 'base' shows
+    whether the overstock discount moves stock; 'markup' shows how demand
+    holds when stock runs low.
+    """
+    per_day = enriched.groupBy("ProductID", price_tier_expr().alias("price_tier"), "SalesDateOnly").agg(
+        F.count(F.lit(1)).alias("sale_rows"), F.sum("Quantity").alias("units")
+    )
+    out = per_day.groupBy("ProductID", "price_tier").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("sale_rows").alias("sale_rows"),
+        F.sum("units").alias("units"),
+    )
+    return out.withColumn("units_per_day", F.col("units") / F.col("days"))

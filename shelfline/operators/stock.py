@@ -201,3 +201,35 @@ def supplier_risk_exposure(latest: DataFrame, products: DataFrame, suppliers: Da
         F.count_if(status == HIGH_RISK).alias("high_risk"),
         F.count_if(status == HEALTHY).alias("healthy"),
     )
+
+
+def stock_sales_reconciliation(inventory: DataFrame, dated_sales: DataFrame) -> DataFrame:
+    """Stock drop between consecutive snapshot days against the units sold in between.
+
+    For each product and snapshot day with an earlier snapshot day, units sold
+    on the days after the earlier snapshot up to and including this one are
+    summed (each dated sale once, any product). ``unexplained_change`` is
+    ``prev_stock - StockLevel - units_sold``: positive means stock fell by more
+    than was sold (shrinkage, unrecorded sales), negative means stock arrived.
+    Each gap is spelled out as (product, day) keys, so the match is an equi-join.
+    """
+    days = stock_day_over_day_change(inventory).where(F.col("prev_date").isNotNull())
+    gap_days = days.select(
+        "ProductID",
+        "InventoryDate",
+        F.explode(F.sequence(F.date_add("prev_date", 1), F.col("InventoryDate"))).alias("SalesDateOnly"),
+    )
+    sold = gap_days.join(units_by_product_day(dated_sales), ["ProductID", "SalesDateOnly"], "inner").groupBy(
+        "ProductID", "InventoryDate"
+    ).agg(F.sum("units").alias("units_sold"))
+    joined = days.join(sold, ["ProductID", "InventoryDate"], "left")
+    units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "ProductID",
+        "InventoryDate",
+        "prev_date",
+        "prev_stock",
+        "StockLevel",
+        units.alias("units_sold"),
+        (F.col("prev_stock") - F.col("StockLevel") - units).alias("unexplained_change"),
+    )

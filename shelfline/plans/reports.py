@@ -240,6 +240,15 @@ def supplier_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
     return stock.supplier_risk_exposure(stock.latest_inventory_risk(raw.inventory()), raw.products(), raw.suppliers())
 
 
+def stock_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return stock.stock_sales_reconciliation(raw.inventory(), cleaning.parse_sales_dates(raw.sales_history()))
+
+
+def price_tier_product_response(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_tier_product_response(_enriched(RawTables(spark, root)))
+
+
 def demand_forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return forecast.forecast_next_day_units(raw.sales_history(), raw.products(), raw.inventory())

@@ -278,6 +278,30 @@ SELECT d.ProductID, d.SnapshotDay AS InventoryDate, d.StockLevel, CAST(coalesce(
 FROM day_stock d LEFT JOIN units u ON u.ProductID = d.ProductID AND u.SalesDateOnly = d.SnapshotDay
 WHERE d.StockLevel IS NOT NULL"""
 
+STOCK_SALES_RECONCILIATION_SQL = f"""WITH {_DAY_STOCK},
+changes AS (SELECT ProductID, SnapshotDay AS InventoryDate, StockLevel,
+                   lag(SnapshotDay) OVER w AS prev_date, lag(StockLevel) OVER w AS prev_stock
+            FROM day_stock WINDOW w AS (PARTITION BY ProductID ORDER BY SnapshotDay)),
+dated AS ({PARSE_SALES_DATES_SQL}),
+sold AS (SELECT c.ProductID, c.InventoryDate, sum(s.Quantity) AS units
+         FROM changes c JOIN dated s ON s.ProductID = c.ProductID
+          AND s.SalesDateOnly > c.prev_date AND s.SalesDateOnly <= c.InventoryDate
+         GROUP BY 1, 2)
+SELECT c.ProductID, c.InventoryDate, c.prev_date, c.prev_stock, c.StockLevel,
+       CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold,
+       c.prev_stock - c.StockLevel - coalesce(s.units, 0) AS unexplained_change
+FROM changes c LEFT JOIN sold s ON s.ProductID = c.ProductID AND s.InventoryDate = c.InventoryDate
+WHERE c.prev_date IS NOT NULL"""
+
+PRICE_TIER_PRODUCT_RESPONSE_SQL = ENRICHED + """,
+per_day AS (SELECT ProductID, CASE WHEN StockLevel < ReorderLevel THEN 'markup'
+                   WHEN StockLevel > ReorderLevel * 2 THEN 'markdown' ELSE 'base' END AS price_tier,
+                   SalesDateOnly, count(*) AS sale_rows, sum(Quantity) AS units
+            FROM enr GROUP BY 1, 2, 3)
+SELECT ProductID, price_tier, count(*) AS days, sum(sale_rows) AS sale_rows, sum(units) AS units,
+       sum(units) / count(*) AS units_per_day
+FROM per_day GROUP BY 1, 2"""
+
 SUPPLIER_RISK_EXPOSURE_SQL = f"""WITH {_LATEST}
 SELECT s.SupplierID, s.SupplierName, count(*) FILTER (WHERE l.RiskStatus = 'OUT OF STOCK') AS out_of_stock,
        count(*) FILTER (WHERE l.RiskStatus = 'HIGH RISK') AS high_risk,

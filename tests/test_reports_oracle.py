@@ -41,6 +41,8 @@ CASES = [
     (R.snapshot_coverage, Q.SNAPSHOT_COVERAGE_SQL),
     (R.asof_dynamic_price, Q.ASOF_DYNAMIC_PRICE_SQL),
     (R.daily_sales_asof, Q.DAILY_SALES_ASOF_SQL),
+    (R.stock_sales_reconciliation, Q.STOCK_SALES_RECONCILIATION_SQL),
+    (R.price_tier_product_response, Q.PRICE_TIER_PRODUCT_RESPONSE_SQL),
     (R.latest_inventory_risk, Q.LATEST_INVENTORY_RISK_SQL),
     (R.risk_status_daily_counts, Q.RISK_STATUS_DAILY_COUNTS_SQL),
     (R.stock_day_over_day_change, Q.STOCK_DAY_OVER_DAY_CHANGE_SQL),
