@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from shelfline.sources.schemas import RAW_TABLES
+from shelfline.sources.schemas import LANDED_FILE, RAW_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -92,6 +92,17 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.schema(found).parquet(path), RAW_TABLES[name], name)
 
 
+def read_landed_file(spark: SparkSession, landing_dir: str, file_name: str) -> DataFrame:
+    """Read one uploaded sales file from a landing folder, tagged with its name as ``SourceFile``.
+
+    Only that file is read; its six sales columns are checked like any raw
+    table, and a missing file is an error.
+    """
+    path = f"{landing_dir.rstrip('/')}/{file_name}"
+    lines = conform(spark.read.parquet(path), LANDED_FILE, file_name)
+    return lines.withColumn("SourceFile", F.lit(file_name))
+
+
 def schema_report(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
     """One row per raw table and required column, saying whether its type is right.
 

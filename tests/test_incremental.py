@@ -96,3 +96,16 @@ def test_bronze_archive_holds_each_file_once(spark, raw, file_names):
     stored = lake.read(layers.BRONZE_LANDED)
     assert stored.count() == landed.landed_lines(raw.sales_landed()).count()
     assert stored.exceptAll(landed.landed_lines(raw.sales_landed()).select(*stored.columns)).count() == 0
+
+
+def test_file_from_landing_folder_equals_file_from_table(spark, raw, file_names, tmp_path):
+    name = file_names[0]
+    folder = str(tmp_path / "landing")
+    lines = landed.landed_file(raw.sales_landed(), name).drop("SourceFile")
+    lines.coalesce(1).write.parquet(f"{folder}/{name}")
+    from_folder = Lakehouse.fresh(spark, prefix="test")
+    layers.build_all(raw, from_folder)
+    got = summary(incremental.apply_landed_file_from_folder(from_folder, folder, name))
+    from_table = Lakehouse.fresh(spark, prefix="test")
+    layers.build_all(raw, from_table)
+    assert_same_summary(got, summary(incremental.apply_landed_file(from_table, raw.sales_landed(), name)))
