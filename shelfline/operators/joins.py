@@ -93,6 +93,7 @@ def dimension_join(
     how: str = "inner",
     *,
     extra: Column | None = None,
+    hot_keys: bool = True,
     broadcast_limit: int | None = None,
     salt_buckets: int | None = None,
 ) -> DataFrame:
@@ -103,6 +104,10 @@ def dimension_join(
     names that differ from the fact's. NULL keys never match. ``extra`` is an
     optional further condition over fact and non-key dim columns (for example
     a day range); the equi-keys still decide how rows are distributed.
+
+    ``hot_keys=False`` says the fact holds at most one row per key (it was
+    aggregated by that key), so no key can be hot: beyond the broadcast limit
+    the join is then a plain shuffle join without salting or dimension copies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -118,6 +123,8 @@ def dimension_join(
 
     if fits_broadcast(renamed, broadcast_limit):
         joined = fact.join(F.broadcast(renamed), reduce(lambda a, b: a & b, cond), how)
+    elif not hot_keys:
+        joined = fact.join(renamed, reduce(lambda a, b: a & b, cond), how)
     else:
         n = _conf_int(fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS) if salt_buckets is None else salt_buckets
         # Row hash plus input partition: distinct rows of a hot key spread by

@@ -39,6 +39,7 @@ def sales_quality(sales: DataFrame, products: DataFrame) -> DataFrame:
         _product_status(products).select("__pid"),
         on=[("ProductID", "__pid")],
         how="left_semi",
+        hot_keys=False,
     )
     checks: dict[str, Column] = {
         "null_date": d.isNull(),
@@ -110,7 +111,7 @@ def orphan_counts(name: str, child: DataFrame, key: str, parent: DataFrame, pare
         F.count(F.lit(1)).alias("__rows")
     )
     parents = parent.select(F.col(parent_key).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
-    orphans = dimension_join(per_value, parents, on=[("__value", "__parent")], how="left_anti")
+    orphans = dimension_join(per_value, parents, on=[("__value", "__parent")], how="left_anti", hot_keys=False)
     return orphans.agg(
         F.lit(name).alias("reference"),
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
@@ -170,7 +171,9 @@ def lost_sales_unpriced(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Dated sales of unknown or unpriced products: rows and units per product."""
     dated = parse_sales_dates(sales)
     per_product = dated.groupBy("ProductID").agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("Quantity").alias("units"))
-    joined = dimension_join(per_product, _product_status(products), on=[("ProductID", "__pid")], how="left")
+    joined = dimension_join(
+        per_product, _product_status(products), on=[("ProductID", "__pid")], how="left", hot_keys=False
+    )
     reason = F.when(F.col("__priced").isNull(), F.lit("unknown")).when(~F.col("__priced"), F.lit("unpriced"))
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "ProductID", "reason", "sale_rows", "units"

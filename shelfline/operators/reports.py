@@ -253,7 +253,7 @@ def revenue_by_supplier_country(enriched: DataFrame, suppliers: DataFrame) -> Da
     """
     per_supplier = enriched.groupBy("SupplierID").agg(*_measures())
     countries = suppliers.select("SupplierID", clean_label_upper("Country").alias("country"))
-    joined = dimension_join(per_supplier, countries, on=[("SupplierID", "SupplierID")], how="left")
+    joined = dimension_join(per_supplier, countries, on=[("SupplierID", "SupplierID")], how="left", hot_keys=False)
     return joined.groupBy("country").agg(*_rollup_measures())
 
 
@@ -266,7 +266,7 @@ def revenue_by_customer_segment(enriched: DataFrame, customers: DataFrame) -> Da
     """
     per_customer = enriched.groupBy("CustomerID").agg(*_measures())
     segments = customers.select("CustomerID", clean_label("Segment").alias("segment"))
-    joined = dimension_join(per_customer, segments, on=[("CustomerID", "CustomerID")], how="left")
+    joined = dimension_join(per_customer, segments, on=[("CustomerID", "CustomerID")], how="left", hot_keys=False)
     return joined.groupBy("segment").agg(*_rollup_measures(), F.count("CustomerID").alias("customers"))
 
 

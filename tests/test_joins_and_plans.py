@@ -42,6 +42,18 @@ def test_salted_join_equals_broadcast_join(spark, how):
     assert salted_rows == bag(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_unsalted_shuffle_join_for_per_key_facts(spark, how):
+    fact = spark.createDataFrame([(1, 10), (2, 20), (None, 30), (4, 40)], "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "dk long, label string")
+    plain = joins.dimension_join(fact, dim, [("k", "dk")], how)
+    with forced_shuffle_join(spark):
+        unsalted = joins.dimension_join(fact, dim, [("k", "dk")], how, hot_keys=False)
+        assert "__salt" not in unsalted._jdf.queryExecution().executedPlan().toString()
+        rows = bag(unsalted)
+    assert rows == bag(plain)
+
+
 def test_enrichment_same_on_salted_path(spark, tiny):
     raw = RawTables(spark, tiny)
     plain = bag(enrichment.enrich_sales(raw.sales_history(), raw.products(), raw.inventory()))
