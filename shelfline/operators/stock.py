@@ -233,3 +233,50 @@ def stock_sales_reconciliation(inventory: DataFrame, dated_sales: DataFrame) ->
         units.alias("units_sold"),
         (F.col("prev_stock") - F.col("StockLevel") - units).alias("unexplained_change"),
     )
+
+
+def restock_episodes(inventory: DataFrame) -> DataFrame:
+    """Each time a product's stock falls below its reorder level, and when stock next rose.
+
+    Per product and dated snapshot day, stock is the smallest floored
+    non-NULL level and the reorder level the largest non-NULL one. An episode
+    starts on a day below the reorder level whose previous snapshot day was
+    not below it (or that is the product's first day). Its delivery is the
+    first later snapshot day whose stock exceeds the day before it;
+    ``lead_days`` is the distance, NULL while no delivery is seen.
+    Windows run per product over its snapshot days only.
+    """
+    days = dated_snapshots(inventory).groupBy("ProductID", "SnapshotDay").agg(
+        F.min("StockLevel").alias("stock"), F.max("ReorderLevel").alias("reorder")
+    )
+    w = Window.partitionBy("ProductID").orderBy("SnapshotDay")
+    below = F.coalesce(F.col("stock") < F.col("reorder"), F.lit(False))
+    flagged = days.select(
+        "ProductID",
+        "SnapshotDay",
+        below.alias("below"),
+        F.coalesce(F.lag(below).over(w), F.lit(False)).alias("was_below"),
+        F.when(F.col("stock") > F.lag("stock").over(w), F.col("SnapshotDay")).alias("rise_day"),
+    )
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    with_next = flagged.withColumn("delivery_day", F.min("rise_day").over(later))
+    return with_next.where(F.col("below") & ~F.col("was_below")).select(
+        "ProductID",
+        F.col("SnapshotDay").alias("below_since"),
+        "delivery_day",
+        F.datediff("delivery_day", "SnapshotDay").cast("bigint").alias("lead_days"),
+    )
+
+
+def supplier_restock_lead_time(inventory: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier: restock episodes of its products, how many saw a delivery, mean and worst lead days."""
+    episodes = restock_episodes(inventory)
+    with_supplier = episodes.join(products.select("ProductID", "SupplierID"), "ProductID", "inner").join(
+        suppliers.select("SupplierID", "SupplierName"), "SupplierID", "inner"
+    )
+    return with_supplier.groupBy("SupplierID", "SupplierName").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count("lead_days").alias("delivered"),
+        F.avg("lead_days").alias("avg_lead_days"),
+        F.max("lead_days").alias("max_lead_days"),
+    )

@@ -249,6 +249,12 @@ def price_tier_product_response(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_tier_product_response(_enriched(RawTables(spark, root)))
 
 
+def supplier_restock_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: how long its products stayed below reorder level before stock rose again."""
+    raw = RawTables(spark, root)
+    return stock.supplier_restock_lead_time(raw.inventory(), raw.products(), raw.suppliers())
+
+
 def demand_forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return forecast.forecast_next_day_units(raw.sales_history(), raw.products(), raw.inventory())

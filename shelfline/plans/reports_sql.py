@@ -302,6 +302,26 @@ SELECT ProductID, price_tier, count(*) AS days, sum(sale_rows) AS sale_rows, sum
        sum(units) / count(*) AS units_per_day
 FROM per_day GROUP BY 1, 2"""
 
+SUPPLIER_RESTOCK_LEAD_TIME_SQL = f"""WITH days AS (
+  SELECT ProductID, SnapshotDay, min(CASE WHEN StockLevel < 0 THEN 0 ELSE StockLevel END) AS stock,
+         max(ReorderLevel) AS reorder
+  FROM (SELECT *, {_SNAP_DAY} AS SnapshotDay FROM inventory) WHERE SnapshotDay IS NOT NULL GROUP BY 1, 2),
+flagged AS (
+  SELECT ProductID, SnapshotDay, coalesce(stock < reorder, false) AS below,
+         coalesce(lag(coalesce(stock < reorder, false)) OVER w, false) AS was_below,
+         CASE WHEN stock > lag(stock) OVER w THEN SnapshotDay END AS rise_day
+  FROM days WINDOW w AS (PARTITION BY ProductID ORDER BY SnapshotDay)),
+episodes AS (
+  SELECT f.ProductID, f.SnapshotDay AS below_since,
+         (SELECT min(g.rise_day) FROM flagged g WHERE g.ProductID = f.ProductID AND g.SnapshotDay > f.SnapshotDay)
+           AS delivery_day
+  FROM flagged f WHERE f.below AND NOT f.was_below)
+SELECT s.SupplierID, s.SupplierName, count(*) AS episodes, count(e.delivery_day) AS delivered,
+       avg(date_diff('day', e.below_since, e.delivery_day)) AS avg_lead_days,
+       CAST(max(date_diff('day', e.below_since, e.delivery_day)) AS BIGINT) AS max_lead_days
+FROM episodes e JOIN products p ON p.ProductID = e.ProductID JOIN suppliers s ON s.SupplierID = p.SupplierID
+GROUP BY 1, 2"""
+
 SUPPLIER_RISK_EXPOSURE_SQL = f"""WITH {_LATEST}
 SELECT s.SupplierID, s.SupplierName, count(*) FILTER (WHERE l.RiskStatus = 'OUT OF STOCK') AS out_of_stock,
        count(*) FILTER (WHERE l.RiskStatus = 'HIGH RISK') AS high_risk,

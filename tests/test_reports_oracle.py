@@ -43,6 +43,7 @@ CASES = [
     (R.daily_sales_asof, Q.DAILY_SALES_ASOF_SQL),
     (R.stock_sales_reconciliation, Q.STOCK_SALES_RECONCILIATION_SQL),
     (R.price_tier_product_response, Q.PRICE_TIER_PRODUCT_RESPONSE_SQL),
+    (R.supplier_restock_lead_time, Q.SUPPLIER_RESTOCK_LEAD_TIME_SQL),
     (R.latest_inventory_risk, Q.LATEST_INVENTORY_RISK_SQL),
     (R.risk_status_daily_counts, Q.RISK_STATUS_DAILY_COUNTS_SQL),
     (R.stock_day_over_day_change, Q.STOCK_DAY_OVER_DAY_CHANGE_SQL),
