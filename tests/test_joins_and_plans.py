@@ -94,3 +94,30 @@ def test_measured_size_remembered_per_plan_and_files(spark, sf001):
     assert first > 0
     assert joins.estimated_bytes(products) == first
     assert joins.estimated_bytes(products.where(F.col("ProductID") < 0)) == 0
+
+
+def test_salting_spreads_a_hot_key_over_tasks(spark):
+    # one product holds a third of all rows, half of those as identical copies
+    hot = [(7, i % 500) for i in range(3000)] + [(7, -1)] * 3000
+    rest = [(k, k) for k in range(12000) if k != 7]
+    fact = spark.createDataFrame(hot + rest, "k long, v long").repartition(16)
+    dim = spark.createDataFrame([(k, f"p{k}") for k in range(12000)], "dk long, label string")
+
+    def hot_rows_per_task(hot_keys: bool) -> list[int]:
+        joined = joins.dimension_join(fact, dim, [("k", "dk")], "inner", hot_keys=hot_keys)
+        rows = joined.where(F.col("k") == 7).groupBy(F.spark_partition_id().alias("task")).count().collect()
+        return sorted((r["count"] for r in rows), reverse=True)
+
+    with forced_shuffle_join(spark, buckets=16):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            salted = hot_rows_per_task(True)
+            unsalted = hot_rows_per_task(False)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(salted) == sum(unsalted) == 6000
+    assert unsalted == [6000]  # without salt the hot key is one task's work
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(salted) >= partitions - 2 and salted[0] <= 0.25 * 6000

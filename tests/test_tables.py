@@ -103,3 +103,14 @@ def test_schema_report_all_ok_on_given_tables(spark, sf001):
     report = schema_report(spark, sf001).collect()
     assert len(report) == 28
     assert all(r.ok for r in report)
+
+
+def test_cluster_settings_scale_with_input():
+    from shelfline.session import GIB, cluster_settings
+
+    small = cluster_settings(10 * GIB, total_cores=16)
+    big = cluster_settings(100 * 1024 * GIB, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(big["shelfline.join.saltBuckets"]) == 2000
