@@ -74,19 +74,11 @@ def build_silver_dimensions(lake: Lakehouse) -> None:
 def bronze_sales_with_landed(lake: Lakehouse) -> DataFrame:
     """Bronze history sales (SourceFile NULL) plus the raw lines of every applied landed file."""
     history = lake.read("bronze_sales").withColumn(BATCH, F.lit(None).cast("string"))
-    if lake.exists(BRONZE_LANDED) or _stored(lake, BRONZE_LANDED):
+    if lake.has_table(BRONZE_LANDED):
         return history.unionByName(lake.read(BRONZE_LANDED).select(*history.columns))
     return history
 
 
-def _stored(lake: Lakehouse, table: str) -> bool:
-    try:
-        lake.register(table)
-        return True
-    except Exception:  # no files stored under that name
-        return False
-
-
 def build_silver(lake: Lakehouse) -> DataFrame:
     """Clean the dimensions and enrich all bronze sales; returns (table_name, row_count).
 

@@ -21,6 +21,7 @@ assumed: a Parquet overwrite is not atomic.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -45,8 +46,6 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    import tempfile
-
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -102,6 +101,16 @@ class Lakehouse:
         """Register a table stored by an earlier session under ``location`` by its name."""
         self._register(table)
 
+    def has_table(self, table: str) -> bool:
+        """True when the table is registered or has files under ``location`` (it is then registered)."""
+        if self.exists(table):
+            return True
+        try:
+            self._register(table)
+            return True
+        except Exception:  # nothing stored under that name
+            return False
+
     def tables(self) -> list[str]:
         self.ensure_namespace()
         return sorted(t.name for t in self.spark.catalog.listTables(self.namespace) if not t.isTemporary)
