@@ -229,3 +229,27 @@ class Lakehouse:
             .save(self.path(table))
         )
         self._register(table, partition_by)
+
+    def clear_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
+        """Replace the rows of the given partition values with nothing (a static-partition overwrite).
+
+        Used before re-writing a batch whose new output may lack some values,
+        which a dynamic partition overwrite would otherwise leave in place.
+        """
+        if not values or not self.has_table(table):
+            return
+        stored = self._stored_schema(table)
+        empty = self.spark.createDataFrame([], T.StructType([f for f in stored.fields if f.name != partition_by]))
+        view = f"__empty_{uuid.uuid4().hex[:12]}"
+        empty.createOrReplaceTempView(view)
+        try:
+            for value in values:
+                literal = value.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION (`{partition_by}` = '{literal}') "
+                    f"SELECT * FROM {view}"
+                )
+        finally:
+            self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import enrichment, landed, reports
+from shelfline.operators import cleaning, enrichment, landed, reports
 from shelfline.plans import incremental, layers
 from shelfline.sources.raw import RawTables
 from shelfline.sources.tables import Lakehouse
@@ -109,3 +109,17 @@ def test_file_from_landing_folder_equals_file_from_table(spark, raw, file_names,
     from_table = Lakehouse.fresh(spark, prefix="test")
     layers.build_all(raw, from_table)
     assert_same_summary(got, summary(incremental.apply_landed_file(from_table, raw.sales_landed(), name)))
+
+
+def test_replay_with_now_unpriced_products_removes_old_rows(spark, raw, file_names):
+    lake = Lakehouse.fresh(spark, prefix="test")
+    layers.build_all(raw, lake)
+    name = file_names[0]
+    incremental.apply_landed_file(lake, raw.sales_landed(), name)
+    assert lake.read(layers.ENRICHED).where(F.col("SourceFile") == name).count() > 0
+    # every product loses its price: the priced catalogue is now empty, so the replay enriches nothing
+    lake.overwrite(cleaning.clean_products(raw.products()).where(F.lit(False)), "silver_products")
+    incremental.apply_landed_file(lake, raw.sales_landed(), name)
+    assert lake.read(layers.ENRICHED).where(F.col("SourceFile") == name).count() == 0
+    assert lake.read(layers.PARTIALS).where(F.col("SourceFile") == name).count() == 0
+    assert lake.read(layers.BRONZE_LANDED).where(F.col("SourceFile") == name).count() > 0
