@@ -29,6 +29,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def _quote(value: str) -> str:
+    """A string value escaped for a single-quoted SQL literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class SchemaConflict(ValueError):
     """A write would change a stored column's type or the table's shape unasked."""
 
@@ -210,11 +215,15 @@ class Lakehouse:
         aligned.write.format(self.fmt).mode("append").saveAsTable(self.qualified(table))
         self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: str) -> None:
+    def replace_partitions(
+        self, df: DataFrame, table: str, partition_by: str, values: list[str] | None = None
+    ) -> None:
         """Write ``df`` so that each ``partition_by`` value it holds replaces that value's stored rows.
 
-        Other values' rows stay. A batch that produces no rows leaves its old
-        rows in place, so callers replaying a batch write its full output.
+        Other values' rows stay. A value for which ``df`` has no rows keeps its
+        old rows (see ``clear_partitions``). When the caller knows the values
+        written (``values``), only those partitions are added to the catalog;
+        otherwise the table's folders are listed to find them.
         """
         self.ensure_namespace()
         ordered = self._ordered(df, partition_by)
@@ -228,7 +237,17 @@ class Lakehouse:
             .partitionBy(partition_by)
             .save(self.path(table))
         )
-        self._register(table, partition_by)
+        if values is not None and stored is not None:
+            self.add_partitions(table, partition_by, values)
+        else:
+            self._register(table, partition_by)
+
+    def add_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
+        """Register the given partition values of a stored table (no folder listing)."""
+        specs = " ".join(f"PARTITION (`{partition_by}` = '{_quote(v)}')" for v in values)
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
 
     def clear_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
         """Replace the rows of the given partition values with nothing (a static-partition overwrite).
@@ -244,9 +263,8 @@ class Lakehouse:
         empty.createOrReplaceTempView(view)
         try:
             for value in values:
-                literal = value.replace("\\", "\\\\").replace("'", "\\'")
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION (`{partition_by}` = '{literal}') "
+                    f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION (`{partition_by}` = '{_quote(value)}') "
                     f"SELECT * FROM {view}"
                 )
         finally:
