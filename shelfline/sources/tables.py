@@ -163,7 +163,14 @@ class Lakehouse:
             if want != have:
                 raise SchemaConflict(f"{table}: stored columns {want} differ from {have}")
         self.ensure_namespace()
-        writer = self._ordered(df, partition_by).write.format(self.fmt).mode("overwrite").option("path", self.path(table))
+        # A full overwrite replaces every partition, whatever the session's default overwrite mode.
+        writer = (
+            self._ordered(df, partition_by)
+            .write.format(self.fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("path", self.path(table))
+        )
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.saveAsTable(self.qualified(table))

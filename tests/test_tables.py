@@ -114,3 +114,13 @@ def test_cluster_settings_scale_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(big["shelfline.join.saltBuckets"]) == 2000
+
+
+def test_full_overwrite_replaces_all_partitions_in_a_dynamic_session(spark, lake):
+    lake.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "x long, f string"), "p", partition_by="f")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        lake.overwrite(spark.createDataFrame([(3, "a")], "x long, f string"), "p", partition_by="f")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert rows(lake.read("p")) == [(3, "a")]
