@@ -124,3 +124,13 @@ def test_full_overwrite_replaces_all_partitions_in_a_dynamic_session(spark, lake
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert rows(lake.read("p")) == [(3, "a")]
+
+
+def test_command_line_runs_a_report(spark, tiny, tmp_path, capsys):
+    from shelfline.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "daily_sales" in capsys.readouterr().out
+    out = str(tmp_path / "daily")
+    assert main(["daily_sales", tiny, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 30
