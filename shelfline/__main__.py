@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files shelfline.zip -m shelfline daily_sales s3a://bucket/raw --output s3a://bucket/out/daily
+    spark-submit --py-files shelfline.zip shelfline/__main__.py daily_sales s3a://bucket/raw --output s3a://bucket/out/daily
     python -m shelfline --list
 
 A read-only report is written as Parquet to ``--output`` (or shown when no
