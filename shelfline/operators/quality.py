@@ -30,17 +30,14 @@ def _product_status(products: DataFrame) -> DataFrame:
 
 
 def sales_quality(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Failing-row counts of the sales checks; a row may fail several."""
+    """Failing-row counts of the sales checks; a row may fail several.
+
+    All row checks and the unknown-product count come from one partial
+    aggregation per ProductID, joined to the catalogue keys; only the count
+    of distinct rows needs a second pass (a full de-duplication).
+    """
     d = F.col("SalesDate")
     q = F.col("Quantity")
-    per_product = sales.groupBy("ProductID").agg(F.count(F.lit(1)).alias("__n"))
-    known = dimension_join(
-        per_product,
-        _product_status(products).select("__pid"),
-        on=[("ProductID", "__pid")],
-        how="left_semi",
-        hot_keys=False,
-    )
     checks: dict[str, Column] = {
         "null_date": d.isNull(),
         "sentinel_date": d == F.lit(SENTINEL_DATE),
@@ -50,15 +47,19 @@ def sales_quality(sales: DataFrame, products: DataFrame) -> DataFrame:
         "nonpositive_quantity": q <= 0,
         "null_discount": F.col("Discount").isNull(),
     }
-    counts = sales.agg(
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()],
+    per_product = sales.groupBy("ProductID").agg(
         F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()],
     )
-    known_rows = known.agg(F.coalesce(F.sum("__n"), F.lit(0))).scalar()
-    distinct_rows = sales.distinct().agg(F.count(F.lit(1))).scalar()
-    combined = counts.withColumn("unknown_product", F.col("__rows") - known_rows).withColumn(
-        "repeated_rows", F.col("__rows") - distinct_rows
+    catalogue = products.select(F.col("ProductID").alias("__pid"), F.lit(True).alias("__known")).distinct()
+    marked = dimension_join(per_product, catalogue, on=[("ProductID", "__pid")], how="left", hot_keys=False)
+    counts = marked.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("__rows"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in checks],
+        F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("__rows"))), F.lit(0)).alias("unknown_product"),
     )
+    distinct_rows = sales.distinct().agg(F.count(F.lit(1))).scalar()
+    combined = counts.withColumn("repeated_rows", F.col("__rows") - distinct_rows)
     names = list(checks)[:3] + ["unknown_product"] + list(checks)[3:] + ["repeated_rows"]
     return _checks_to_rows("sales_history", combined, names)
 
