@@ -35,6 +35,7 @@ BRONZE_LANDED = "bronze_sales_landed"
 SILVER_TABLES = ["silver_products", "silver_inventory", "silver_sales_enriched"]
 ENRICHED = "silver_sales_enriched"
 PARTIALS = "gold_daily_partials"
+PARTIALS_SETTLED = "gold_daily_partials_settled"
 GOLD_DAILY = "gold_sales_daily"
 GOLD_RISK = "gold_inventory_risk"
 BATCH = "SourceFile"
@@ -94,9 +95,17 @@ def build_silver(lake: Lakehouse) -> DataFrame:
     return lake.row_counts(SILVER_TABLES)
 
 
+def all_partials(lake: Lakehouse) -> DataFrame:
+    """Per-batch partial sums: the per-file table plus the settled table, when there is one."""
+    partials = lake.read(PARTIALS)
+    if lake.has_table(PARTIALS_SETTLED):
+        partials = partials.unionByName(lake.read(PARTIALS_SETTLED).select(*partials.columns))
+    return partials
+
+
 def refresh_daily_summary(lake: Lakehouse) -> None:
     """Rewrite ``gold_sales_daily`` (rows and shape) from the stored per-batch partial sums."""
-    lake.overwrite(reports.summary_from_partials(lake.read(PARTIALS)), GOLD_DAILY, replace_schema=True)
+    lake.overwrite(reports.summary_from_partials(all_partials(lake)), GOLD_DAILY, replace_schema=True)
 
 
 def build_gold(lake: Lakehouse) -> DataFrame:
@@ -104,6 +113,10 @@ def build_gold(lake: Lakehouse) -> DataFrame:
     def summary() -> None:
         partials = reports.daily_partials(lake.read(ENRICHED), BATCH)
         lake.overwrite(partials, PARTIALS, partition_by=BATCH, replace_schema=True)
+        if lake.has_table(PARTIALS_SETTLED):
+            # every batch's sums were just rebuilt per file; nothing stays settled
+            empty = lake.read(PARTIALS_SETTLED).where(F.lit(False)).checkpoint()
+            lake.overwrite(empty, PARTIALS_SETTLED, replace_schema=True)
         refresh_daily_summary(lake)
 
     def risk() -> None:

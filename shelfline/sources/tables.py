@@ -278,3 +278,11 @@ class Lakehouse:
             self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
 
+    def drop_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
+        """Empty the given partitions and remove them from the catalog."""
+        self.clear_partitions(table, partition_by, values)
+        specs = ", ".join(f"PARTITION (`{partition_by}` = '{_quote(v)}')" for v in values)
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+

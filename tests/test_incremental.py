@@ -123,3 +123,27 @@ def test_replay_with_now_unpriced_products_removes_old_rows(spark, raw, file_nam
     assert lake.read(layers.ENRICHED).where(F.col("SourceFile") == name).count() == 0
     assert lake.read(layers.PARTIALS).where(F.col("SourceFile") == name).count() == 0
     assert lake.read(layers.BRONZE_LANDED).where(F.col("SourceFile") == name).count() > 0
+
+
+def test_settled_partial_sums_keep_the_summary_and_allow_replay(spark, raw, expected_all, file_names):
+    lake = Lakehouse.fresh(spark, prefix="test")
+    layers.build_all(raw, lake)
+    incremental.catch_up(lake, raw.sales_landed())
+    moments = {
+        r[0]: r[1] for r in lake.read(incremental.FILE_LOG).select("SourceFile", "file_moment").collect()
+    }
+    latest = max(moments.values())
+    settled = incremental.settle_partials(lake, latest.strftime("%Y-%m-%d %H:%M:%S"))
+    assert sorted(settled) == sorted(n for n, m in moments.items() if m < latest) and settled
+    assert incremental.settle_partials(lake, latest.strftime("%Y-%m-%d %H:%M:%S")) == []
+    per_file = {r[0] for r in lake.read(layers.PARTIALS).select("SourceFile").distinct().collect()}
+    assert not per_file & set(settled)
+    layers.refresh_daily_summary(lake)
+    assert_same_summary(summary(layers.daily_summary_table(lake)), expected_all)
+    # replaying a settled file moves its sums back without counting them twice
+    replayed = incremental.apply_landed_file(lake, raw.sales_landed(), settled[0])
+    assert_same_summary(summary(replayed), expected_all)
+    assert settled[0] not in {r[0] for r in incremental.settled_files(lake).collect()}
+    # a full rebuild recomputes every file's sums and empties the settled table
+    assert_same_summary(summary(incremental.rebuild_from_bronze(lake)), expected_all)
+    assert incremental.settled_files(lake).count() == 0
