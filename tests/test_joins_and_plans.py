@@ -66,15 +66,19 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [jobs.daily_sales, jobs.top_products_daily, jobs.asof_dynamic_price, jobs.data_quality_report,
-     jobs.revenue_by_customer_segment, jobs.days_of_cover, jobs.sales_id_collisions],
+REPORT_JOBS = sorted(
+    (name, fn)
+    for name, fn in vars(jobs).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
+    and fn.__code__.co_varnames[:2] == ("spark", "root")
 )
-def test_plans_stay_in_jvm_without_cartesian_products(spark, sf001, job):
+
+
+@pytest.mark.parametrize("name,job", REPORT_JOBS, ids=[n for n, _ in REPORT_JOBS])
+def test_plans_stay_in_jvm_without_cartesian_products(spark, sf001, name, job):
     text = plan_text(job(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in text, f"{job.__name__}: {bad}"
+        assert bad not in text, f"{name}: {bad}"
 
 
 def test_daily_sales_scan_is_pruned(spark, sf001):
