@@ -39,20 +39,21 @@ class SchemaConflict(ValueError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), read from the session.
 
     On a local master without one, a private folder is made and set as the
     checkpoint folder; on a cluster, a missing setting is an error, since a
     machine-local folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
-    return sc.getCheckpointDir().rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 class Lakehouse:
