@@ -62,6 +62,14 @@ def test_enrichment_same_on_salted_path(spark, tiny):
     assert salted == plain
 
 
+def test_asof_enrichment_same_on_salted_path(spark, tiny):
+    raw = RawTables(spark, tiny)
+    plain = bag(enrichment.asof_enrich_sales(raw.sales_history(), raw.products(), raw.inventory()))
+    with forced_shuffle_join(spark):
+        salted = bag(enrichment.asof_enrich_sales(raw.sales_history(), raw.products(), raw.inventory()))
+    assert salted == plain
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
