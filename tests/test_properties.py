@@ -79,3 +79,16 @@ def test_same_day_join_keeps_rows_when_snapshot_keys_unique(spark, sales, snaps)
     priced = enrichment.join_products(cleaning.parse_sales_dates(df), products)
     joined = enrichment.join_inventory(priced, spark.createDataFrame(unique, INVENTORY))
     assert joined.count() == priced.count()
+
+
+def test_quarantine_and_kept_rows_partition_the_history(spark, odd):
+    from shelfline.operators import quality
+    from shelfline.sources.raw import RawTables
+
+    raw = RawTables(spark, odd)
+    sales, products = raw.sales_history(), raw.products()
+    rejected = quality.rejected_sales(sales, products)
+    kept = enrichment.join_products(cleaning.parse_sales_dates(sales), products).select(*sales.columns)
+    together = rejected.drop("reason").unionByName(kept)
+    assert together.count() == sales.count()
+    assert together.exceptAll(sales).count() == 0 and sales.exceptAll(together).count() == 0
