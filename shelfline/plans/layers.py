@@ -36,6 +36,9 @@ SILVER_TABLES = ["silver_products", "silver_inventory", "silver_sales_enriched"]
 ENRICHED = "silver_sales_enriched"
 PARTIALS = "gold_daily_partials"
 PARTIALS_SETTLED = "gold_daily_partials_settled"
+# Rows of settled landed files, one partition per upload day instead of per file.
+SETTLED = {"bronze_sales_landed": "bronze_sales_landed_settled", "silver_sales_enriched": "silver_sales_enriched_settled"}
+UPLOAD_DAY = "UploadDay"
 GOLD_DAILY = "gold_sales_daily"
 GOLD_RISK = "gold_inventory_risk"
 BATCH = "SourceFile"
@@ -72,11 +75,20 @@ def build_silver_dimensions(lake: Lakehouse) -> None:
     )
 
 
+def with_settled(lake: Lakehouse, table: str) -> DataFrame:
+    """Rows of a per-file table plus the rows of its files that were settled per upload day."""
+    rows = lake.read(table)
+    settled = SETTLED.get(table)
+    if settled and lake.has_table(settled):
+        rows = rows.unionByName(lake.read(settled).select(*rows.columns))
+    return rows
+
+
 def bronze_sales_with_landed(lake: Lakehouse) -> DataFrame:
     """Bronze history sales (SourceFile NULL) plus the raw lines of every applied landed file."""
     history = lake.read("bronze_sales").withColumn(BATCH, F.lit(None).cast("string"))
     if lake.has_table(BRONZE_LANDED):
-        return history.unionByName(lake.read(BRONZE_LANDED).select(*history.columns))
+        return history.unionByName(with_settled(lake, BRONZE_LANDED).select(*history.columns))
     return history
 
 
@@ -92,6 +104,10 @@ def build_silver(lake: Lakehouse) -> DataFrame:
         bronze_sales_with_landed(lake), lake.read("silver_products"), lake.read("silver_inventory"), dims_clean=True
     )
     lake.overwrite(enriched, ENRICHED, partition_by=BATCH, replace_schema=True)
+    settled = SETTLED[ENRICHED]
+    if lake.has_table(settled):
+        # every file was just enriched per file again; nothing stays settled
+        lake.overwrite(lake.read(settled).where(F.lit(False)).checkpoint(), settled, replace_schema=True)
     return lake.row_counts(SILVER_TABLES)
 
 
@@ -111,7 +127,7 @@ def refresh_daily_summary(lake: Lakehouse) -> None:
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Write the partial sums, the daily summary and the risk table; returns the summary, newest first."""
     def summary() -> None:
-        partials = reports.daily_partials(lake.read(ENRICHED), BATCH)
+        partials = reports.daily_partials(with_settled(lake, ENRICHED), BATCH)
         lake.overwrite(partials, PARTIALS, partition_by=BATCH, replace_schema=True)
         if lake.has_table(PARTIALS_SETTLED):
             # every batch's sums were just rebuilt per file; nothing stays settled

@@ -133,17 +133,35 @@ def test_settled_partial_sums_keep_the_summary_and_allow_replay(spark, raw, expe
         r[0]: r[1] for r in lake.read(incremental.FILE_LOG).select("SourceFile", "file_moment").collect()
     }
     latest = max(moments.values())
-    settled = incremental.settle_partials(lake, latest.strftime("%Y-%m-%d %H:%M:%S"))
+    settled = incremental.settle_files(lake, latest.strftime("%Y-%m-%d %H:%M:%S"))
     assert sorted(settled) == sorted(n for n, m in moments.items() if m < latest) and settled
-    assert incremental.settle_partials(lake, latest.strftime("%Y-%m-%d %H:%M:%S")) == []
-    per_file = {r[0] for r in lake.read(layers.PARTIALS).select("SourceFile").distinct().collect()}
-    assert not per_file & set(settled)
+    assert incremental.settle_files(lake, latest.strftime("%Y-%m-%d %H:%M:%S")) == []
+    for table in (layers.PARTIALS, layers.ENRICHED, layers.BRONZE_LANDED):
+        per_file = {r[0] for r in lake.read(table).select("SourceFile").distinct().collect()}
+        assert not per_file & set(settled), table
+    # every landed row is still there, once: per file or settled per upload day
+    archive = layers.with_settled(lake, layers.BRONZE_LANDED)
+    assert archive.count() == landed.landed_lines(raw.sales_landed()).count()
+    assert archive.exceptAll(landed.landed_lines(raw.sales_landed()).select(*archive.columns)).count() == 0
+    enriched_landed = layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile").isNotNull())
+    fresh = enrichment.enrich_sales(landed.landed_lines(raw.sales_landed()), raw.products(), raw.inventory())
+    assert enriched_landed.count() == fresh.count()
     layers.refresh_daily_summary(lake)
     assert_same_summary(summary(layers.daily_summary_table(lake)), expected_all)
     # replaying a settled file moves its sums back without counting them twice
     replayed = incremental.apply_landed_file(lake, raw.sales_landed(), settled[0])
     assert_same_summary(summary(replayed), expected_all)
     assert settled[0] not in {r[0] for r in incremental.settled_files(lake).collect()}
+    assert layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile") == settled[0]).count() == (
+        lake.read(layers.ENRICHED).where(F.col("SourceFile") == settled[0]).count()
+    )
+    assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == landed.landed_lines(raw.sales_landed()).count()
     # a full rebuild recomputes every file's sums and empties the settled table
     assert_same_summary(summary(incremental.rebuild_from_bronze(lake)), expected_all)
     assert incremental.settled_files(lake).count() == 0
+    # raw lines stay settled in bronze after the rebuild; replaying such a file keeps one copy
+    still_settled = settled[-1]
+    assert_same_summary(summary(incremental.apply_landed_file(lake, raw.sales_landed(), still_settled)), expected_all)
+    archive = layers.with_settled(lake, layers.BRONZE_LANDED)
+    assert archive.count() == landed.landed_lines(raw.sales_landed()).count()
+    assert_same_summary(summary(incremental.rebuild_from_bronze(lake)), expected_all)
