@@ -66,6 +66,9 @@ class Lakehouse:
         self.location = location.rstrip("/")
         self.namespace = namespace
         self.fmt = fmt
+        # Tables this lakehouse found missing; forgotten as soon as it writes them.
+        # Sound under the one-writer-per-table rule stated above.
+        self._absent: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "retail") -> "Lakehouse":
@@ -111,10 +114,13 @@ class Lakehouse:
         """True when the table is registered or has files under ``location`` (it is then registered)."""
         if self.exists(table):
             return True
+        if table in self._absent:
+            return False
         try:
             self._register(table)
             return True
         except Exception:  # nothing stored under that name
+            self._absent.add(table)
             return False
 
     def tables(self) -> list[str]:
@@ -157,6 +163,7 @@ class Lakehouse:
         Without ``replace_schema``, a stored table whose column names or types
         differ from ``df``'s raises ``SchemaConflict`` and nothing is written.
         """
+        self._absent.discard(table)
         stored = self._stored_schema(table)
         if stored is not None and not replace_schema:
             want = [(f.name, f.dataType) for f in stored.fields]
@@ -193,6 +200,7 @@ class Lakehouse:
         unless ``merge_schema``: then they are added to the table first.
         Stored columns missing from ``df`` are written as NULL.
         """
+        self._absent.discard(table)
         stored = self._stored_schema(table)
         if stored is None:
             self.overwrite(df, table)
@@ -233,6 +241,7 @@ class Lakehouse:
         written (``values``), only those partitions are added to the catalog;
         otherwise the table's folders are listed to find them.
         """
+        self._absent.discard(table)
         self.ensure_namespace()
         ordered = self._ordered(df, partition_by)
         stored = self._stored_schema(table)
