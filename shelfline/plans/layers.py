@@ -8,6 +8,10 @@
 * gold: the daily sales summary and the per-snapshot stock risk table, plus
   ``gold_daily_partials``, the per-batch sums the summary is refreshed from.
 
+Landed files that were settled (``incremental.settle_files``) keep their
+rows in ``*_settled`` tables partitioned by upload day; ``with_settled``
+reads a per-file table together with its settled rows.
+
 Each layer reads the stored tables of the layer before it, and every write
 replaces its table, so a rerun leaves the same rows.
 """

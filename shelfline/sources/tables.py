@@ -1,7 +1,7 @@
 """Named tables of one namespace, stored as Parquet under one folder.
 
-``Lakehouse`` wraps Spark's catalog and Parquet writers with the four write
-modes the layers need:
+``Lakehouse`` wraps Spark's catalog and Parquet writers with the write modes
+the layers need:
 
 * ``overwrite``: replace all rows; the stored schema must not change unless
   ``replace_schema`` is given, in which case rows and shape are replaced;
@@ -10,6 +10,8 @@ modes the layers need:
   the table's is rejected before anything is written;
 * ``replace_partitions``: dynamic partition overwrite on a batch column, so
   re-applying a batch replaces exactly that batch's rows;
+* ``clear_partitions`` / ``drop_partitions``: replace given partitions with
+  no rows (a static-partition overwrite), and optionally unregister them;
 * ``read``: a table by name.
 
 Tables are external: each lives at ``<location>/<table>`` and is registered
