@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shelfline.operators import reports
+from shelfline.operators import reports, stock
 
 D = dt.date
 
@@ -62,3 +62,53 @@ def test_category_rollup_levels_add_up(spark):
     assert got[("day", D(2026, 11, 1), None)] == (3, 6, 16.0)
     assert got[("total", None, None)] == (4, 7, 20.0)
     assert len(got) == 6
+
+
+def inventory(spark, rows):
+    return spark.createDataFrame(rows, "InventoryDate string, ProductID long, StockLevel long, ReorderLevel long")
+
+
+def test_latest_snapshot_tie_break_and_unpadded_dates(spark):
+    rows = [
+        ("2026-11-02", 1, 50, 60),
+        ("2026-11-03", 1, None, 60),  # latest day: NULL stock ranks last
+        ("2026-11-03", 1, 70, 60),
+        ("2026-11-03", 1, 70, 80),  # same stock: the larger reorder level wins
+        ("2026-11-3", 2, 0, 60),  # unpadded: ignored
+        ("2026-11-01", 2, -5, 60),
+        ("2026-11-02", 3, 5, None),
+        ("2026-11-02", 3, 5, 40),
+    ]
+    got = {r.ProductID: tuple(r)[1:] for r in stock.latest_inventory_risk(inventory(spark, rows)).collect()}
+    assert got == {
+        1: ("2026-11-03", 70, 80, "HIGH RISK"),
+        2: ("2026-11-01", 0, 60, "OUT OF STOCK"),
+        3: ("2026-11-02", 5, 40, "HIGH RISK"),
+    }
+
+
+def test_out_of_stock_streaks_break_on_gaps_and_stock(spark):
+    rows = [
+        ("2026-11-01", 1, 0, 50),
+        ("2026-11-02", 1, -3, 50),  # floored to 0: still out
+        ("2026-11-03", 1, 4, 50),
+        ("2026-11-04", 1, 0, 50),
+        ("2026-11-06", 1, 0, 50),  # 11-05 has no snapshot: a new streak
+        ("2026-11-07", 1, None, 50),
+        ("2026-11-07", 1, 0, 50),  # NULLs ignored: the day is out
+    ]
+    got = sorted(tuple(r) for r in stock.out_of_stock_streaks(inventory(spark, rows)).collect())
+    assert got == [
+        (1, D(2026, 11, 1), D(2026, 11, 2), 2),
+        (1, D(2026, 11, 4), D(2026, 11, 4), 1),
+        (1, D(2026, 11, 6), D(2026, 11, 7), 2),
+    ]
+
+
+def test_sell_through_with_nothing_available(spark):
+    snaps = inventory(spark, [("2026-11-01", 1, 0, 50), ("2026-11-02", 1, 3, 50), ("2026-11-03", 1, None, 50)])
+    sales = spark.createDataFrame(
+        [(1, D(2026, 11, 2), 1), (1, D(2026, 11, 2), None)], "ProductID long, SalesDateOnly date, Quantity long"
+    )
+    got = {r.InventoryDate: (r.units_sold, r.sell_through) for r in stock.sell_through_daily(snaps, sales).collect()}
+    assert got == {D(2026, 11, 1): (0, None), D(2026, 11, 2): (1, 0.25)}
