@@ -112,3 +112,29 @@ def test_sell_through_with_nothing_available(spark):
     )
     got = {r.InventoryDate: (r.units_sold, r.sell_through) for r in stock.sell_through_daily(snaps, sales).collect()}
     assert got == {D(2026, 11, 1): (0, None), D(2026, 11, 2): (1, 0.25)}
+
+
+def test_landed_audit_and_lateness_edges(spark):
+    from shelfline.operators import landed
+
+    live = "sales_incremental_20261201_120000.parquet"
+    manual = "sales_incremental_20261130235959.parquet"
+    rows = [
+        (1, "2026-12-01 11:00:00", 1, 1, 1, 0.0, live),
+        (2, "2026-11-29 12:00:00", 1, 1, 1, 0.0, live),  # two days late
+        (3, "2026-12-01 13:00:00", 1, 1, 1, 0.0, live),  # after the upload moment
+        (4, "2026-12-01T10:00:00", 1, 1, 1, 0.0, live),  # not the strict layout: not counted
+        (5, "2026-11-30 23:00:00", 1, 1, 1, 0.0, manual),
+        (5, "2026-11-30 23:00:00", 1, 1, 1, 0.0, manual),  # the file delivered twice
+        (6, "2026-11-30 10:00:00", 1, 1, 1, 0.0, "upload.parquet"),  # a name without a moment
+    ]
+    df = spark.createDataFrame(rows, "SalesID long, SalesDate string, ProductID long, CustomerID long, Quantity long, Discount double, SourceFile string")
+    late = {r.SourceFile: tuple(r)[1:] for r in landed.landed_late_arrivals(df).collect()}
+    assert late[live] == (dt.datetime(2026, 12, 1, 12), 3, 1, 2 * 86400)
+    assert late[manual] == (dt.datetime(2026, 11, 30, 23, 59, 59), 1, 0, 3599)
+    assert late["upload.parquet"] == (None, 1, 0, 0)
+    audit = {r.SourceFile: r for r in landed.landed_file_audit(df).collect()}
+    assert (audit[live].style, audit[live].lines, audit[live].deliveries) == ("live", 4, 1)
+    assert (audit[manual].style, audit[manual].lines, audit[manual].deliveries) == ("manual", 1, 2)
+    assert (audit[live].first_day, audit[live].last_day) == (D(2026, 11, 29), D(2026, 12, 1))
+    assert audit["upload.parquet"].style is None
