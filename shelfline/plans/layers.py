@@ -111,7 +111,8 @@ def build_silver(lake: Lakehouse) -> DataFrame:
     settled = SETTLED[ENRICHED]
     if lake.has_table(settled):
         # every file was just enriched per file again; nothing stays settled
-        lake.overwrite(lake.read(settled).where(F.lit(False)).checkpoint(), settled, replace_schema=True)
+        empty = lake.read(settled).where(F.lit(False)).checkpoint()
+        lake.overwrite(empty, settled, partition_by=UPLOAD_DAY, replace_schema=True)
     return lake.row_counts(SILVER_TABLES)
 
 

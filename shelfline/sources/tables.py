@@ -249,6 +249,8 @@ class Lakehouse:
         stored = self._stored_schema(table)
         if stored is not None and [f.name for f in stored.fields] != ordered.columns:
             raise SchemaConflict(f"{table}: stored columns {stored.fieldNames()} differ from {ordered.columns}")
+        if stored is not None and partition_by not in self._partition_columns(table):
+            raise SchemaConflict(f"{table}: stored table is not partitioned by {partition_by}")
         (
             ordered.write.format(self.fmt)
             .mode("overwrite")

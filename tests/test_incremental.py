@@ -165,3 +165,9 @@ def test_settled_partial_sums_keep_the_summary_and_allow_replay(spark, raw, expe
     archive = layers.with_settled(lake, layers.BRONZE_LANDED)
     assert archive.count() == landed.landed_lines(raw.sales_landed()).count()
     assert_same_summary(summary(incremental.rebuild_from_bronze(lake)), expected_all)
+    # settling again after the rebuild: silver moves again, bronze lines are not doubled
+    assert incremental.settle_files(lake, latest.strftime("%Y-%m-%d %H:%M:%S"))
+    layers.refresh_daily_summary(lake)
+    assert_same_summary(summary(layers.daily_summary_table(lake)), expected_all)
+    assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == landed.landed_lines(raw.sales_landed()).count()
+    assert layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile").isNotNull()).count() == fresh.count()
