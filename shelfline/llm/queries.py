@@ -9,13 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, repeats
+from . import decontamination, language, packing, repeats, token_counts
+from .tokens import tokenizer_path
+
+#: Documents of more tokens than this need cutting for the models in use.
+TOKEN_LIMIT = 4096
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def fold(doc_id: str = "doc_id", folds: int = 5):
+    """The fold of a document, from its id alone, to keep some documents out of training."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its predicted language; fold 0 is never learned from."""
+    documents = _table(spark, root, "documents")
+    model = language.train_language_model(documents.where(fold() != 0))
+    told = language.identify_languages(documents.select("doc_id", "text"), model)
+    return told.select("doc_id", (fold() == 0).alias("held_out"), language.LANG, F.col(language.SCORE).alias("score"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much of it repeats benchmark items and whether that contaminates it."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
@@ -36,3 +53,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents").select("doc_id", "text")
     left = repeats.remove_repeated_passages(documents)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(repeats.KEPT, 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its size in bytes and tokens and whether it exceeds the token limit."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(documents, tokenizer_path("piece_bpe_32k.model"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document with its place in the packed training sequences."""
+    pieces = packing.cut_into_pieces(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return packing.pack_sequences(pieces)
