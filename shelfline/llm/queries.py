@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, packing, repeats, token_counts
+from . import decontamination, fingerprints, language, packing, repeats, token_counts
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -66,3 +66,8 @@ def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document with its place in the packed training sequences."""
     pieces = packing.cut_into_pieces(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return packing.pack_sequences(pieces)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its fingerprint and how near those of an edited copy and of the next document are."""
+    return fingerprints.compare_with_edits(_table(spark, root, "documents"))
