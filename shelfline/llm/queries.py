@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, language, packing, repeats, token_counts
+from . import decontamination, fingerprints, language, packing, page_text, repeats, token_counts
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -71,3 +71,9 @@ def training_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its fingerprint and how near those of an edited copy and of the next document are."""
     return fingerprints.compare_with_edits(_table(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_text(_table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
