@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, language, packing, page_text, repeats, token_counts
+from . import decontamination, fingerprints, language, packing, page_text, repeats, token_counts, warc
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -77,3 +77,8 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = page_text.extract_text(_table(spark, root, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every web page as WARC records and report, from the archives, how each is stored."""
+    return warc.archive_round_trip(_table(spark, root, "pages"))
