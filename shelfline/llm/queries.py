@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, language, packing, page_text, repeats, token_counts, warc
+from . import decontamination, fingerprints, jaccard_join, language, packing, page_text, repeats, token_counts, warc
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -82,3 +82,8 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archive every web page as WARC records and report, from the archives, how each is stored."""
     return warc.archive_round_trip(_table(spark, root, "pages"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the class of near duplicates it belongs to and how many it is linked with."""
+    return jaccard_join.near_duplicate_classes(_table(spark, root, "documents"))
