@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, jaccard_join, language, packing, page_text, repeats, token_counts, warc
+from . import decontamination, fingerprints, jaccard_join, language, ngram_model, packing, page_text, repeats, token_counts, warc
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -87,3 +87,11 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the class of near duplicates it belongs to and how many it is linked with."""
     return jaccard_join.near_duplicate_classes(_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its log10 probability under an n-gram model that never learns from fold 1."""
+    scored, n_train = ngram_model.score_texts(_table(spark, root, "documents"), fold() != 1)
+    return scored.select(
+        "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score"
+    )
