@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block, on average.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 BLOCK = "text_block"
 LETTERS = "bucket int, sender int, hashes binary, details binary"

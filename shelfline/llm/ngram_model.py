@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import shared_folder
 from .elias_fano import EliasFano
 from .exchange import BLOCK, block_count, block_of, pack, unpack
-from .words import LOWER, hash_words, mix
+from .words import LOWER, hash_words, mix, slices
 
 #: Weight of the single-word estimate next to that of pairs.
 SMOOTHING = 0.7
@@ -41,6 +41,7 @@ SPREAD = 16
 END = np.uint64(0x0BADC0DE5EED5EED)
 
 LETTERS = "bucket int, sender int, data binary"
+VOCABULARY = "bucket int, words binary, counts binary, tokens long, distinct long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -105,23 +106,46 @@ class _Texts:
         return mix(self.words[self.first] + (self.words[self.second] >> np.uint64(7)) % np.uint64(SPREAD) * np.uint64(0x9E3779B97F4A7C15))
 
 
+def _count_words(buckets: int):
+    """Distinct words of some training texts with their counts, for the bucket of each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = hash_words(part.column("text"), LOWER)
+                words, counts = np.unique(np.append(found.hash, np.full(len(part), END)), return_counts=True)
+                yield from _letters(0, buckets, words, [words, counts.astype(np.uint32)]).to_batches()
+
+    return count
+
+
 def _sum_words(table: pa.Table) -> pa.Table:
-    """Counts of words over all training texts, for each block that asks, and the totals of this bucket for nobody."""
-    letters = [_open(x, [np.uint64, np.uint32]) for x in table.column("data").to_pylist()]
-    words, which = np.unique(np.concatenate([w for w, _ in letters]), return_inverse=True)
-    total = np.bincount(which, np.concatenate([c for _, c in letters]), len(words)).astype(np.int64)
-    answers = [pack(total[x]) for x in np.split(which, np.cumsum([len(w) for w, _ in letters])[:-1])]
-    bucket = table.column("bucket")[0].as_py()
-    sums = np.array([total.sum(), np.count_nonzero(total)], np.int64).tobytes()
+    """The bucket's words in order, with their counts over all training texts."""
+    words, counts = (np.concatenate(c) for c in zip(*(_open(x, [np.uint64, np.uint32]) for x in table.column("data").to_pylist())))
+    words, which = np.unique(words, return_inverse=True)
+    total = np.bincount(which, counts, len(words)).astype(np.int64)
     return pa.table(
         {
-            "bucket": pa.array([bucket] * (len(answers) + 1), pa.int32()),
-            "sender": pa.array([*table.column("sender").to_pylist(), -1], pa.int32()),
-            "data": pa.array([*answers, sums], pa.binary()),
+            "bucket": table.column("bucket").slice(0, 1),
+            "words": pa.array([words.tobytes()], pa.binary()),
+            "counts": pa.array([pack(total)], pa.binary()),
+            "tokens": pa.array([total.sum()], pa.int64()),
+            "distinct": pa.array([len(words)], pa.int64()),
         }
     )
 
 
+def _tell_counts(table: pa.Table, known: pa.Table) -> pa.Table:
+    """The training counts of the words that each block asks for."""
+    words = np.frombuffer(known.column("words")[0].as_py(), np.uint64) if len(known) else np.zeros(1, np.uint64)
+    counts = unpack(known.column("counts")[0].as_py(), np.int64) if len(known) else np.zeros(1, np.int64)
+    answers = []
+    for (asked,) in (_open(x, [np.uint64]) for x in table.column("data").to_pylist()):
+        at = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+        answers.append(pack(np.where(words[at] == asked, counts[at], 0)))
+    return pa.table({"bucket": table.column("bucket"), "sender": table.column("sender"), "data": pa.array(answers, pa.binary())})
+
+
 class TrieShard:
     """Pairs of one shard: context, following word and stored probability."""
 
@@ -203,14 +227,13 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
         block_of(doc_id, blocks).alias(BLOCK), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")
     )
 
+    learned = dealt.where("training").select("text").mapInArrow(_count_words(blocks), LETTERS)
+    vocabulary = learned.groupBy("bucket").applyInArrow(_sum_words, VOCABULARY).checkpoint()
+    n_train, n_words = (x or 0 for x in vocabulary.agg(F.sum("tokens"), F.sum("distinct")).head())
+
     def ask_words(key: tuple, table: pa.Table) -> pa.Table:
         texts = _Texts(table)
-        return _letters(key[0].as_py(), blocks, texts.words, [texts.words, texts.counts(texts.word, len(texts.words))])
-
-    words = dealt.groupBy(BLOCK).applyInArrow(ask_words, LETTERS).groupBy("bucket").applyInArrow(_sum_words, LETTERS).checkpoint()
-    # One row of two numbers per bucket.
-    sums = np.array([np.frombuffer(row["data"], np.int64) for row in words.where("sender = -1").select("data").toLocalIterator()]).reshape(-1, 2).sum(axis=0)
-    n_train, vocabulary = int(sums[0]), int(sums[1])
+        return _letters(key[0].as_py(), blocks, texts.words, [texts.words])
 
     def ask_pairs(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
@@ -228,7 +251,7 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
         answers = answers.drop_columns(["pairs"])
         total = _answered(texts.words, blocks, answers.filter(pa.array(~pairs)), np.int64)
         stored = DECODED[_answered(texts.pair_route(), blocks, answers.filter(pa.array(pairs)), np.uint8)]
-        single = (total + 0.5) / (n_train + 0.5 * (vocabulary + 1))
+        single = (total + 0.5) / (n_train + 0.5 * (n_words + 1))
         smoothed = stored + np.where(total[texts.first] > 0, SMOOTHING, 1.0) * single[texts.second]
         n = len(table)
         return pa.table(
@@ -241,7 +264,7 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
             }
         )
 
-    asked = words.where("sender >= 0")
+    asked = dealt.groupBy(BLOCK).applyInArrow(ask_words, LETTERS).groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(_tell_counts, LETTERS)
     pairs = dealt.groupBy(BLOCK).cogroup(asked.groupBy("sender")).applyInArrow(ask_pairs, LETTERS).groupBy("bucket").applyInArrow(_ask_shard, LETTERS)
     answers = asked.withColumn("pairs", F.lit(False)).unionByName(pairs.withColumn("pairs", F.lit(True)))
     return dealt.groupBy(BLOCK).cogroup(answers.groupBy("sender")).applyInArrow(score, SCORES), n_train

@@ -13,7 +13,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .exchange import BLOCK, LETTERS, block_count, block_of, letters, unpack
@@ -124,8 +123,8 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     """
     columns = documents.drop(N_WORDS, N_REMOVED, KEPT)
     blocks = block_count(columns, text)
+    # All three passes group the same rows, so the texts are shuffled once.
     dealt = columns.withColumn(BLOCK, block_of(doc_id, blocks))
-    texts = dealt.select(BLOCK, F.col(doc_id).cast("long").alias(doc_id), text)
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table, doc_id, text)
@@ -171,8 +170,8 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
         new = {N_WORDS: pa.array(block.counts, pa.int64()), N_REMOVED: pa.array(gone, pa.int64()), KEPT: kept}
         return pa.table({name: table.column(name) for name in table.column_names} | new)
 
-    anchors = texts.groupBy(BLOCK).applyInArrow(ask_anchors, LETTERS)
+    anchors = dealt.groupBy(BLOCK).applyInArrow(ask_anchors, LETTERS)
     shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, LETTERS)
-    windows = texts.groupBy(BLOCK).cogroup(shared.groupBy("sender")).applyInArrow(ask_windows, LETTERS)
+    windows = dealt.groupBy(BLOCK).cogroup(shared.groupBy("sender")).applyInArrow(ask_windows, LETTERS)
     earlier = windows.groupBy("bucket").applyInArrow(_earlier_windows, LETTERS)
     return dealt.groupBy(BLOCK).cogroup(earlier.groupBy("sender")).applyInArrow(strip, schema)
