@@ -43,15 +43,17 @@ for _table in (PLAIN, LOWER):
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of the step and of its inverse, modulo 2**64."""
-    def up_to(base: int) -> np.ndarray:
-        out = np.ones(1 << bits, np.uint64)
-        for k in range(bits):
-            out[1 << k : 2 << k] = out[: 1 << k] * np.uint64(pow(base, 1 << k, 2**64))
-        return out
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2**bits powers of a number, modulo 2**64."""
+    out = np.ones(1 << bits, np.uint64)
+    for k in range(bits):
+        out[1 << k : 2 << k] = out[: 1 << k] * np.uint64(pow(base, 1 << k, 2**64))
+    return out
 
-    return up_to(_STEP), up_to(pow(_STEP, -1, 2**64))
+
+#: Powers are put together from two short tables, the second in steps of this many bits.
+_LOW_BITS = 12
+_INVERSE = pow(_STEP, -1, 2**64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -65,12 +67,17 @@ class RunningHash:
     """Hash of any slice of a sequence of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray):
-        power, self._inverse = _powers(max(12, int(len(codes)).bit_length()))
+        self._bits = (len(codes) >> _LOW_BITS).bit_length()
+        steps = _powers(pow(_STEP, 1 << _LOW_BITS, 2**64), self._bits)[: (len(codes) >> _LOW_BITS) + 1]
+        terms = np.multiply.outer(steps, _powers(_STEP, _LOW_BITS)).ravel()[: len(codes)]
+        terms *= codes
         self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * power[: len(codes)], out=self._sums[1:])
+        np.cumsum(terms, out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+        steps = _powers(pow(_INVERSE, 1 << _LOW_BITS, 2**64), self._bits)
+        inverse = steps[start >> _LOW_BITS] * _powers(_INVERSE, _LOW_BITS)[start & ((1 << _LOW_BITS) - 1)]
+        return mix((self._sums[end] - self._sums[start]) * inverse)
 
 
 @dataclass
