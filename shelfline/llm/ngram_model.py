@@ -37,6 +37,8 @@ SMOOTHING = 0.7
 STEP = 0.04
 #: Shards that a context's following words are spread over, as one context may hold a third of all pairs.
 SPREAD = 16
+#: Distinct words whose counts a task gathers before it sends them on.
+HELD_WORDS = 1_000_000
 #: Stands for the end of a text, and for the start of the next.
 END = np.uint64(0x0BADC0DE5EED5EED)
 
@@ -110,11 +112,16 @@ def _count_words(buckets: int):
     """Distinct words of some training texts with their counts, for the bucket of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                found = hash_words(part.column("text"), LOWER)
-                words, counts = np.unique(np.append(found.hash, np.full(len(part), END)), return_counts=True)
-                yield from _letters(0, buckets, words, [words, counts.astype(np.uint32)]).to_batches()
+                found = np.unique(np.append(hash_words(part.column("text"), LOWER).hash, np.full(len(part), END)), return_counts=True)
+                words, which = np.unique(np.concatenate((words, found[0])), return_inverse=True)
+                counts = np.bincount(which, np.concatenate((counts, found[1])), len(words)).astype(np.int64)
+                if len(words) > HELD_WORDS:
+                    yield from _letters(0, buckets, words, [words, counts.astype(np.uint32)]).to_batches()
+                    words, counts = words[:0], counts[:0]
+        yield from _letters(0, buckets, words, [words, counts.astype(np.uint32)]).to_batches()
 
     return count
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from .words import RunningHash, text_bytes
 
 #: Distinct chunks whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 1_000_000
 
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
