@@ -23,7 +23,7 @@ SKETCH = 31
 _LOW = (1 << 31) - 1
 _PAIR = 1 | 1 << 31
 
-_SPACE = r"[\x20\x09-\x0D]+"
+_SPACE = r"[\x20\x09\x0B-\x0D]+"
 
 
 def exact_sums(text: Column) -> Column:
@@ -37,15 +37,11 @@ def exact_sums(text: Column) -> Column:
 
 
 def add_fingerprints(texts: DataFrame, keys: list[str], text: str, *, output: str = "vector", words: str = "n_words") -> DataFrame:
-    """One row per distinct ``keys`` with the fingerprint of its texts together and their number of words.
-
-    Rows with equal keys count as parts of one text, so their vectors are added.
-    A null text is an empty one.
-    """
+    """The fingerprint and number of words of each text; ``keys`` must tell the rows apart. A null text is an empty one."""
     parts = texts.select(*keys, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    # The words are a column of their own, or the text would be split again for each of them.
-    split = parts.select(*keys, exact_sums(F.col("_text")).alias("_exact"), F.split("_text", _SPACE).alias("_words"))
-    pairs = F.transform("_words", lambda word, k: F.when(word != "", F.xxhash64(word, F.get("_words", k - 1))))
+    # A paragraph's first word follows a line end, in any place of the text. The words are a column of their own, or the text would be split again for each of them.
+    split = parts.select(*keys, exact_sums(F.col("_text")).alias("_exact"), F.split(F.concat(F.lit("\n "), F.replace("_text", F.lit("\n"), F.lit(" \n "))), _SPACE).alias("_words"))
+    pairs = F.transform("_words", lambda word, k: F.when(~word.isin("", "\n"), F.xxhash64(word, F.get("_words", k - 1))))
     hashes = split.select(*keys, "_exact", pairs.alias("_hashes"))
     each = hashes.select(*keys, *[F.col("_exact")[k].alias(f"_e{k}") for k in range(EXACT)], F.explode_outer("_hashes").alias("_h"))
     exact = [f"_e{k}" for k in range(EXACT)]
@@ -54,6 +50,13 @@ def add_fingerprints(texts: DataFrame, keys: list[str], text: str, *, output: st
     return grouped.select(*keys, words, F.array(*exact, *[f"_s{k}" for k in range(SKETCH)]).alias(output))
 
 
+def combine(a: Column, b: Column, sign: int = 1) -> Column:
+    """The fingerprint of two texts' paragraphs together, or with ``sign`` -1 of ``a`` without those of ``b``."""
+    exact = F.zip_with(F.slice(a, 1, EXACT), F.slice(b, 1, EXACT), lambda x, y: (x + sign * y).bitwiseAND(F.lit(_MODULUS_BITS)))
+    sketch = F.zip_with(F.slice(a, EXACT + 1, SKETCH), F.slice(b, EXACT + 1, SKETCH), lambda x, y: x + sign * y)
+    return F.concat(exact, sketch)
+
+
 def as_text(vector: Column) -> Column:
     """A fingerprint as hexadecimal text, 16 digits a number."""
     return F.array_join(F.transform(vector, lambda x: F.lpad(F.hex(x), 16, "0")), "")

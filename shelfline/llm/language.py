@@ -73,12 +73,14 @@ def _lower(column: pa.Array) -> pa.Array:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    words: Level
+    words: Level | None
     grams: dict[int, Level]
 
     @classmethod
     def train(cls, texts: dict[str, list[str]]) -> LanguageModel:
         """Count words and n-grams of labelled texts."""
+        if not texts:
+            return cls([], None, {})
         languages = sorted(texts)
         word_counts, gram_counts = [], {n: [] for n in GRAMS}
         for language in languages:

@@ -116,13 +116,18 @@ def _node(path: str, text: str) -> int:
     return xxh3_64_intdigest(f"{path}\n{text}".encode()) - (1 << 63)
 
 
+def _judged(path: str) -> bool:
+    """Whether repetition counts against a node; what stands in a declared article always stays."""
+    return "article" not in path.split("/")
+
+
 def style_tree(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
     """Per host, the nodes (path and content) of its merged pages that are too unimportant to keep."""
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html"):
-                own = [sorted({_node(*block) for block in page_blocks(page or "")}) for page in part.column("html").to_pylist()]
+                own = [sorted({_node(path, text) for path, text in page_blocks(page or "") if _judged(path)}) for page in part.column("html").to_pylist()]
                 # A page itself counts as node 0 of its host.
                 sizes = [len(x) + 1 for x in own]
                 hosts = part.column("host").take(pa.array(np.repeat(np.arange(len(own)), sizes)))
@@ -156,7 +161,7 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", outp
                 texts = []
                 for page, cut in zip(part.column(html).to_pylist(), part.column("unimportant").to_pylist()):
                     blocks, cut = page_blocks(page or ""), set(cut or ())
-                    texts.append("\n".join(text for path, text in blocks if not cut or _node(path, text) not in cut))
+                    texts.append("\n".join(text for path, text in blocks if not cut or not _judged(path) or _node(path, text) not in cut))
                 kept = [part.column(name) for name in names]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=[*names, output])
 
