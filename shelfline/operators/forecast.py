@@ -1,17 +1,16 @@
 """Next-day demand forecast per product.
 
 The forecast for the day after the last sales day is an exponentially
-weighted mean of each product's daily units over a recent window: a day ``a``
+weighted mean of each product's daily units over the whole history: a day ``a``
 days before the last day weighs ``0.5 ** (a / half_life_days)``. Days on which
 the product's snapshot showed zero stock are left out of the mean, because
 sales on those days reflect missing stock, not demand. Days without sales
 and with stock count as zero demand.
 
 Everything is a grouped aggregation keyed by product: the numerator is a sum
-of weighted units, and the denominator is the closed-form sum of the window's
+of weighted units, and the denominator is the closed-form sum of the history's
 weights minus the weights of the product's stock-out days, so no calendar of
-product × day rows is ever built. Exact re-sent copies of a sale inside the
-window are counted once.
+product × day rows is ever built. Exact re-sent copies of a sale are counted once.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfline.operators.cleaning import clean_products, parse_sales_dates, product_day_stock
 
-WINDOW_DAYS = 28
 HALF_LIFE_DAYS = 7.0
 
 
@@ -33,27 +31,25 @@ def forecast_next_day_units(
     products: DataFrame,
     inventory: DataFrame,
     *,
-    window_days: int = WINDOW_DAYS,
     half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast units per priced product for the day after the last sales day.
 
-    Columns: ProductID, forecast_day, forecast_units, observed_days (window
-    days with stock), stockout_days. A product out of stock on every window
-    day falls back to the weighted mean over all window days.
+    Columns: ProductID, forecast_day, forecast_units, observed_days (days
+    with stock), stockout_days. A product out of stock on every
+    day falls back to the weighted mean over all days.
     """
     dated = parse_sales_dates(sales)
     bounds = dated.agg(F.min("SalesDateOnly").alias("first"), F.max("SalesDateOnly").alias("last"))
     last_day = bounds.select("last").scalar()
-    first_day = bounds.select("first").scalar()
-    start_day = F.greatest(first_day, F.date_sub(last_day, window_days - 1))
+    start_day = bounds.select("first").scalar()
     n_days = F.datediff(last_day, start_day) + 1
     ratio = 0.5 ** (1.0 / half_life_days)
     all_weights = (1 - F.pow(F.lit(ratio), n_days.cast("double"))) / (1 - ratio)
 
-    in_window = F.col("SalesDateOnly").between(start_day, last_day)
+    in_history = F.col("SalesDateOnly").between(start_day, last_day)
     daily = (
-        dated.where(in_window)
+        dated.where(in_history)
         .distinct()
         .groupBy("ProductID", "SalesDateOnly")
         .agg(F.sum("Quantity").alias("units"))

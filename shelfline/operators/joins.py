@@ -42,30 +42,12 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value not in (None, "") else default
 
 
-_measured: dict[tuple, int] = {}
-
-
-def _measure_key(df: DataFrame) -> tuple | None:
-    """Identity of a dimension's contents: its plan and the files it reads.
-
-    Rewriting a table writes new files, so a changed table gets a new key.
-    Plans that read no files are not cached.
-    """
-    files = tuple(sorted(df.inputFiles()))
-    if not files:
-        return None
-    return (df.semanticHash(), files)
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """Measured in-memory size of ``df``: fixed widths plus actual string bytes, per row.
 
-    Runs one aggregation over ``df`` (meant for dimensions, never for facts);
-    the result is remembered for the same plan over the same files.
+    Runs one aggregation over ``df`` (meant for dimensions, never for facts),
+    each time, as a file may have been replaced under its own name.
     """
-    key = _measure_key(df)
-    if key is not None and key in _measured:
-        return _measured[key]
     widths: list[Column] = [F.lit(16)]  # per-row overhead in a hashed relation
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -74,10 +56,7 @@ def estimated_bytes(df: DataFrame) -> int:
         else:
             widths.append(F.lit(_FIXED_WIDTH.get(type(field.dataType), 8)))
     row_bytes = reduce(lambda a, b: a + b, widths)
-    total = int(df.agg(F.sum(row_bytes.cast("long")).alias("b")).first()["b"] or 0)
-    if key is not None:
-        _measured[key] = total
-    return total
+    return int(df.agg(F.sum(row_bytes.cast("long")).alias("b")).first()["b"] or 0)
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:

@@ -24,19 +24,17 @@ def cluster_settings(
     total_cores: int,
     *,
     target_partition_bytes: int = 256 * MIB,
-    max_shuffle_partitions: int = 100_000,
     broadcast_limit_bytes: int = 128 * MIB,
     salt_buckets: int | None = None,
 ) -> dict[str, str]:
     """Settings for a session that runs the jobs over ``input_bytes`` of raw Parquet.
 
     ``total_cores`` is executors × cores per executor. Shuffle partitions are
-    the input divided by the target size, at least two waves of tasks and at
-    most ``max_shuffle_partitions``; salt buckets default to a quarter of the
+    the input divided by the target size, and at least two waves of tasks; salt buckets default to a quarter of the
     cores (at least 16), so a hot key's rows fill a good share of the cluster.
     """
     shuffle_partitions = math.ceil(input_bytes / target_partition_bytes)
-    shuffle_partitions = max(2 * total_cores, min(shuffle_partitions, max_shuffle_partitions))
+    shuffle_partitions = max(2 * total_cores, shuffle_partitions)
     buckets = salt_buckets if salt_buckets is not None else max(16, total_cores // 4)
     return {
         "spark.sql.adaptive.enabled": "true",

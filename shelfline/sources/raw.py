@@ -61,22 +61,9 @@ def conform(df: DataFrame, required: T.StructType, table: str = "table") -> Data
     return df.select(*cols)
 
 
-_footer_schemas: dict[tuple, T.StructType] = {}
-
-
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema in the footers of the Parquet files at ``path``.
-
-    Read once per set of files: Parquet files are written once and never
-    changed in place, so a path whose file listing is unchanged keeps its
-    schema, and new or replaced files are read again. Listing files needs no
-    Spark job; reading footers does.
-    """
-    files = tuple(sorted(spark.read.schema("__listing string").parquet(path).inputFiles()))
-    key = (path, files)
-    if key not in _footer_schemas:
-        _footer_schemas[key] = spark.read.parquet(path).schema
-    return _footer_schemas[key]
+    """The schema in the footers of the Parquet files at ``path``, read anew each time as files may be replaced."""
+    return spark.read.parquet(path).schema
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -59,10 +59,10 @@ def test_heavy_hitters(spark, enriched_pdf):
     assert max(share.values()) > 0.05 and max(share, key=share.get) in got
 
 
-def _brute_force(sales, stock_out, products, window=28, half_life=7.0):
-    """Per product: weighted mean of daily units over in-stock window days (pure Python)."""
+def _brute_force(sales, stock_out, products, half_life=7.0):
+    """Per product: weighted mean of daily units over in-stock days (pure Python)."""
     last = max(d for _, d, _ in sales)
-    first = max(min(d for _, d, _ in sales), last - dt.timedelta(days=window - 1))
+    first = min(d for _, d, _ in sales)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     out = {}
     for p in products:
@@ -86,7 +86,7 @@ def test_forecast_matches_brute_force(spark):
                 sid += 1
                 rows.append((sid, f"{d} 10:00:00", pid, 1, q, 0.0))
     rows.append((sid + 1, "Invalid_Date_String", 1, 1, 100, 0.0))  # dropped: no valid day
-    rows.append(rows[0])  # an exact re-sent copy inside the window counts once
+    rows.append(rows[0])  # an exact re-sent copy counts once
     sales = spark.createDataFrame(rows, SALES_HISTORY)
     products = spark.createDataFrame(
         [(1, "a", "Home", 5.0, 1), (2, "b", "Home", 5.0, 1), (3, "c", "Home", 5.0, 1), (4, "d", "Home", None, 1)], PRODUCTS

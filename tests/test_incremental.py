@@ -171,3 +171,53 @@ def test_settled_partial_sums_keep_the_summary_and_allow_replay(spark, raw, expe
     assert_same_summary(summary(layers.daily_summary_table(lake)), expected_all)
     assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == landed.landed_lines(raw.sales_landed()).count()
     assert layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile").isNotNull()).count() == fresh.count()
+
+
+class Stopped(Exception):
+    """Stands for a job that dies between two writes."""
+
+
+def stop_after(lake, monkeypatch, writes: int):
+    """Let the lakehouse die right after a number of writes."""
+    left = [writes]
+    for name in ("replace_partitions", "clear_partitions", "overwrite"):
+        whole = getattr(lake, name)
+
+        def write(*args, whole=whole, **kwargs):
+            whole(*args, **kwargs)
+            left[0] -= 1
+            if left[0] == 0:
+                raise Stopped
+
+        monkeypatch.setattr(lake, name, write)
+
+
+def test_settling_and_replaying_survive_a_stop_after_any_write(spark, raw, expected_all):
+    lake = Lakehouse.fresh(spark, prefix="test")
+    layers.build_all(raw, lake)
+    incremental.catch_up(lake, raw.sales_landed())
+    lines = landed.landed_lines(raw.sales_landed()).count()
+    moments = sorted(r[0] for r in lake.read(incremental.FILE_LOG).select("file_moment").distinct().collect())
+    for writes in range(1, 8):
+        cutoff = moments[writes * (len(moments) - 1) // 7].strftime("%Y-%m-%d %H:%M:%S")
+        with pytest.MonkeyPatch.context() as patch:
+            stop_after(lake, patch, writes)
+            try:
+                incremental.settle_files(lake, cutoff)
+            except Stopped:
+                pass
+        incremental.settle_files(lake, cutoff)
+        assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == lines, writes
+    layers.refresh_daily_summary(lake)
+    assert_same_summary(summary(incremental.daily_summary_table(lake)), expected_all)
+    settled = sorted(r[0] for r in incremental.settled_files(lake).where("SourceFile is not null").collect())
+    for writes in range(1, 5):
+        with pytest.MonkeyPatch.context() as patch:
+            stop_after(lake, patch, writes)
+            try:
+                incremental.apply_landed_file(lake, raw.sales_landed(), settled[writes % len(settled)])
+            except Stopped:
+                pass
+        replayed = incremental.apply_landed_file(lake, raw.sales_landed(), settled[writes % len(settled)])
+        assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == lines, writes
+        assert_same_summary(summary(replayed), expected_all)

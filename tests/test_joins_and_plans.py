@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import enrichment, joins, reports
 from shelfline.plans import reports as jobs
-from shelfline.sources.raw import RawTables
+from shelfline.sources.raw import RawTables, SchemaMismatch
 
 
 @contextlib.contextmanager
@@ -100,12 +100,18 @@ def test_daily_sales_aggregates_before_shuffle(spark, sf001):
     assert "partial_sum" in text
 
 
-def test_measured_size_remembered_per_plan_and_files(spark, sf001):
-    products = RawTables(spark, sf001).products()
-    first = joins.estimated_bytes(products)
-    assert first > 0
-    assert joins.estimated_bytes(products) == first
-    assert joins.estimated_bytes(products.where(F.col("ProductID") < 0)) == 0
+def test_size_and_schema_follow_a_file_replaced_under_its_own_name(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    products = pq.read_table(f"{sf001}/products.parquet")
+    file = tmp_path / "products.parquet"
+    pq.write_table(products.slice(0, 5), file)
+    small = joins.estimated_bytes(RawTables(spark, str(tmp_path)).products())
+    pq.write_table(products, file)
+    assert joins.estimated_bytes(RawTables(spark, str(tmp_path)).products()) > 10 * small > 0
+    pq.write_table(products.drop_columns(["BasePrice"]), file)
+    with pytest.raises(SchemaMismatch):
+        RawTables(spark, str(tmp_path)).products()
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark):

@@ -111,7 +111,7 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * GIB, total_cores=16)
     big = cluster_settings(100 * 1024 * GIB, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 40
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(big["shelfline.join.saltBuckets"]) == 2000
 
