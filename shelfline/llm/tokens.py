@@ -14,6 +14,9 @@ from .words import RunningHash, text_bytes
 #: Distinct chunks whose ids a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
 
+#: Chunks that are encoded as one text.
+RUN = 200
+
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -53,6 +56,10 @@ class ByteBpe:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # In a byte-level vocabulary each character of a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -61,11 +68,19 @@ class ByteBpe:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, keys: list[int], texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        """Encode new chunks: in long runs, as far as cuts between them are safe, else one by one."""
+        safe = [len(t) > 1 and t[0] == " " and not t[1].isspace() and not t[-1].isspace() for t in texts]
+        runs = [k for k, ok in enumerate(safe) if ok]
+        order = runs + [k for k, ok in enumerate(safe) if not ok]
+        joined = ["".join([texts[k] for k in runs[at : at + RUN]]) for at in range(0, len(runs), RUN)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(joined + [texts[k] for k in order[len(runs) :]], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, sum(map(len, encoded)))
+        # The bytes of tokens tell where each chunk ends.
+        chunk_ends = np.cumsum([len(texts[k].encode()) for k in order])
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), chunk_ends) + 1
+        self.known.update(zip([keys[k] for k in order], range(len(self.known), len(self.known) + len(keys))))
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offsets of each text in it."""
