@@ -44,7 +44,7 @@ def join_products(dated_sales: DataFrame, products: DataFrame, *, products_clean
     """
     priced = products if products_clean else clean_products(products)
     priced = priced.select("ProductID", *PRODUCT_COLUMNS)
-    joined = dimension_join(dated_sales, priced, on=[("ProductID", "ProductID")], how="inner")
+    joined = dimension_join(dated_sales, priced, on=[("ProductID", "ProductID")], how="inner", spread_by="SalesID")
     extras = _extra_columns(dated_sales, PRODUCT_JOINED_COLUMNS)
     return joined.select(*PRODUCT_JOINED_COLUMNS, *extras)
 
@@ -67,6 +67,7 @@ def join_inventory(priced_sales: DataFrame, inventory: DataFrame, *, inventory_c
         stock,
         on=[("ProductID", "__snap_product"), ("SalesDateOnly", "SnapshotDay")],
         how="left",
+        spread_by="SalesID",
     )
     extras = _extra_columns(priced_sales, SNAPSHOT_JOINED_COLUMNS)
     return joined.select(*SNAPSHOT_JOINED_COLUMNS, *extras)
@@ -104,18 +105,19 @@ def enrich_sales(
     return enriched.select(*ENRICHED_COLUMNS, *extras)
 
 
-def snapshot_spans(inventory: DataFrame) -> DataFrame:
-    """Dated snapshot rows with the day from which the product's next snapshot takes over.
+def held_snapshots(inventory: DataFrame) -> DataFrame:
+    """Each dated snapshot row once per day for which it is the product's latest, as ``StockDay``.
 
-    ``NextSnapshotDay`` is NULL for a product's latest snapshot day. A window
-    per product orders its distinct snapshot days; its size is bounded by the
-    calendar, not by sales.
+    It holds until the product's next snapshot, or else up to the newest
+    snapshot day of all products: about one row per product and calendar day.
+    A window per product orders its distinct snapshot days.
     """
     snaps = dated_snapshots(inventory)
     days = snaps.select("ProductID", "SnapshotDay").distinct()
-    w = Window.partitionBy("ProductID").orderBy("SnapshotDay")
-    spans = days.withColumn("NextSnapshotDay", F.lead("SnapshotDay").over(w))
-    return snaps.join(spans, ["ProductID", "SnapshotDay"], "inner")
+    following = F.lead("SnapshotDay").over(Window.partitionBy("ProductID").orderBy("SnapshotDay"))
+    spans = days.withColumn("__until", F.coalesce(F.date_sub(following, 1), days.agg(F.max("SnapshotDay")).scalar()))
+    held = spans.select("ProductID", "SnapshotDay", F.explode(F.sequence("SnapshotDay", "__until")).alias("StockDay"))
+    return snaps.join(held, ["ProductID", "SnapshotDay"], "inner")
 
 
 def asof_enrich_sales(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -126,17 +128,15 @@ def asof_enrich_sales(sales: DataFrame, products: DataFrame, inventory: DataFram
     its product on that latest day; a product with no earlier snapshot leaves
     the stock columns NULL. Snapshots with unpadded dates are ignored.
 
-    Each snapshot day covers the days up to the product's next snapshot, so a
-    sale matches exactly one span: one equi-join on product with a day-range
-    condition, with sales scanned once.
+    Snapshots are spread over the days they hold for, so a sale is compared
+    only with the rows it takes. Sales after the newest snapshot day look that day up.
     """
-    priced = join_products(parse_sales_dates(sales), products)
-    spans = snapshot_spans(inventory).select(
-        F.col("ProductID").alias("__snap_product"), "SnapshotDay", "NextSnapshotDay", *SNAPSHOT_COLUMNS
+    newest = dated_snapshots(inventory).agg(F.max("SnapshotDay")).scalar()
+    priced = join_products(parse_sales_dates(sales), products).withColumn("__stock_day", F.least("SalesDateOnly", newest))
+    held = held_snapshots(inventory).select(F.col("ProductID").alias("__snap_product"), "StockDay", *SNAPSHOT_COLUMNS)
+    joined = dimension_join(
+        priced, held, on=[("ProductID", "__snap_product"), ("__stock_day", "StockDay")], how="left", spread_by="SalesID"
     )
-    day = F.col("SalesDateOnly")
-    in_span = (day >= F.col("SnapshotDay")) & (F.col("NextSnapshotDay").isNull() | (day < F.col("NextSnapshotDay")))
-    joined = dimension_join(priced, spans, on=[("ProductID", "__snap_product")], how="left", extra=in_span)
     priced_rows = with_sale_amount(with_dynamic_price(joined))
     extras = _extra_columns(sales, ENRICHED_COLUMNS)
     return priced_rows.select(*ENRICHED_COLUMNS, *extras)

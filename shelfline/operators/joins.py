@@ -3,12 +3,12 @@
 Sales are the only table that grows without bound; products, snapshots,
 customers and suppliers are dimensions. A dimension is broadcast only after
 its size has been measured and found under a limit. Beyond the limit the join
-is a shuffle join in which every fact row gets a deterministic salt and every
-dimension row is copied once per salt, so the rows of one hot key (a product
-holding a third of all sales, say) spread over ``salt_buckets`` tasks instead
-of one. The salt is a hash of the fact row plus its input partition, so a
-retried task computes the same salts and a lost executor never changes the
-result.
+is a shuffle join. Keys that hold more rows than an average shuffle task (a
+product with a third of all sales, say) are found first; their rows get a
+salt and their dimension rows a copy per salt, which spreads them over
+``salt_buckets`` tasks. All other keys are joined as they are. The salt is a
+hash of the row's identity and its input partition, so a retried task
+computes the same salts and a lost executor never changes the result.
 
 Both limits can be set per session:
 
@@ -19,6 +19,7 @@ Both limits can be set per session:
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -65,13 +66,41 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return estimated_bytes(df) <= limit
 
 
+def hot_key_hashes(fact: DataFrame, keys: list[str]) -> list[int]:
+    """Hashes of the key values, NULL included, that hold more rows than an average shuffle task.
+
+    One counting pass over the key columns, summed before its shuffle. There
+    are always fewer such values than shuffle tasks, so they fit the driver.
+    """
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = fact.groupBy(F.xxhash64(*[F.col(f"`{key}`") for key in keys]).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return [row["key"] for row in counts.where(F.col("n") > total / F.lit(tasks)).select("key").collect()]
+
+
+def _salted_join(
+    fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], how: str, hot: list[int], spread_by: list[str], buckets: int
+) -> DataFrame:
+    """Join with the rows of hot keys dealt over ``buckets`` salts."""
+    kinds = [fact.schema[fk].dataType for fk, _ in pairs]
+    fact_hot = F.xxhash64(*[F.col(f"`{fk}`") for fk, _ in pairs]).isin(hot)
+    dim_hot = F.xxhash64(*[F.col(dk).cast(kind) for (_, dk), kind in zip(pairs, kinds)]).isin(hot)
+    # Counting on from the hash by input partition deals out identical copies of a row evenly, too.
+    own = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in spread_by]), F.lit(buckets))
+    spread = F.pmod(own + F.spark_partition_id(), F.lit(buckets)).cast("int")
+    salted = fact.withColumn("__salt", F.when(fact_hot, spread).otherwise(0).cast("long"))
+    copies = dim.withColumn("__dim_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.when(dim_hot, buckets - 1).otherwise(0).cast("long"))))
+    same = [F.col(f"`{fk}`") == F.col(dk) for fk, dk in [*pairs, ("__salt", "__dim_salt")]]
+    return salted.join(copies, reduce(and_, same), how).drop("__salt", "__dim_salt")
+
+
 def dimension_join(
     fact: DataFrame,
     dim: DataFrame,
     on: list[tuple[str, str]],
     how: str = "inner",
     *,
-    extra: Column | None = None,
+    spread_by: str | None = None,
     hot_keys: bool = True,
     broadcast_limit: int | None = None,
     salt_buckets: int | None = None,
@@ -80,13 +109,13 @@ def dimension_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The dim's
     key columns are dropped from the result; all other dim columns must have
-    names that differ from the fact's. NULL keys never match. ``extra`` is an
-    optional further condition over fact and non-key dim columns (for example
-    a day range); the equi-keys still decide how rows are distributed.
+    names that differ from the fact's. NULL keys never match.
 
-    ``hot_keys=False`` says the fact holds at most one row per key (it was
-    aggregated by that key), so no key can be hot: beyond the broadcast limit
-    the join is then a plain shuffle join without salting or dimension copies.
+    ``spread_by`` names a fact column that tells the rows of one key apart;
+    without it all columns do, which makes the scan read them all where a key
+    is hot. ``hot_keys=False`` says the fact holds at most one row per key (it
+    was aggregated by that key), so no key can be hot. The rows of a stream
+    come in batches of bounded size and are not searched for hot keys either.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -96,26 +125,17 @@ def dimension_join(
         tmp = f"__dim_key_{i}"
         renamed = renamed.withColumnRenamed(dim_key, tmp)
         pairs.append((fact_key, tmp))
-    cond = [F.col(f"`{fk}`") == F.col(tk) for fk, tk in pairs]
-    if extra is not None:
-        cond.append(extra)
+    same = reduce(and_, [F.col(f"`{fk}`") == F.col(tk) for fk, tk in pairs])
 
     if fits_broadcast(renamed, broadcast_limit):
-        joined = fact.join(F.broadcast(renamed), reduce(lambda a, b: a & b, cond), how)
-    elif not hot_keys:
-        joined = fact.join(renamed, reduce(lambda a, b: a & b, cond), how)
+        joined = fact.join(F.broadcast(renamed), same, how)
     else:
-        n = _conf_int(fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS) if salt_buckets is None else salt_buckets
-        # Row hash plus input partition: distinct rows of a hot key spread by
-        # hash, and identical copies of one row spread by the partition they
-        # were read in. Any salt is correct (each bucket holds a full copy of
-        # the dimension), and a retried task reproduces the same salts.
-        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-        salted_fact = fact.withColumn("__salt", F.pmod(row_hash + F.spark_partition_id(), F.lit(n)))
-        copies = renamed.withColumn("__dim_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
-        joined = salted_fact.join(
-            copies, reduce(lambda a, b: a & b, cond + [F.col("__salt") == F.col("__dim_salt")]), how
-        ).drop("__salt", "__dim_salt")
+        hot = hot_key_hashes(fact, [fk for fk, _ in pairs]) if hot_keys and not fact.isStreaming else []
+        if not hot:
+            joined = fact.join(renamed, same, how)
+        else:
+            n = _conf_int(fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS) if salt_buckets is None else salt_buckets
+            joined = _salted_join(fact, renamed, pairs, how, hot, [spread_by] if spread_by else fact.columns, n)
     if how in ("left_semi", "left_anti"):
         return joined
     return joined.drop(*[tk for _, tk in pairs])

@@ -95,6 +95,21 @@ def test_daily_sales_scan_is_pruned(spark, sf001):
     assert "ReadSchema: struct<ProductID:bigint,BasePrice:double>" in text
 
 
+def test_large_joins_read_needed_columns_only(spark, sf001):
+    with forced_shuffle_join(spark):
+        text = plan_text(jobs.daily_sales(spark, sf001))
+    assert not any(column in text for column in ("CustomerID", "ProductName", "Category"))
+
+
+def test_only_hot_keys_are_copied(spark):
+    fact = spark.createDataFrame([(1, i) for i in range(500)] + [(k, 0) for k in range(2, 400)], "k long, v long")
+    assert len(joins.hot_key_hashes(fact, ["k"])) == 1
+    even = spark.createDataFrame([(k, 0) for k in range(400)], "k long, v long")
+    assert joins.hot_key_hashes(even, ["k"]) == []
+    with forced_shuffle_join(spark):
+        assert "__salt" not in plan_text(joins.dimension_join(even, even.toDF("dk", "w"), [("k", "dk")]))
+
+
 def test_daily_sales_aggregates_before_shuffle(spark, sf001):
     text = plan_text(reports.daily_summary(enrichment.enrich_sales(*[RawTables(spark, sf001).read(t) for t in ("sales_history", "products", "inventory")])))
     assert "partial_sum" in text
