@@ -156,7 +156,7 @@ def rejected_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     are exactly the input, each row once (products are unique by ProductID).
     """
     status = _product_status(products)
-    joined = dimension_join(sales, status, on=[("ProductID", "__pid")], how="left")
+    joined = dimension_join(sales, status, on=[("ProductID", "__pid")], how="left", spread_by="SalesID")
     d = F.col("SalesDate")
     reason = (
         F.when(d.isNull(), F.lit("missing_date"))
@@ -181,9 +181,17 @@ def lost_sales_unpriced(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def oddly_priced(products: DataFrame) -> DataFrame:
+    """Products with a zero or negative list price."""
+    return products.where(is_usable_price("BasePrice") & (F.col("BasePrice") <= 0))
+
+
 def price_anomalies(products: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Products with a zero or negative list price and the enriched revenue they produced."""
-    odd = products.where(is_usable_price("BasePrice") & (F.col("BasePrice") <= 0)).select("ProductID", "BasePrice")
+    """Products with a zero or negative list price and the enriched revenue they produced.
+
+    ``enriched`` needs to hold the sales of those products only.
+    """
+    odd = oddly_priced(products).select("ProductID", "BasePrice")
     sold = enriched.groupBy(F.col("ProductID").alias("__pid")).agg(
         F.count(F.lit(1)).alias("sale_rows"), F.sum("TotalSaleAmount").alias("revenue")
     )

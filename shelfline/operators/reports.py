@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F, Window
 from shelfline.functions.dates import sale_hour, week_start
 from shelfline.functions.pricing import price_tier as price_tier_expr
 from shelfline.functions.text import clean_label, clean_label_upper
+from shelfline.operators.cleaning import clean_products, dated_snapshots, parse_sales_dates
 from shelfline.operators.joins import dimension_join
 
 
@@ -305,19 +306,31 @@ def snapshot_coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
-def price_tier_product_response(enriched: DataFrame) -> DataFrame:
-    """Per product and price tier: days sold at that tier, rows, units and units per such day.
+def price_tier_product_response(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per priced product and price tier: days offered at that tier, sales, units and units per such day.
 
     Comparing a product's units per day at 'markdown' with 'base' shows
     whether the overstock discount moves stock; 'markup' shows how demand
-    holds when stock runs low.
+    holds when stock runs low. A day's tier follows from its snapshot
+    (smallest stock, largest reorder level), so days without a sale count
+    too. Days without a snapshot, or outside the days that sales cover, are
+    left out. Exact re-sent copies of a sale count once.
     """
-    per_day = enriched.groupBy("ProductID", price_tier_expr().alias("price_tier"), "SalesDateOnly").agg(
+    dated = parse_sales_dates(sales)
+    covered = dated.agg(F.min("SalesDateOnly").alias("first"), F.max("SalesDateOnly").alias("last"))
+    offered = (
+        dated_snapshots(inventory)
+        .where(F.col("SnapshotDay").between(covered.select("first").scalar(), covered.select("last").scalar()))
+        .groupBy("ProductID", "SnapshotDay")
+        .agg(F.min("StockLevel").alias("StockLevel"), F.max("ReorderLevel").alias("ReorderLevel"))
+        .join(clean_products(products).select("ProductID"), "ProductID", "left_semi")
+    )
+    sold = dated.distinct().groupBy("ProductID", F.col("SalesDateOnly").alias("SnapshotDay")).agg(
         F.count(F.lit(1)).alias("sale_rows"), F.sum("Quantity").alias("units")
     )
-    out = per_day.groupBy("ProductID", "price_tier").agg(
+    out = offered.join(sold, ["ProductID", "SnapshotDay"], "left").groupBy("ProductID", price_tier_expr().alias("price_tier")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("sale_rows").alias("sale_rows"),
-        F.sum("units").alias("units"),
+        F.coalesce(F.sum("sale_rows"), F.lit(0)).alias("sale_rows"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
     )
     return out.withColumn("units_per_day", F.col("units") / F.col("days"))

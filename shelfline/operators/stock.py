@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, Window
 
 from shelfline.functions.pricing import HEALTHY, HIGH_RISK, OUT_OF_STOCK, risk_status
-from shelfline.operators.cleaning import clean_inventory, clean_products, dated_snapshots, product_day_stock
+from shelfline.operators.cleaning import (
+    clean_inventory,
+    clean_products,
+    dated_snapshots,
+    parse_sales_dates,
+    product_day_stock,
+)
 from shelfline.operators.joins import dimension_join
 
 _LONG_MIN = -(2**63)
@@ -142,6 +148,16 @@ def recent_units(latest: DataFrame, units: DataFrame, days: int = 7) -> DataFram
     return latest.join(window_units, "ProductID", "left")
 
 
+def recent_sales(latest: DataFrame, sales: DataFrame, days: int = 7) -> DataFrame:
+    """The raw sales that ``recent_units`` can count, so that only these need pricing."""
+    day = F.to_date("InventoryDate")
+    keys = latest.select(
+        F.col("ProductID").alias("__recent_product"), F.explode(F.sequence(F.date_sub(day, days - 1), day)).alias("__recent_day")
+    )
+    on = [("ProductID", "__recent_product"), ("SalesDateOnly", "__recent_day")]
+    return dimension_join(parse_sales_dates(sales), keys, on=on, how="left_semi", spread_by="SalesID").drop("SalesDateOnly")
+
+
 def days_of_cover(latest: DataFrame, enriched: DataFrame, days: int = 7) -> DataFrame:
     """Days each product's latest stock lasts at its selling rate over the last ``days`` days."""
     with_units = recent_units(latest, units_by_product_day(enriched), days)
@@ -208,7 +224,7 @@ def stock_sales_reconciliation(inventory: DataFrame, dated_sales: DataFrame) ->
 
     For each product and snapshot day with an earlier snapshot day, units sold
     on the days after the earlier snapshot up to and including this one are
-    summed (each dated sale once, any product). ``unexplained_change`` is
+    summed (exact re-sent copies of a sale once, any product). ``unexplained_change`` is
     ``prev_stock - StockLevel - units_sold``: positive means stock fell by more
     than was sold (shrinkage, unrecorded sales), negative means stock arrived.
     Each gap is spelled out as (product, day) keys, so the match is an equi-join.
@@ -219,7 +235,8 @@ def stock_sales_reconciliation(inventory: DataFrame, dated_sales: DataFrame) ->
         "InventoryDate",
         F.explode(F.sequence(F.date_add("prev_date", 1), F.col("InventoryDate"))).alias("SalesDateOnly"),
     )
-    sold = gap_days.join(units_by_product_day(dated_sales), ["ProductID", "SalesDateOnly"], "inner").groupBy(
+    units = units_by_product_day(dated_sales.distinct())
+    sold = gap_days.join(units, ["ProductID", "SalesDateOnly"], "inner").groupBy(
         "ProductID", "InventoryDate"
     ).agg(F.sum("units").alias("units_sold"))
     joined = days.join(sold, ["ProductID", "InventoryDate"], "left")
@@ -239,10 +256,12 @@ def restock_episodes(inventory: DataFrame) -> DataFrame:
     """Each time a product's stock falls below its reorder level, and when stock next rose.
 
     Per product and dated snapshot day, stock is the smallest floored
-    non-NULL level and the reorder level the largest non-NULL one. An episode
-    starts on a day below the reorder level whose previous snapshot day was
-    not below it (or that is the product's first day). Its delivery is the
-    first later snapshot day whose stock exceeds the day before it;
+    non-NULL level and the reorder level the largest non-NULL one. Days of
+    unknown stock are passed over, so each day is compared with the last
+    known stock; an unknown reorder level is the last known one. An episode
+    starts on a day below the reorder level after one that was not; a product
+    already low when first seen has no known start and opens none. The
+    delivery is the first later day whose stock exceeds the day before it;
     ``lead_days`` is the distance, NULL while no delivery is seen.
     Windows run per product over its snapshot days only.
     """
@@ -250,12 +269,13 @@ def restock_episodes(inventory: DataFrame) -> DataFrame:
         F.min("StockLevel").alias("stock"), F.max("ReorderLevel").alias("reorder")
     )
     w = Window.partitionBy("ProductID").orderBy("SnapshotDay")
-    below = F.coalesce(F.col("stock") < F.col("reorder"), F.lit(False))
-    flagged = days.select(
+    known = days.where(F.col("stock").isNotNull()).withColumn("reorder", F.last("reorder", ignorenulls=True).over(w))
+    compared = known.withColumn("below", F.col("stock") < F.col("reorder"))
+    flagged = compared.select(
         "ProductID",
         "SnapshotDay",
-        below.alias("below"),
-        F.coalesce(F.lag(below).over(w), F.lit(False)).alias("was_below"),
+        "below",
+        F.lag("below").over(w).alias("was_below"),
         F.when(F.col("stock") > F.lag("stock").over(w), F.col("SnapshotDay")).alias("rise_day"),
     )
     later = w.rowsBetween(1, Window.unboundedFollowing)

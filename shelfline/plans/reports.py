@@ -17,6 +17,11 @@ def _enriched(raw: RawTables) -> DataFrame:
     return enrichment.enrich_sales(raw.sales_history(), raw.products(), raw.inventory())
 
 
+def _enriched_recent(raw: RawTables, latest: DataFrame) -> DataFrame:
+    """Enriched history of the week up to each product's latest snapshot."""
+    return enrichment.enrich_sales(stock.recent_sales(latest, raw.sales_history()), raw.products(), raw.inventory())
+
+
 def _landed_with_history_sales(raw: RawTables) -> DataFrame:
     """History sales (SourceFile NULL) plus each landed line once (tagged with its file)."""
     history = raw.sales_history().withColumn("SourceFile", F.lit(None).cast("string"))
@@ -256,13 +261,15 @@ def stock_value_daily(spark: SparkSession, root: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, root: str) -> DataFrame:
     """How many days each product's latest stock lasts at its last week's selling rate."""
     raw = RawTables(spark, root)
-    return stock.days_of_cover(stock.latest_inventory_risk(raw.inventory()), _enriched(raw))
+    latest = stock.latest_inventory_risk(raw.inventory())
+    return stock.days_of_cover(latest, _enriched_recent(raw, latest))
 
 
 def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Products out of stock or below reorder level at their latest snapshot, with recent units."""
     raw = RawTables(spark, root)
-    return stock.reorder_alerts(stock.latest_inventory_risk(raw.inventory()), _enriched(raw))
+    latest = stock.latest_inventory_risk(raw.inventory())
+    return stock.reorder_alerts(latest, _enriched_recent(raw, latest))
 
 
 def sell_through_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +292,8 @@ def stock_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def price_tier_product_response(spark: SparkSession, root: str) -> DataFrame:
     """Units per day at each price tier per product: do markdowns move stock?"""
-    return reports.price_tier_product_response(_enriched(RawTables(spark, root)))
+    raw = RawTables(spark, root)
+    return reports.price_tier_product_response(raw.sales_history(), raw.products(), raw.inventory())
 
 
 def supplier_restock_lead_time(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +357,8 @@ def lost_sales_unpriced(spark: SparkSession, root: str) -> DataFrame:
 def price_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Products with a zero or negative list price and the revenue they produced."""
     raw = RawTables(spark, root)
-    return quality.price_anomalies(raw.products(), _enriched(raw))
+    odd = quality.oddly_priced(raw.products())
+    return quality.price_anomalies(odd, enrichment.enrich_sales(raw.sales_history(), odd, raw.inventory()))
 
 
 def dimension_text_normalization(spark: SparkSession, root: str) -> DataFrame:

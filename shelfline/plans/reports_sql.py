@@ -282,7 +282,7 @@ STOCK_SALES_RECONCILIATION_SQL = f"""WITH {_DAY_STOCK},
 changes AS (SELECT ProductID, SnapshotDay AS InventoryDate, StockLevel,
                    lag(SnapshotDay) OVER w AS prev_date, lag(StockLevel) OVER w AS prev_stock
             FROM day_stock WINDOW w AS (PARTITION BY ProductID ORDER BY SnapshotDay)),
-dated AS ({PARSE_SALES_DATES_SQL}),
+dated AS (SELECT DISTINCT * FROM ({PARSE_SALES_DATES_SQL})),
 sold AS (SELECT c.ProductID, c.InventoryDate, sum(s.Quantity) AS units
          FROM changes c JOIN dated s ON s.ProductID = c.ProductID
           AND s.SalesDateOnly > c.prev_date AND s.SalesDateOnly <= c.InventoryDate
@@ -293,24 +293,32 @@ SELECT c.ProductID, c.InventoryDate, c.prev_date, c.prev_stock, c.StockLevel,
 FROM changes c LEFT JOIN sold s ON s.ProductID = c.ProductID AND s.InventoryDate = c.InventoryDate
 WHERE c.prev_date IS NOT NULL"""
 
-PRICE_TIER_PRODUCT_RESPONSE_SQL = ENRICHED + """,
-per_day AS (SELECT ProductID, CASE WHEN StockLevel < ReorderLevel THEN 'markup'
-                   WHEN StockLevel > ReorderLevel * 2 THEN 'markdown' ELSE 'base' END AS price_tier,
-                   SalesDateOnly, count(*) AS sale_rows, sum(Quantity) AS units
-            FROM enr GROUP BY 1, 2, 3)
-SELECT ProductID, price_tier, count(*) AS days, sum(sale_rows) AS sale_rows, sum(units) AS units,
-       sum(units) / count(*) AS units_per_day
-FROM per_day GROUP BY 1, 2"""
+PRICE_TIER_PRODUCT_RESPONSE_SQL = f"""WITH dated AS (SELECT DISTINCT * FROM ({PARSE_SALES_DATES_SQL})),
+offered AS (
+  SELECT ProductID, SnapshotDay, min(CASE WHEN StockLevel < 0 THEN 0 ELSE StockLevel END) AS stock, max(ReorderLevel) AS reorder
+  FROM (SELECT *, {_SNAP_DAY} AS SnapshotDay FROM inventory)
+  WHERE SnapshotDay BETWEEN (SELECT min(SalesDateOnly) FROM dated) AND (SELECT max(SalesDateOnly) FROM dated)
+    AND ProductID IN (SELECT ProductID FROM products WHERE BasePrice IS NOT NULL AND NOT isnan(BasePrice))
+  GROUP BY 1, 2),
+sold AS (SELECT ProductID, SalesDateOnly, count(*) AS sale_rows, sum(Quantity) AS units FROM dated GROUP BY 1, 2)
+SELECT o.ProductID, CASE WHEN o.stock < o.reorder THEN 'markup' WHEN o.stock > o.reorder * 2 THEN 'markdown' ELSE 'base' END AS price_tier,
+       count(*) AS days, CAST(coalesce(sum(s.sale_rows), 0) AS BIGINT) AS sale_rows, CAST(coalesce(sum(s.units), 0) AS BIGINT) AS units,
+       coalesce(sum(s.units), 0) / count(*) AS units_per_day
+FROM offered o LEFT JOIN sold s ON s.ProductID = o.ProductID AND s.SalesDateOnly = o.SnapshotDay
+GROUP BY 1, 2"""
 
 SUPPLIER_RESTOCK_LEAD_TIME_SQL = f"""WITH days AS (
   SELECT ProductID, SnapshotDay, min(CASE WHEN StockLevel < 0 THEN 0 ELSE StockLevel END) AS stock,
          max(ReorderLevel) AS reorder
   FROM (SELECT *, {_SNAP_DAY} AS SnapshotDay FROM inventory) WHERE SnapshotDay IS NOT NULL GROUP BY 1, 2),
+known AS (
+  SELECT ProductID, SnapshotDay, stock,
+         stock < last_value(reorder IGNORE NULLS) OVER (PARTITION BY ProductID ORDER BY SnapshotDay) AS below
+  FROM days WHERE stock IS NOT NULL),
 flagged AS (
-  SELECT ProductID, SnapshotDay, coalesce(stock < reorder, false) AS below,
-         coalesce(lag(coalesce(stock < reorder, false)) OVER w, false) AS was_below,
+  SELECT ProductID, SnapshotDay, below, lag(below) OVER w AS was_below,
          CASE WHEN stock > lag(stock) OVER w THEN SnapshotDay END AS rise_day
-  FROM days WINDOW w AS (PARTITION BY ProductID ORDER BY SnapshotDay)),
+  FROM known WINDOW w AS (PARTITION BY ProductID ORDER BY SnapshotDay)),
 episodes AS (
   SELECT f.ProductID, f.SnapshotDay AS below_since,
          (SELECT min(g.rise_day) FROM flagged g WHERE g.ProductID = f.ProductID AND g.SnapshotDay > f.SnapshotDay)

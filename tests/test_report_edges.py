@@ -138,3 +138,41 @@ def test_landed_audit_and_lateness_edges(spark):
     assert (audit[manual].style, audit[manual].lines, audit[manual].deliveries) == ("manual", 1, 2)
     assert (audit[live].first_day, audit[live].last_day) == (D(2026, 11, 29), D(2026, 12, 1))
     assert audit["upload.parquet"].style is None
+
+
+INVENTORY = "InventoryDate string, ProductID long, StockLevel long, ReorderLevel long"
+SALES = "SalesID long, SalesDate string, ProductID long, CustomerID long, Quantity long, Discount double"
+
+
+def test_restock_compares_with_the_last_known_stock(spark):
+    from shelfline.operators.stock import restock_episodes
+
+    days = [f"2026-01-0{d}" for d in range(1, 8)]
+    levels = {
+        1: [20, 5, None, 4, None, 30, 25],  # one shortage from day 2; the delivery on day 6 follows an unknown day
+        2: [5, 4, 30, 30, 3, 2, 1],  # low from the start, so only the shortage from day 5 counts
+        3: [None] * 7,
+    }
+    rows = [(day, product, level, 10) for product, stock in levels.items() for day, level in zip(days, stock)]
+    found = restock_episodes(spark.createDataFrame(rows, INVENTORY)).orderBy("ProductID").collect()
+    assert [(r.ProductID, str(r.below_since), r.lead_days) for r in found] == [(1, "2026-01-02", 4), (2, "2026-01-05", None)]
+
+
+def test_reconciliation_counts_a_resent_sale_once(spark):
+    from shelfline.operators.cleaning import parse_sales_dates
+    from shelfline.operators.stock import stock_sales_reconciliation
+
+    inventory = spark.createDataFrame([("2026-01-01", 1, 10, 3), ("2026-01-03", 1, 4, 3)], INVENTORY)
+    sales = spark.createDataFrame([(1, "2026-01-02", 1, 7, 2, 0.0)] * 2 + [(2, "2026-01-03", 1, 7, 3, 0.0)], SALES)
+    (row,) = stock_sales_reconciliation(inventory, parse_sales_dates(sales)).collect()
+    assert (row.units_sold, row.unexplained_change) == (5, 1)
+
+
+def test_price_tiers_count_days_without_sales_and_each_sale_once(spark):
+    from shelfline.operators.reports import price_tier_product_response
+
+    products = spark.createDataFrame([(1, "p", "c", 2.0, 1)], "ProductID long, ProductName string, Category string, BasePrice double, SupplierID long")
+    stock = [("2026-01-01", 1, 50, 10), ("2026-01-02", 1, 50, 10), ("2026-01-02", 1, 50, 10), ("2026-01-03", 1, 5, 10), ("2026-01-09", 1, 5, 10)]
+    sales = spark.createDataFrame([(1, "2026-01-01", 1, 7, 9, 0.0)] * 2 + [(2, "2026-01-02", 1, 7, 1, 0.0), (3, "2026-01-03", 2, 7, 1, 0.0)], SALES)
+    found = price_tier_product_response(sales, products, spark.createDataFrame(stock, INVENTORY)).collect()
+    assert {(r.price_tier, r.days, r.sale_rows, r.units, r.units_per_day) for r in found} == {("markdown", 2, 2, 10, 5.0), ("markup", 1, 0, 0, 0.0)}
