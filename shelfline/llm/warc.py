@@ -47,11 +47,14 @@ def write_archives(pages: DataFrame, folder: str, *, page_id: str = "page_id", u
     The payload is the page's html in UTF-8 (null: empty). Of pages with equal
     payloads of at least ``REVISIT_BYTES`` bytes, the one with the smallest id
     is stored and the others refer to it. Rows that share an id are one
-    capture: of these the greatest html counts. A null url is left out.
+    capture: of these the payload with the greatest digest counts. A null url
+    is left out. Equal payloads are found by digest, so html is shuffled once.
     """
-    captures = pages.groupBy(F.col(page_id).alias("page_id")).agg(F.max(F.struct(F.coalesce(F.col(html), F.lit("")).alias("html"), F.col(url).alias("url"))).alias("c"))
-    captures = captures.select("page_id", "c.*", F.sha2("c.html", 256).alias("digest"))
-    large = captures.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", "digest")
+    payloads = pages.select(F.col(page_id).alias("page_id"), F.coalesce(F.col(html), F.lit("")).alias("html"), F.col(url).alias("url"))
+    payloads = payloads.withColumn("digest", F.sha2("html", 256))
+    captures = payloads.groupBy("page_id").agg(F.max(F.struct("digest", "html", "url")).alias("c")).select("page_id", "c.*")
+    digests = payloads.select("page_id", F.struct("digest", F.octet_length("html").alias("bytes")).alias("d"))
+    large = digests.groupBy("page_id").agg(F.max("d").alias("d")).where(F.col("d.bytes") >= REVISIT_BYTES).select("page_id", "d.digest")
     originals = large.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = large.join(originals, "digest").where(~F.col("page_id").eqNullSafe(F.col("original"))).select("page_id", "original")
 
