@@ -54,6 +54,8 @@ def estimated_bytes(df: DataFrame) -> int:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             widths.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
+        elif isinstance(field.dataType, T.ArrayType):  # of numbers or dates
+            widths.append(F.greatest(F.size(c), F.lit(0)) * 8 + 16)
         else:
             widths.append(F.lit(_FIXED_WIDTH.get(type(field.dataType), 8)))
     row_bytes = reduce(lambda a, b: a + b, widths)
