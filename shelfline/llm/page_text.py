@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import dimension_join
+from ..sources.tables import shared_folder
 from .words import slices
 
 #: Nodes of less importance are cut. At 0.05 a block must stand on 9 of 10 pages of a ten-page host.
@@ -153,16 +155,18 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", outp
     names = columns.columns
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in columns.schema]).add(output, "string")
     with_host = columns.withColumn("_host", _host(url))
-    tree = style_tree(pages, url=url, html=html).withColumnRenamed("host", "_host")
+    shared_folder(pages.sparkSession)  # where checkpoints go
+    tree = style_tree(pages, url=url, html=html).withColumnRenamed("unimportant", "_unimportant").checkpoint()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, html):
                 texts = []
-                for page, cut in zip(part.column(html).to_pylist(), part.column("unimportant").to_pylist()):
+                for page, cut in zip(part.column(html).to_pylist(), part.column("_unimportant").to_pylist()):
                     blocks, cut = page_blocks(page or ""), set(cut or ())
                     texts.append("\n".join(text for path, text in blocks if not cut or not _judged(path) or _node(path, text) not in cut))
                 kept = [part.column(name) for name in names]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=[*names, output])
 
-    return with_host.join(tree, "_host", "left").mapInArrow(extract, schema)
+    # A host with a third of all pages is not gathered in one task.
+    return dimension_join(with_host, tree, [("_host", "host")], "left").mapInArrow(extract, schema)

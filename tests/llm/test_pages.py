@@ -41,3 +41,20 @@ def test_captures_are_joined_by_links_alone(spark):
     records = spark.createDataFrame(rows, "type string, record_id string, concurrent_to string")
     found = {tuple(part and part.record_id for part in r) for r in warc.assemble_captures(records).collect()}
     assert found == {("q", "r", "m"), (None, "alone", None)}
+
+
+def test_main_text_is_the_same_when_hosts_are_shuffled(spark):
+    from shelfline.llm.page_text import extract_text
+    from shelfline.operators import joins
+
+    # made-up pages: every page of the first host repeats a line
+    rows = [(k, f"http://{'big' if k < 40 else f'h{k}'}.example/{k}", f"<p>Same line everywhere</p><p>Own text {k}</p>") for k in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    plain = {r.page_id: r.text for r in extract_text(pages).collect()}
+    spark.conf.set(joins.BROADCAST_LIMIT_CONF, "0")
+    try:
+        shuffled = {r.page_id: r.text for r in extract_text(pages).collect()}
+    finally:
+        spark.conf.unset(joins.BROADCAST_LIMIT_CONF)
+    assert plain == shuffled
+    assert plain[3] == "Own text 3" and plain[50] == "Same line everywhere\nOwn text 50"
