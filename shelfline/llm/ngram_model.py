@@ -1,18 +1,23 @@
 """Score texts with a word n-gram model kept as Elias-Fano tries.
 
-The model grows with its corpus, so it is cut into shards by context and word;
-no task ever holds more than one. A shard is a trie of two levels in memory-
-mapped arrays: sorted contexts with monotone pointers to their ranges of
-following words, and these words relative to their context, found by successor
-search. Each carries its smoothed probability in 8 bits.
+The model grows with its corpus, so it is cut into shards by the first two words
+of an n-gram; no task ever holds more than one. A shard is a trie of three
+levels in memory-mapped arrays: sorted first words, the words that follow each,
+and the words that follow each such pair. Monotone pointers lead from a node to
+its range in the next level, where words are kept relative to their node and
+found by successor search. Each carries its smoothed probability in 8 bits.
 
 Documents are dealt into blocks. A block first learns the counts of its words,
-then asks the shards about its word pairs and adds up its texts' probabilities:
+then asks the shards about its word pairs and triples and adds up its texts'
+probabilities:
 
+    P(w | u v) = 0.3 c(u v w) / c(u v) + 0.7 P(w | v)
     P(w | v) = 0.3 c(v w) / c(v) + 0.7 P(w),  P(w) = (c(w) + 0.5) / (N + 0.5 (V + 1))
 
-The first part is what a shard stores; after an unknown word, P(w) is all there
-is. One unknown word takes the place of all words outside the training texts.
+The first parts are what a shard stores. After an unknown pair, P(w | v) is all
+there is, and after an unknown word, P(w). A text's first word has only the
+start before it. One unknown word takes the place of all words outside the
+training texts.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from .elias_fano import EliasFano
 from .exchange import BLOCK, block_count, block_of, pack, unpack
 from .words import LOWER, hash_words, mix, slices
 
-#: Weight of the single-word estimate next to that of pairs.
+#: Weight of the estimate from one word less of context.
 SMOOTHING = 0.7
 #: Step of stored probabilities as a power of ten; 255 steps reach down to 10**-10.
 STEP = 0.04
@@ -43,6 +48,10 @@ HELD_WORDS = 1_000_000
 END = np.uint64(0x0BADC0DE5EED5EED)
 
 LETTERS = "bucket int, sender int, data binary"
+#: Letters about pairs, with the triples that start with them.
+BRANCHES = f"{LETTERS}, triples binary"
+#: Answers about words (1), pairs (2) or triples (3).
+ANSWERS = f"{LETTERS}, level int"
 VOCABULARY = "bucket int, words binary, counts binary, tokens long, distinct long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -96,15 +105,23 @@ class _Texts:
         self.words, self.word = np.unique(self.token, return_inverse=True)
         before = np.empty_like(self.word)
         before[1:] = self.word[:-1]
-        before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.words, END)
+        starts = np.cumsum(self.sizes) - self.sizes
+        before[starts] = np.searchsorted(self.words, END)
         pairs, self.pair = np.unique(before * np.int64(len(self.words)) + self.word, return_inverse=True)
         self.first, self.second = pairs // max(1, len(self.words)), pairs % max(1, len(self.words))
+        # Tokens with two words of their own text before them, or its start and one word.
+        self.later = np.delete(np.arange(len(self.token)), starts)
+        triples, self.triple = np.unique(self.pair[self.later - 1] * np.int64(len(self.words)) + self.word[self.later], return_inverse=True)
+        self.stem, self.third = triples // max(1, len(self.words)), triples % max(1, len(self.words))
 
-    def counts(self, of: np.ndarray, n: int) -> np.ndarray:
-        return np.bincount(of[self.training], minlength=n).astype(np.uint32)
+    def pair_counts(self) -> np.ndarray:
+        return np.bincount(self.pair[self.training], minlength=len(self.first)).astype(np.uint32)
+
+    def triple_counts(self) -> np.ndarray:
+        return np.bincount(self.triple[self.training[self.later]], minlength=len(self.stem)).astype(np.uint32)
 
     def pair_route(self) -> np.ndarray:
-        """All pairs of a context and a sixteenth of the words go to the same shard."""
+        """All pairs of a context and a sixteenth of the words go to the same shard, with the triples they start."""
         return mix(self.words[self.first] + (self.words[self.second] >> np.uint64(7)) % np.uint64(SPREAD) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -153,35 +170,31 @@ def _tell_counts(table: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table({"bucket": table.column("bucket"), "sender": table.column("sender"), "data": pa.array(answers, pa.binary())})
 
 
-class TrieShard:
-    """Pairs of one shard: context, following word and stored probability."""
+class TrieLevel:
+    """Words that follow the nodes of the level above, with their stored probabilities."""
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, codes: np.ndarray, keep: Callable = lambda array: array):
-        """Entries must be sorted by context, then word; both have 32 bits."""
-        heads = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1]))) if len(contexts) else np.empty(0, np.int64)
-        self.contexts = EliasFano(contexts[heads], keep)
-        self.pointers = EliasFano(np.append(heads, len(contexts)), keep)
-        number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(contexts)))).astype(np.uint64)
-        # Within a context the words ascend; on top of their context's number all do.
-        self.words = EliasFano((number << np.uint64(32)) | words.astype(np.uint64), keep)
+    def __init__(self, nodes: np.ndarray, words: np.ndarray, codes: np.ndarray, above: int, keep: Callable = lambda array: array):
+        """Entries must be sorted by node, a number less than ``above``, then by word of 32 bits."""
+        self.pointers = EliasFano(np.searchsorted(nodes, np.arange(above + 1)), keep)
+        # Within a node the words ascend; on top of their node's number all do.
+        self.words = EliasFano((nodes.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64), keep)
         self.codes = keep(codes)
 
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Stored code of each pair, 0 if it isn't there."""
-        out = np.zeros(len(contexts), np.uint8)
-        if not self.contexts.size:
-            return out
-        number, known = self.contexts.find(contexts)
+    def find(self, nodes: np.ndarray, words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and stored code of each word after its node; the code is 0 if it isn't there or the node isn't known."""
+        place, code = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.uint8)
         asked = np.flatnonzero(known)
-        number = number[asked]
-        begin, end = self.pointers.get(number), self.pointers.get(number + 1)
-        wanted = (number.astype(np.uint64) << np.uint64(32)) | words[asked].astype(np.uint64)
+        if not self.words.size or not len(asked):
+            return place, code
+        node = nodes[asked]
+        begin, end = self.pointers.get(node), self.pointers.get(node + 1)
+        wanted = (node.astype(np.uint64) << np.uint64(32)) | words[asked].astype(np.uint64)
         at = self.words.successor(wanted)
         inside = (at >= begin.astype(np.int64)) & (at < end.astype(np.int64))
         asked, at, wanted = asked[inside], at[inside], wanted[inside]
         same = self.words.get(at) == wanted
-        out[asked[same]] = self.codes[at[same]]
-        return out
+        place[asked[same]], code[asked[same]] = at[same], self.codes[at[same]]
+        return place, code
 
 
 def encode(probability: np.ndarray) -> np.ndarray:
@@ -194,15 +207,27 @@ DECODED = np.concatenate(([0.0], 10.0 ** (-STEP * np.arange(255))))
 
 
 def _ask_shard(table: pa.Table) -> pa.Table:
-    """Build a shard from the training counts of all blocks, then look all their pairs up in it."""
-    kinds = [np.uint32, np.uint32, np.uint32, np.uint32]
-    letters = [_open(x, kinds) for x in table.column("data").to_pylist()]
-    context, word, count, total = (np.concatenate(c) for c in zip(*letters))
+    """Build a shard from the training counts of all blocks, then look all their pairs and triples up in it."""
+    letters = [_open(x, [np.uint32] * 5) for x in table.column("data").to_pylist()]
+    branches = [_open(x, [np.uint32] * 2) for x in table.column("triples").to_pylist()]
+    context, word, count, total, followers = (np.concatenate(c) for c in zip(*letters))
+    third, third_count = (np.concatenate(c) for c in zip(*branches))
+    stem = np.repeat(np.arange(len(context)), followers)
+
     seen = count > 0
     keys, which = np.unique((context[seen].astype(np.uint64) << np.uint64(32)) | word[seen].astype(np.uint64), return_inverse=True)
     counts = np.bincount(which, count[seen], len(keys))
     totals = np.zeros(len(keys))
     totals[which] = total[seen]
+    first, node = np.unique((keys >> np.uint64(32)).astype(np.uint32), return_inverse=True)
+
+    # A triple of a training text starts with a pair of that text, so that pair is in the trie.
+    pair = np.zeros(len(context), np.uint64)
+    pair[seen] = which
+    seen = third_count > 0
+    triples, which = np.unique((pair[stem[seen]] << np.uint64(32)) | third[seen].astype(np.uint64), return_inverse=True)
+    triple_counts = np.bincount(which, third_count[seen], len(triples))
+    above = (triples >> np.uint64(32)).astype(np.int64)
     with tempfile.TemporaryFile() as file:
 
         def keep(array: np.ndarray) -> np.ndarray:
@@ -213,10 +238,18 @@ def _ask_shard(table: pa.Table) -> pa.Table:
             file.flush()
             return np.memmap(file, array.dtype, "r", at, array.shape)
 
-        shard = TrieShard((keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32), encode((1 - SMOOTHING) * counts / totals), keep)
-        codes = [shard.find(c, w).tobytes() for c, w, _, _ in letters]
-        del shard
-    return pa.table({"bucket": table.column("bucket"), "sender": table.column("sender"), "data": pa.array(codes, pa.binary())})
+        contexts = EliasFano(first, keep)
+        pairs = TrieLevel(node, keys.astype(np.uint32), encode((1 - SMOOTHING) * counts / totals), len(first), keep)
+        longer = TrieLevel(above, triples.astype(np.uint32), encode((1 - SMOOTHING) * triple_counts / counts[above]), len(keys), keep)
+        answers: list[tuple[int, list[bytes]]] = [(2, []), (3, [])]
+        for (own, following, _, _, n), (last, _) in zip(letters, branches):
+            number, known = contexts.find(own) if contexts.size else (np.zeros(len(own), np.int64), np.zeros(len(own), bool))
+            place, code = pairs.find(number, following, known)
+            answers[0][1].append(code.tobytes())
+            answers[1][1].append(longer.find(np.repeat(place, n), last, np.repeat(code > 0, n))[1].tobytes())
+        del contexts, pairs, longer
+    route = table.select(["bucket", "sender"])
+    return pa.concat_tables([route.append_column("data", pa.array(data, pa.binary())).append_column("level", pa.array([level] * len(data), pa.int32())) for level, data in answers])
 
 
 def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
@@ -225,7 +258,7 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
     One row per input row: ``doc_id``; ``n_tokens``, its words (runs of anything
     but ASCII white space, A-Z in lower case) and one end; ``n_known``, those
     that occur in training; ``base_score`` from single words and ``score`` from
-    word pairs. A null text has only its end. Without any training text every
+    each word after the two before it. A null text has only its end. Without any training text every
     token is unknown.
     """
     shared_folder(documents.sparkSession)
@@ -242,24 +275,32 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
         texts = _Texts(table)
         return _letters(key[0].as_py(), blocks, texts.words, [texts.words])
 
-    def ask_pairs(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+    def ask_shards(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
-            return _letters(0, blocks, np.empty(0, np.uint64), [np.empty(0, np.uint32)] * 4)
+            return _letters(0, blocks, np.empty(0, np.uint64), [np.empty(0, np.uint32)]).append_column("triples", pa.array([], pa.binary()))
         texts = _Texts(table)
         total = _answered(texts.words, blocks, answers, np.int64)
         short = (texts.words >> np.uint64(32)).astype(np.uint32)
-        counts = texts.counts(texts.pair, len(texts.first))
         totals = np.minimum(total[texts.first], 2**32 - 1).astype(np.uint32)
-        return _letters(key[0].as_py(), blocks, texts.pair_route(), [short[texts.first], short[texts.second], counts, totals])
+        followers = np.bincount(texts.stem, minlength=len(texts.first)).astype(np.uint32)
+        route = texts.pair_route()
+        pairs = _letters(key[0].as_py(), blocks, route, [short[texts.first], short[texts.second], texts.pair_counts(), totals, followers])
+        triples = _letters(key[0].as_py(), blocks, route[texts.stem], [short[texts.third], texts.triple_counts()])
+        own = dict(zip(triples.column("bucket").to_pylist(), triples.column("data").to_pylist()))
+        return pairs.append_column("triples", pa.array([own.get(b, b"") for b in pairs.column("bucket").to_pylist()], pa.binary()))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _Texts(table)
-        pairs = answers.column("pairs").to_numpy(zero_copy_only=False).astype(bool)
-        answers = answers.drop_columns(["pairs"])
-        total = _answered(texts.words, blocks, answers.filter(pa.array(~pairs)), np.int64)
-        stored = DECODED[_answered(texts.pair_route(), blocks, answers.filter(pa.array(pairs)), np.uint8)]
+        level = answers.column("level").to_numpy()
+        words, pairs, triples = (answers.filter(pa.array(level == k)) for k in (1, 2, 3))
+        total = _answered(texts.words, blocks, words, np.int64)
         single = (total + 0.5) / (n_train + 0.5 * (n_words + 1))
-        smoothed = stored + np.where(total[texts.first] > 0, SMOOTHING, 1.0) * single[texts.second]
+        route = texts.pair_route()
+        stored = DECODED[_answered(route, blocks, pairs, np.uint8)]
+        after_one = stored + np.where(total[texts.first] > 0, SMOOTHING, 1.0) * single[texts.second]
+        smoothed = after_one[texts.pair]
+        longer = DECODED[_answered(route[texts.stem], blocks, triples, np.uint8)]
+        smoothed[texts.later] = longer[texts.triple] + np.where(stored[texts.pair[texts.later - 1]] > 0, SMOOTHING, 1.0) * smoothed[texts.later]
         n = len(table)
         return pa.table(
             {
@@ -267,11 +308,11 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
                 "n_tokens": pa.array(texts.sizes, pa.int64()),
                 "n_known": pa.array(np.bincount(texts.row[total[texts.word] > 0], minlength=n), pa.int64()),
                 "base_score": np.bincount(texts.row, np.log10(single)[texts.word], n),
-                "score": np.bincount(texts.row, np.log10(smoothed)[texts.pair], n),
+                "score": np.bincount(texts.row, np.log10(smoothed), n),
             }
         )
 
     asked = dealt.groupBy(BLOCK).applyInArrow(ask_words, LETTERS).groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(_tell_counts, LETTERS)
-    pairs = dealt.groupBy(BLOCK).cogroup(asked.groupBy("sender")).applyInArrow(ask_pairs, LETTERS).groupBy("bucket").applyInArrow(_ask_shard, LETTERS)
-    answers = asked.withColumn("pairs", F.lit(False)).unionByName(pairs.withColumn("pairs", F.lit(True)))
+    shards = dealt.groupBy(BLOCK).cogroup(asked.groupBy("sender")).applyInArrow(ask_shards, BRANCHES).groupBy("bucket")
+    answers = asked.withColumn("level", F.lit(1)).unionByName(shards.applyInArrow(_ask_shard, ANSWERS))
     return dealt.groupBy(BLOCK).cogroup(answers.groupBy("sender")).applyInArrow(score, SCORES), n_train

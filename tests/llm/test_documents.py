@@ -63,6 +63,7 @@ def test_model_scores(documents):
     learned = [tokens(t) for i, t in TEXTS if i % 2]
     single = Counter(w for t in learned for w in t)
     pairs = Counter(p for t in learned for p in zip([None, *t], t))
+    triples = Counter(p for t in learned for p in zip([None, *t], t, t[1:]))
     total, distinct = sum(single.values()), len(single)
     scored, n_train = ngram_model.score_texts(documents, F.col("doc_id") % 2 != 0)
     rows = {r.doc_id: r for r in scored.collect()}
@@ -75,10 +76,20 @@ def test_model_scores(documents):
         own, row = tokens(text), rows[i]
         assert (row.n_tokens, row.n_known) == (len(own), sum(single[w] > 0 for w in own))
         assert math.isclose(row.base_score, sum(math.log10(base(w)) for w in own), rel_tol=1e-9)
-        exact = sum(math.log10(0.3 * pairs[v, w] / single[v] + 0.7 * base(w) if single[v] else base(w)) for v, w in zip([None, *own], own))
+        after_one = [0.3 * pairs[v, w] / single[v] + 0.7 * base(w) if single[v] else base(w) for v, w in zip([None, *own], own)]
+        after_two = [0.3 * triples[u, v, w] / pairs[u, v] + 0.7 * p if pairs[u, v] else p for u, v, w, p in zip([None, *own], own, own[1:], after_one[1:])]
+        exact = sum(map(math.log10, [after_one[0], *after_two]))
         assert exact - 0.041 * len(own) <= row.score <= exact + 1e-6  # stored in steps of 0.04, rounded down
 
 
+def test_model_knows_longer_wording(spark):
+    # Made-up texts: all word pairs of the last two are known, but only the first of them repeats a known triple.
+    texts = ["a b c", "d b e", "a b c", "d b e", "a b c", "a b e"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ngram_model.score_texts(table, F.col("doc_id") < 4)[0].collect()}
+    assert scores[4] > scores[5] + 0.1
+
+
 def test_repeated_passages(documents):
     first: dict[tuple, int] = {}
     for i, text in sorted(TEXTS):
