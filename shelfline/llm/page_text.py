@@ -6,13 +6,16 @@ which content. A node's importance is one minus the entropy of its content over
 the host's pages: text that nearly every page repeats says nothing about any of
 them and is cut from all. What markup itself declares to be boilerplate (menus,
 footers, forms, adverts, comments and the like) has no importance to begin
-with, and a declared article outranks all that stands around it.
+with, unless it wraps the page's text, and a declared article outranks all that
+stands around it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -37,7 +40,7 @@ BLOCKS = frozenset(
 # Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is no page text.
-UNSEEN = frozenset("head title nav footer aside form button select menu dialog iframe object svg canvas audio video template noscript".split())
+UNSEEN = frozenset("head title nav footer aside button select menu dialog iframe object svg canvas audio video template noscript".split())
 # Parts of class names, ids and roles that mark boilerplate.
 BOILERPLATE = frozenset(
     "ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices notification popup promo related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -51,13 +54,59 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in UNSEEN or (attributes and _HIDDEN.search(attributes)):
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(names) and not BOILERPLATE.isdisjoint(re.split(r"[\s_-]+", names))
+def _is_unseen(tag: str, attributes: str) -> bool:
+    return tag in UNSEEN or bool(attributes and _HIDDEN.search(attributes))
+
+
+def _boilerplate_words(tag: str, attributes: str) -> frozenset[str]:
+    """What speaks for an element being boilerplate: parts of its names, or that it is a form."""
+    if tag in ("html", "body", "article", "main"):
+        return frozenset()
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
+    return BOILERPLATE.intersection(re.split(r"[\s_-]+", names)) | ({"form"} if tag == "form" else frozenset())
+
+
+@dataclass
+class _Block:
+    """A run of text, in parts with the numbers of the marked elements around each."""
+
+    rank: int
+    path: str
+    parts: list[tuple[tuple[int, ...], str]]
+    article: int
+
+
+def _cut_elements(blocks: list[_Block], marked: list[tuple[frozenset[str], int]], articles: list[tuple[int, ...]]) -> set[int]:
+    """Marked elements that are boilerplate indeed, and not wrappers around the page's text.
+
+    An element around the article stays, and so does one with over half of the
+    page's text in blocks inside it. Words that mark over half of the text in
+    this way, in many elements together, mark nothing on this page.
+    """
+    total, in_article, inside = 0, Counter(), []
+    for block in blocks:
+        depth = block.path.count("/") + 1 if block.path else 0
+        for marks, text in block.parts:
+            size = len(text.strip())
+            total += size
+            in_article[block.article] += size
+            inside.append((size, [m for m in marks if marked[m][1] < depth]))
+    held: Counter = Counter()
+    for size, marks in inside:
+        held.update(dict.fromkeys(marks, size))
+    cut = {m for m in range(len(marked)) if 2 * held[m] <= total}
+    del in_article[-1]
+    for article, size in in_article.most_common(1):
+        if 2 * size > in_article.total():  # of many short ones, none is the page's own
+            cut.difference_update(articles[article])
+    # A layout named for its sidebar says nothing about the sidebar in it.
+    chains = {marks for block in blocks for marks, _ in block.parts}
+    around = {a for marks in chains for k, a in enumerate(marks) for b in marks[k + 1 :] if marked[a][0] & marked[b][0]}
+    words: Counter = Counter()
+    for size, marks in inside:
+        words.update(dict.fromkeys({w for m in marks if m not in around for w in marked[m][0]}, size))
+    common = {w for w, size in words.items() if 2 * size > total}
+    return {m for m in cut if not marked[m][0] <= common}
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -65,21 +114,23 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
     If the page has an article (or else a main element) with text, only what is inside.
     """
-    found: list[tuple[int, str, str]] = []
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, whether it is cut, 2 in an article or 1 in main
-    held: list[str] = []
+    found: list[_Block] = []
+    marked: list[tuple[frozenset[str], int]] = []  # words, and depth in blocks
+    articles: list[tuple[int, ...]] = []  # marked elements around each
+    # tag, whether it is unseen, 2 in an article or 1 in main, marked elements around, number of the article
+    stack: list[tuple[str, bool, int, tuple[int, ...], int]] = [("", False, 0, (), -1)]
+    held: list[tuple[tuple[int, ...], str]] = []
     at = 0
 
     def flush() -> None:
-        text = " ".join(unescape("".join(held)).split())
+        if any(text.strip() for _, text in held):
+            path = "/".join(x[0] for x in stack if x[0] in BLOCKS)
+            found.append(_Block(stack[-1][2], path, held.copy(), stack[-1][4]))
         held.clear()
-        if text:
-            path = "/".join(tag for tag, _, _ in stack if tag in BLOCKS)
-            found.append((stack[-1][2], path, text))
 
     for markup in _MARKUP.finditer(html):
         if markup.start() > at and not stack[-1][1]:
-            held.append(html[at : markup.start()])
+            held.append((stack[-1][3], html[at : markup.start()]))
         at = markup.end()
         tag = (markup[3] or "").lower()
         if not tag:
@@ -87,7 +138,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         if tag in BLOCKS or tag in UNSEEN:
             flush()
         elif tag == "br":
-            held.append(" ")
+            held.append((stack[-1][3], " "))
         if markup[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
@@ -96,16 +147,24 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         elif tag not in EMPTY and not markup[4].endswith("/"):
             if tag in BLOCKS and stack[-1][0] == "p" or tag == stack[-1][0] == "li":
                 stack.pop()  # its end tag may be left out
-            _, cut, rank = stack[-1]
+            _, unseen, rank, marks, article = stack[-1]
             rank = max(rank, {"article": 2, "main": 1}.get(tag, 0))
             # The header of an article holds its title; any other is the page's.
-            cut = cut or _is_boilerplate(tag, markup[4]) or (tag == "header" and rank == 0)
-            stack.append((tag, cut, rank))
+            unseen = unseen or _is_unseen(tag, markup[4]) or (tag == "header" and rank == 0)
+            if not unseen and (words := _boilerplate_words(tag, markup[4])):
+                marks = (*marks, len(marked))
+                marked.append((words, sum(x[0] in BLOCKS for x in stack) + (tag in BLOCKS)))
+            if tag == "article" and article < 0:
+                article = len(articles)
+                articles.append(marks)
+            stack.append((tag, unseen, rank, marks, article))
     if not stack[-1][1]:
-        held.append(html[at:])
+        held.append((stack[-1][3], html[at:]))
     flush()
-    best = max((rank for rank, _, _ in found), default=0)
-    return [(path, text) for rank, path, text in found if rank == best]
+    cut = _cut_elements(found, marked, articles) if marked else set()
+    texts = [(b.rank, b.path, " ".join(unescape("".join(text for marks, text in b.parts if cut.isdisjoint(marks))).split())) for b in found]
+    best = max((rank for rank, _, text in texts if text), default=0)
+    return [(path, text) for rank, path, text in texts if text and rank == best]
 
 
 def _host(url: str) -> F.Column:

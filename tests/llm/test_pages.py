@@ -58,3 +58,20 @@ def test_main_text_is_the_same_when_hosts_are_shuffled(spark):
         spark.conf.unset(joins.BROADCAST_LIMIT_CONF)
     assert plain == shuffled
     assert plain[3] == "Own text 3" and plain[50] == "Same line everywhere\nOwn text 50"
+
+
+def test_wrappers_with_boilerplate_names_keep_the_main_text():
+    def texts(html):
+        return [text for _, text in page_text.page_blocks(html)]
+
+    story = "<p>The whole story of the day</p><p>and how it went on</p>"
+    expected = ["The whole story of the day", "and how it went on"]
+    assert texts(f"<form id=aspnetForm><div>{story}</div><div class=sidebar>links</div></form>") == expected
+    assert texts(f"<div class='layout has-sidebar'>{story}<div class=sidebar><p>links</p></div></div>") == expected
+    widget = "<div class='elementor-widget-text-editor'><p>{}</p></div>"
+    assert texts("".join(widget.format(t) for t in expected) + "<div class='widget newsletter'><p>join</p></div>") == expected
+    other = "<div>" + "Unmarked text around it. " * 9 + "</div>"
+    assert texts(f"<div class='layout no-sidebar'><article>{story}</article></div>{other}") == expected
+    # Short articles in a list of related ones are not the page's own.
+    assert texts(f"{story}<div class=related><article>One</article><article>Two</article></div>") == expected
+    assert texts("<form>Name <input></form><div class=cookie-notice>We use cookies</div>") == []
