@@ -2,9 +2,9 @@
 
 Pages of one host share a style tree: the tree of element paths that their
 documents merge into, where each node keeps how many pages show it and with
-which content. A node's importance is one minus the entropy of its content over
-the host's pages: text that nearly every page repeats says nothing about any of
-them and is cut from all. What markup itself declares to be boilerplate (menus,
+which content. Text that nearly every page of a host repeats says nothing about
+any of them and is cut from all; the share of pages that it takes is the same
+for small and large hosts. What markup itself declares to be boilerplate (menus,
 footers, forms, adverts, comments and the like) has no importance to begin
 with, unless it wraps the page's text, and a declared article outranks all that
 stands around it.
@@ -28,8 +28,8 @@ from ..operators.joins import dimension_join
 from ..sources.tables import shared_folder
 from .words import slices
 
-#: Nodes of less importance are cut. At 0.05 a block must stand on 9 of 10 pages of a ten-page host.
-LEAST_IMPORTANCE = 0.05
+#: A block on at least this share of a host's pages is cut from them.
+REPEATED_SHARE = 0.9
 #: Hosts with fewer pages tell nothing about repetition.
 LEAST_PAGES = 8
 
@@ -183,7 +183,7 @@ def _judged(path: str) -> bool:
 
 
 def style_tree(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """Per host, the nodes (path and content) of its merged pages that are too unimportant to keep."""
+    """Per host, the nodes (path and content) of its merged pages that nearly all of these pages repeat."""
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +197,7 @@ def style_tree(pages: DataFrame, *, url: str = "url", html: str = "html") -> Dat
     seen = pages.select(_host(url).alias("host"), F.col(html).alias("html")).where("host != ''").mapInArrow(nodes, "host string, node long")
     counts = seen.groupBy("host", "node").count().where(F.col("count") >= LEAST_PAGES)
     sizes = counts.where("node = 0").select("host", F.col("count").alias("pages"))
-    importance = 1 - F.log(F.col("count").cast("double")) / F.log(F.col("pages").cast("double"))
-    poor = counts.where("node != 0").join(sizes, "host").where(importance < LEAST_IMPORTANCE)
+    poor = counts.where("node != 0").join(sizes, "host").where(F.col("count") >= REPEATED_SHARE * F.col("pages"))
     # Nearly every page has each of these nodes, so a host has no more of them than a page has blocks.
     return poor.groupBy("host").agg(F.collect_list("node").alias("unimportant"))
 

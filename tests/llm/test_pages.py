@@ -75,3 +75,15 @@ def test_wrappers_with_boilerplate_names_keep_the_main_text():
     # Short articles in a list of related ones are not the page's own.
     assert texts(f"{story}<div class=related><article>One</article><article>Two</article></div>") == expected
     assert texts("<form>Name <input></form><div class=cookie-notice>We use cookies</div>") == []
+
+
+def test_the_same_share_of_pages_counts_on_hosts_of_any_size(spark):
+    # made-up pages: a line on four fifths of each host's pages, another on all
+    rows = [
+        (f"http://h{size}.example/{k}", ("<p>On most pages</p>" if k % 5 else "") + f"<p>On all pages</p><p>Own text {k}</p>")
+        for size in (10, 2000)
+        for k in range(size)
+    ]
+    texts = page_text.extract_text(spark.createDataFrame(rows, "url string, html string"))
+    assert texts.where("text like '%On most pages%'").count() == 8 + 1600
+    assert texts.where("text like '%On all pages%'").isEmpty()
