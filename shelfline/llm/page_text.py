@@ -7,7 +7,7 @@ any of them and is cut from all; the share of pages that it takes is the same
 for small and large hosts. What markup itself declares to be boilerplate (menus,
 footers, forms, adverts, comments and the like) has no importance to begin
 with, unless it wraps the page's text, and a declared article outranks all that
-stands around it.
+stands around it. Inside an article, repetition counts as it does elsewhere.
 """
 
 from __future__ import annotations
@@ -177,25 +177,23 @@ def _node(path: str, text: str) -> int:
     return xxh3_64_intdigest(f"{path}\n{text}".encode()) - (1 << 63)
 
 
-def _judged(path: str) -> bool:
-    """Whether repetition counts against a node; what stands in a declared article always stays."""
-    return "article" not in path.split("/")
-
-
 def style_tree(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """Per host, the nodes (path and content) of its merged pages that nearly all of these pages repeat."""
+    """Per host, the nodes (path and content) of its merged pages that nearly all of these pages repeat.
+
+    Pages of a host with the same text count as one, so that copies of a page don't make its text boilerplate.
+    """
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html"):
-                own = [sorted({_node(path, text) for path, text in page_blocks(page or "") if _judged(path)}) for page in part.column("html").to_pylist()]
-                # A page itself counts as node 0 of its host.
-                sizes = [len(x) + 1 for x in own]
-                hosts = part.column("host").take(pa.array(np.repeat(np.arange(len(own)), sizes)))
-                yield pa.RecordBatch.from_arrays([hosts, pa.array([n for x in own for n in (0, *x)], pa.int64())], names=["host", "node"])
-
-    seen = pages.select(_host(url).alias("host"), F.col(html).alias("html")).where("host != ''").mapInArrow(nodes, "host string, node long")
-    counts = seen.groupBy("host", "node").count().where(F.col("count") >= LEAST_PAGES)
+                own = [sorted({_node(path, text) for path, text in page_blocks(page or "")}) for page in part.column("html").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(own, pa.list_(pa.int64()))], names=["host", "nodes"])
+
+    seen = pages.select(_host(url).alias("host"), F.col(html).alias("html")).where("host != ''").mapInArrow(nodes, "host string, nodes array<long>")
+    different = seen.where(F.size("nodes") > 0).distinct()
+    # A page itself counts as node 0 of its host.
+    each = different.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "nodes")).alias("node"))
+    counts = each.groupBy("host", "node").count().where(F.col("count") >= LEAST_PAGES)
     sizes = counts.where("node = 0").select("host", F.col("count").alias("pages"))
     poor = counts.where("node != 0").join(sizes, "host").where(F.col("count") >= REPEATED_SHARE * F.col("pages"))
     # Nearly every page has each of these nodes, so a host has no more of them than a page has blocks.
@@ -222,7 +220,7 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", outp
                 texts = []
                 for page, cut in zip(part.column(html).to_pylist(), part.column("_unimportant").to_pylist()):
                     blocks, cut = page_blocks(page or ""), set(cut or ())
-                    texts.append("\n".join(text for path, text in blocks if not cut or not _judged(path) or _node(path, text) not in cut))
+                    texts.append("\n".join(text for path, text in blocks if not cut or _node(path, text) not in cut))
                 kept = [part.column(name) for name in names]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=[*names, output])
 

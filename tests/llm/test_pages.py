@@ -87,3 +87,11 @@ def test_the_same_share_of_pages_counts_on_hosts_of_any_size(spark):
     texts = page_text.extract_text(spark.createDataFrame(rows, "url string, html string"))
     assert texts.where("text like '%On most pages%'").count() == 8 + 1600
     assert texts.where("text like '%On all pages%'").isEmpty()
+
+
+def test_lines_that_all_articles_of_a_host_repeat_are_cut(spark):
+    # made-up pages: a notice in each article of one host, and copies of a single article on another
+    rows = [(f"http://a.example/{k}", f"<article><p>Story {k}</p><p>Join our newsletter</p></article>") for k in range(10)]
+    rows += [(f"http://b.example/{k}", "<article><p>The only story</p></article>") for k in range(10)]
+    texts = page_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.text for r in texts} == {*(f"Story {k}" for k in range(10)), "The only story"}
