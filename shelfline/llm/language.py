@@ -21,7 +21,7 @@ from .words import ALNUM, Words, hash_words, slices
 
 #: Labelled documents to learn from: about this many per language, drawn by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 1_000
-#: Longest text in bytes that is learned from, which bounds the sample.
+#: Bytes that are learned from one text at most, which bounds the sample.
 SAMPLE_TEXT = 20_000
 #: Times a word or n-gram must occur in the sample to be known.
 MIN_COUNT = 3
@@ -121,11 +121,14 @@ def train_language_model(
     """Learn from a bounded sample of the labelled documents, the same one in every run.
 
     About ``per_language`` documents of each language are drawn by a hash of
-    their ids. Rows without a text or label and texts of over ``SAMPLE_TEXT``
-    bytes are not drawn.
+    their ids. Rows without a text or label are not drawn. Of a text of over
+    ``SAMPLE_TEXT`` bytes, an excerpt from its middle is learned from.
     """
-    labelled = documents.where(F.col(lang).isNotNull() & (F.octet_length(text) <= SAMPLE_TEXT)).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit("sample"), F.col(doc_id)).alias("draw")
+    # A character has up to four bytes. Long texts often begin with a preface or licence in another language.
+    excerpt = F.substr(F.col(text), F.floor(F.length(text) / 2).cast("int"), F.lit(SAMPLE_TEXT // 4))
+    sample = F.when(F.octet_length(text) <= SAMPLE_TEXT, F.col(text)).otherwise(excerpt)
+    labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), sample.alias("text"), F.xxhash64(F.lit("sample"), F.col(doc_id)).alias("draw")
     )
     counts = labelled.groupBy("lang").count().collect()
     held: dict[str, list[str]] = {row["lang"]: [] for row in counts}

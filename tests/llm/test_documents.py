@@ -175,6 +175,14 @@ def test_languages_of_held_out_texts(spark):
     assert untrained.where("lang_pred != 'und'").isEmpty()
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    # made-up languages; one has only texts longer than what is learned from each
+    rows = [(k, "bado ketu limo " * 5, "aa") for k in range(5)] + [(k, "schra pfeng ungst " * 2000, "bb") for k in range(5, 10)]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    told = language.identify_languages(spark.createDataFrame([("ketu bado",), ("pfeng schra",)], "text string"), model).collect()
+    assert [r.lang_pred for r in sorted(told, key=lambda r: r.text)] == ["aa", "bb"]
+
+
 def test_chunked_token_counts_equal_whole_ones(documents):
     import sentencepiece
 
