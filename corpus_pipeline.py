@@ -34,10 +34,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, raw_root: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, raw_root: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    classes = jaccard_join.near_duplicate_classes(docs)
-    first = classes.where(F.col("doc_id") == F.col(jaccard_join.CLASS)).select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """Keep the document with the smallest id of each class of near duplicates; one without an id only if none has one.
+
+    Different texts are different documents, even if they share an id or have none.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    classes = jaccard_join.near_duplicate_classes(rows, doc_id="row").select("row", jaccard_join.CLASS).distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("doc_id", "row").join(classes, "row").groupBy(jaccard_join.CLASS).agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, raw_root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfline.llm import decontamination, exchange, fingerprints, jaccard_join, language, ngram_model, packing, repeats, token_counts
 from shelfline.llm.elias_fano import EliasFano
 from shelfline.llm.tokens import tokenizer_path
@@ -183,6 +184,16 @@ def test_languages_of_long_texts_are_learned(spark):
     assert [r.lang_pred for r in sorted(told, key=lambda r: r.text)] == ["aa", "bb"]
 
 
+def test_near_duplicates_with_shared_or_missing_ids(spark):
+    def text(name, end="end"):
+        return " ".join([*(f"{name}{k}" for k in range(60)), end])
+
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("c", "other")), (1, text("d")), (3, text("b", "other"))]
+    table = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert len(kept) == 4 and set(kept) == {(None, text("a")), (1, text("c")), (1, text("d")), (3, text("b", "other"))}
+
+
 def test_chunked_token_counts_equal_whole_ones(documents):
     import sentencepiece
 
