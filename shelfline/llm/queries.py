@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, jaccard_join, language, ngram_model, packing, page_text, repeats, token_counts, warc
+from . import collocations, decontamination, fingerprints, jaccard_join, language, ngram_model, packing, page_text, repeats, token_counts, warc
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -95,3 +95,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases that belong together most, per language."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))

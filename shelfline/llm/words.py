@@ -37,8 +37,12 @@ PLAIN = _fold_table(_BLANKS, lower=False)
 LOWER = _fold_table(_BLANKS, lower=True)
 #: Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z in lower case.
 ALNUM = _fold_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
+#: Marks that no phrase runs across: punctuation between clauses, and line ends.
+CLAUSE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
+#: Words of clauses: runs of anything but blanks, tabs and clause ends, with A-Z in lower case.
+CLAUSE = _fold_table(b"\x20\x09" + CLAUSE_ENDS, lower=True)
 # A NUL byte inside a word must not read as a separator.
-for _table in (PLAIN, LOWER):
+for _table in (PLAIN, LOWER, CLAUSE):
     _table[0] = 0xFF
 
 
