@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import collocations, decontamination, fingerprints, jaccard_join, language, ngram_model, packing, page_text, repeats, token_counts, warc
+from . import (
+    collocations,
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    language,
+    licenses,
+    ngram_model,
+    packing,
+    page_text,
+    repeats,
+    token_counts,
+    warc,
+)
 from .tokens import tokenizer_path
 
 #: Documents of more tokens than this need cutting for the models in use.
@@ -100,3 +113,20 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases that belong together most, per language."""
     return collocations.mine_collocations(_table(spark, root, "documents"))
+
+
+def license_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the licenses and rights notices it names and how sure the surest is."""
+    scanned = licenses.scan_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    place, phrase_labels = F.col(f"{licenses.PHRASES_FOUND}.word"), F.col(f"{licenses.PHRASES_FOUND}.label")
+    all_labels = F.array_union(phrase_labels, F.col(f"{licenses.LICENSES}.label"))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(place).cast("long").alias("n_base"),
+        F.array_min(place).alias("first_word"),
+        F.array_max(place).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(phrase_labels)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(all_labels), ",").alias("labels"),
+        F.coalesce(F.array_max(f"{licenses.LICENSES}.certainty"), F.lit(0.0)).alias("score"),
+    )
