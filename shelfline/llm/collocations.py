@@ -35,7 +35,7 @@ UNKNOWN = "und"
 #: The filter of frequent pairs has 2**27 bits, 16 MB, whatever the input. More bits keep more rare pairs out.
 FILTER_BITS = 27
 #: Hashes that a task gathers before it sends their counts, and bytes of text whose windows are counted at a time.
-PAIRS_AT_ONCE, WINDOW_BYTES = 4 << 20, 4 << 20
+PAIRS_AT_ONCE, WINDOW_BYTES = 1 << 20, 2 << 20
 
 LEADS = [f"word{k}" for k in range(1, LONGEST + 1)]
 _BITMAP_BITS = 32768  # of one row of Spark's bitmap functions
