@@ -5,11 +5,11 @@ that follow it, in four columns, padded where the clause ends sooner. Spark's
 ROLLUP over these columns then sums the counts of ever shorter prefixes, which
 are the counts of all phrases of one to four words, and of all words.
 
-A phrase is as rare as its rarest pair of neighbouring words at most. A first
-pass therefore counts pairs by their hash and marks the frequent ones in a
-filter of fixed size; windows end before a pair that it lacks. That changes no
-count of a frequent phrase, and leaves few different windows to shuffle. A pair
-let through by mistake costs a row and nothing else.
+No phrase is more frequent than the runs of words inside it. First passes
+therefore count pairs, then triples of frequent pairs, by their hash and mark the
+frequent ones in a filter of fixed size; windows end where it lacks a run. That
+changes no count of a frequent phrase, and leaves few different windows to
+shuffle. A run let through by mistake costs a row and nothing else.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ from .words import CLAUSE, CLAUSE_ENDS, RunningHash, hash_words, mix, slices, te
 LONGEST, LEAST_COUNT, TOP = 4, 30, 2000
 #: The language of texts without one.
 UNKNOWN = "und"
-#: The filter of frequent pairs has 2**27 bits, 16 MB, whatever the input. More bits keep more rare pairs out.
+#: The filter of frequent runs has 2**27 bits, 16 MB, whatever the input. More bits keep more rare runs out.
 FILTER_BITS = 27
 #: Hashes that a task gathers before it sends their counts, and bytes of text whose windows are counted at a time.
-PAIRS_AT_ONCE, WINDOW_BYTES = 1 << 20, 2 << 20
+RUNS_AT_ONCE, WINDOW_BYTES = 1 << 20, 2 << 20
 
 LEADS = [f"word{k}" for k in range(1, LONGEST + 1)]
 _BITMAP_BITS = 32768  # of one row of Spark's bitmap functions
@@ -64,6 +64,23 @@ class _Clauses:
         """Hash of runs of words together with their language."""
         return mix(self.running.of(first, first + length) ^ self.lang_code[first])
 
+    def promising(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """Which words start a run of ``size`` words with no shorter run that the filter lacks."""
+        if size == 2:
+            return self.joined
+        held = self.held(size - 1, bits)
+        held[:-1] &= held[1:]
+        held[-1:] = False
+        return held
+
+    def held(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """Which words start a run of ``size`` words that the filter holds, as it does every shorter run inside."""
+        out = self.promising(size, bits).copy()
+        first = np.flatnonzero(out)
+        slot = self.hashes(first, size) >> np.uint64(65 - (8 * len(bits)).bit_length())
+        out[first] = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
+        return out
+
     def strings(self, at: np.ndarray, there: np.ndarray) -> pa.Array:
         """The words at these places in lower case; empty where ``there`` is false."""
         words = self.words
@@ -73,20 +90,20 @@ class _Clauses:
         return pc.fill_null(runs.take(pa.array(2 * at, mask=~there)), "").cast(pa.string())
 
 
-def _pair_counter(text: str, lang: str) -> Callable:
+def _run_counter(size: int, shared, text: str, lang: str) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            runs, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], names=["pair", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n, pa.int64())], names=["run", "n"])
 
         for batch in batches:
             for part in slices(batch, text):
                 clauses = _Clauses(part, text, lang)
-                held.append(clauses.hashes(np.flatnonzero(clauses.joined), 2))
-                if sum(map(len, held)) >= PAIRS_AT_ONCE:
+                held.append(clauses.hashes(np.flatnonzero(clauses.promising(size, shared.value)), size))
+                if sum(map(len, held)) >= RUNS_AT_ONCE:
                     yield counted()
         if held:
             yield counted()
@@ -94,15 +111,17 @@ def _pair_counter(text: str, lang: str) -> Callable:
     return count
 
 
-def frequent_pairs(documents: DataFrame, text: str, lang: str, least: int) -> np.ndarray:
-    """A filter of fixed size that holds at least every pair of neighbouring words with ``least`` occurrences."""
-    pairs = documents.mapInArrow(_pair_counter(text, lang), "pair long, n long")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS) + 1
-    rows = frequent.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+def frequent_runs(documents: DataFrame, text: str, lang: str, least: int) -> np.ndarray:
+    """A filter of fixed size that holds at least every run of two or three words with ``least`` occurrences."""
     bits = np.zeros((max(1, (1 << FILTER_BITS) // _BITMAP_BITS), _BITMAP_BITS // 8), np.uint8)
-    for row in rows.toLocalIterator():
-        bits[row["at"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    for size in range(2, LONGEST):
+        shared = documents.sparkSession.sparkContext.broadcast(bits.ravel())
+        runs = documents.mapInArrow(_run_counter(size, shared, text, lang), "run long, n long")
+        frequent = runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        slot = F.shiftrightunsigned("run", 64 - FILTER_BITS) + 1
+        rows = frequent.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        for row in rows.toLocalIterator():
+            bits[row["at"] - 1] |= np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
@@ -114,17 +133,11 @@ def _window_counter(shared, text: str, lang: str) -> Callable:
                 clauses = _Clauses(part, text, lang)
                 if not len(clauses.words):
                     continue
-                joined = clauses.joined.copy()
-                pairs = np.flatnonzero(joined)
-                slot = clauses.hashes(pairs, 2) >> np.uint64(64 - FILTER_BITS)
-                joined[pairs] = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-                length, going = np.ones(len(joined), np.int64), np.ones(len(joined), bool)
-                for k in range(LONGEST - 1):
-                    going[: len(joined) - k] &= joined[k:]
-                    going[len(joined) - k :] = False
-                    length += going
-                _, first, n = np.unique(clauses.hashes(np.arange(len(joined)), length), return_index=True, return_counts=True)
-                leads = [clauses.strings(np.minimum(first + k, len(joined) - 1), length[first] > k) for k in range(LONGEST)]
+                length = np.ones(len(clauses.words), np.int64) + clauses.promising(LONGEST, bits)
+                for size in range(2, LONGEST):
+                    length += clauses.held(size, bits)
+                _, first, n = np.unique(clauses.hashes(np.arange(len(length)), length), return_index=True, return_counts=True)
+                leads = [clauses.strings(np.minimum(first + k, len(length) - 1), length[first] > k) for k in range(LONGEST)]
                 langs = clauses.langs.take(pa.array(clauses.words.row[first]))
                 yield pa.RecordBatch.from_arrays([langs, *leads, pa.array(n, pa.int64())], names=["lang", *LEADS, "n"])
 
@@ -138,7 +151,7 @@ def phrase_counts(documents: DataFrame, *, text: str = "text", lang: str = "lang
     size 0 holds the number of all words of a language.
     """
     source = documents.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_pairs(source, "text", "lang", least))
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_runs(source, "text", "lang", least))
     windows = source.mapInArrow(_window_counter(shared, "text", "lang"), f"lang string, {', '.join(f'{c} string' for c in LEADS)}, n long")
     longest = windows.groupBy("lang", *LEADS).agg(F.sum("n").alias("n"))
     sums = longest.rollup("lang", *LEADS).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))

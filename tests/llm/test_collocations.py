@@ -58,7 +58,7 @@ def test_a_full_filter_changes_nothing(spark, monkeypatch):
     rows = _made_up_rows()
     documents = spark.createDataFrame(rows, "text string, lang string")
     monkeypatch.setattr(collocations, "FILTER_BITS", 15)
-    monkeypatch.setattr(collocations, "frequent_pairs", lambda *_: collocations.np.full(4096, 255, "uint8"))
+    monkeypatch.setattr(collocations, "frequent_runs", lambda *_: collocations.np.full(4096, 255, "uint8"))
     assert sorted(tuple(r) for r in collocations.mine_collocations(documents, least=5).collect()) == _expected(rows, 5, 2000)
 
 
