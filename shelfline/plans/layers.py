@@ -84,7 +84,7 @@ def with_settled(lake: Lakehouse, table: str) -> DataFrame:
     rows = lake.read(table)
     settled = SETTLED.get(table)
     if settled and lake.has_table(settled):
-        rows = rows.unionByName(lake.read(settled).select(*rows.columns))
+        rows = rows.unionByName(lake.read(settled).drop(UPLOAD_DAY), allowMissingColumns=True)
     return rows
 
 
@@ -92,7 +92,7 @@ def bronze_sales_with_landed(lake: Lakehouse) -> DataFrame:
     """Bronze history sales (SourceFile NULL) plus the raw lines of every applied landed file."""
     history = lake.read("bronze_sales").withColumn(BATCH, F.lit(None).cast("string"))
     if lake.has_table(BRONZE_LANDED):
-        return history.unionByName(with_settled(lake, BRONZE_LANDED).select(*history.columns))
+        return history.unionByName(with_settled(lake, BRONZE_LANDED), allowMissingColumns=True)
     return history
 
 

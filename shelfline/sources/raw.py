@@ -41,8 +41,8 @@ def _match_columns(found: T.StructType, required: T.StructType) -> list[tuple[st
     return rows
 
 
-def conform(df: DataFrame, required: T.StructType, table: str = "table") -> DataFrame:
-    """Select the required columns of ``df`` under their declared names.
+def conform(df: DataFrame, required: T.StructType, table: str = "table", *, keep_others: bool = False) -> DataFrame:
+    """Select the required columns of ``df`` under their declared names, then all others if asked.
 
     Raises ``SchemaMismatch`` when a column is missing or has another type; a
     missing column is never replaced by NULLs.
@@ -58,7 +58,9 @@ def conform(df: DataFrame, required: T.StructType, table: str = "table") -> Data
             cols.append(F.col(f"`{stored}`").alias(name))
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.select(*cols)
+    known = {f.name.lower() for f in required.fields}
+    others = [F.col(f"`{c}`") for c in df.columns if c.lower() not in known] if keep_others else []
+    return df.select(*cols, *others)
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -83,10 +85,10 @@ def read_landed_file(spark: SparkSession, landing_dir: str, file_name: str) -> D
     """Read one uploaded sales file from a landing folder, tagged with its name as ``SourceFile``.
 
     Only that file is read; its six sales columns are checked like any raw
-    table, and a missing file is an error.
+    table, and a missing file is an error. Further columns are kept.
     """
     path = f"{landing_dir.rstrip('/')}/{file_name}"
-    lines = conform(spark.read.parquet(path), LANDED_FILE, file_name)
+    lines = conform(spark.read.parquet(path), LANDED_FILE, file_name, keep_others=True)
     return lines.withColumn("SourceFile", F.lit(file_name))
 
 

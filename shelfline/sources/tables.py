@@ -5,15 +5,17 @@ the layers need:
 
 * ``overwrite``: replace all rows; the stored schema must not change unless
   ``replace_schema`` is given, in which case rows and shape are replaced;
-* ``append``: add rows; with ``merge_schema`` new columns are added to the
-  table (older rows read them as NULL); a column whose type conflicts with
-  the table's is rejected before anything is written;
+* ``append``: add rows;
 * ``replace_partitions``: dynamic partition overwrite on a batch column, so
   re-applying a batch replaces exactly that batch's rows;
 * ``clear_partitions`` / ``drop_partitions``: replace given partitions with
   no rows (a static-partition overwrite), and optionally unregister them;
 * ``read``: a table by name.
 
+With ``merge_schema``, ``append`` and ``replace_partitions`` first add columns
+that are new to the table (older rows read them as NULL). A column whose type
+conflicts with the table's is rejected before anything is written.
+
 Tables are external: each lives at ``<location>/<table>`` and is registered
 again by name on first use, so a later session (or another process with a
 fresh catalog) reads the same rows. One writer per table at a time is
@@ -99,7 +101,9 @@ class Lakehouse:
     def _register(self, table: str, partition_column: str | None = None) -> None:
         self.ensure_namespace()
         if not self.exists(table):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING {self.fmt} LOCATION '{self.path(table)}'")
+            # Columns added later are only in the newer files.
+            merged = "OPTIONS (mergeSchema 'true')" if self.fmt == "parquet" else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING {self.fmt} {merged} LOCATION '{self.path(table)}'")
         if partition_column is not None or self._partition_columns(table):
             self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
         self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
@@ -194,50 +198,65 @@ class Lakehouse:
             return df
         return df.select(*[c for c in df.columns if c != partition_by], partition_by)
 
-    def append(self, df: DataFrame, table: str, *, merge_schema: bool = False) -> None:
-        """Append ``df``'s rows by column name.
+    def new_columns(self, df: DataFrame, table: str, *, merge_schema: bool = True) -> list[T.StructField]:
+        """Columns of ``df`` that the stored table lacks; names match in any case.
 
-        A column of ``df`` whose type differs from the stored one raises
-        ``SchemaConflict`` before anything is written. New columns raise too,
-        unless ``merge_schema``: then they are added to the table first.
-        Stored columns missing from ``df`` are written as NULL.
+        A column whose type differs from the stored one raises
+        ``SchemaConflict``, and so do new columns without ``merge_schema``.
+        Nothing is written. A table that does not exist lacks nothing.
         """
-        self._absent.discard(table)
         stored = self._stored_schema(table)
         if stored is None:
-            self.overwrite(df, table)
-            return
-        by_name = {f.name.lower(): f for f in stored.fields}
+            return []
+        types = {f.name.lower(): f.dataType for f in stored.fields}
         conflicts = [
-            f"{f.name}: stored {by_name[f.name.lower()].dataType.simpleString()}, batch {f.dataType.simpleString()}"
+            f"{f.name}: stored {types[f.name.lower()].simpleString()}, batch {f.dataType.simpleString()}"
             for f in df.schema.fields
-            if f.name.lower() in by_name and by_name[f.name.lower()].dataType != f.dataType
+            if types.get(f.name.lower(), f.dataType) != f.dataType
         ]
         if conflicts:
             raise SchemaConflict(f"{table}: " + "; ".join(conflicts))
-        new = [f for f in df.schema.fields if f.name.lower() not in by_name]
+        new = [f for f in df.schema.fields if f.name.lower() not in types]
         if new and not merge_schema:
             raise SchemaConflict(f"{table}: new columns {[f.name for f in new]} need merge_schema")
+        return new
+
+    def _fit(self, df: DataFrame, table: str, merge_schema: bool) -> DataFrame:
+        """``df`` with exactly the stored table's columns, after adding its new ones to the table."""
+        new = self.new_columns(df, table, merge_schema=merge_schema)
         if new:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({cols})")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({columns})")
             self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
-            stored = self._stored_schema(table)
-        have = {c.lower(): c for c in df.columns}
-        aligned = df.select(
-            *[
-                F.col(f"`{have[f.name.lower()]}`").alias(f.name) if f.name.lower() in have else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in stored.fields
-            ]
-        )
-        aligned.write.format(self.fmt).mode("append").saveAsTable(self.qualified(table))
+        have = {c.lower(): F.col(f"`{c}`") for c in df.columns}
+        fields = self._stored_schema(table).fields
+        return df.select(*[have.get(f.name.lower(), F.lit(None).cast(f.dataType)).alias(f.name) for f in fields])
+
+    def append(self, df: DataFrame, table: str, *, merge_schema: bool = False) -> None:
+        """Append ``df``'s rows by column name (see ``new_columns`` for what is rejected).
+
+        With ``merge_schema`` new columns are added to the table first. Stored
+        columns missing from ``df`` are written as NULL.
+        """
+        self._absent.discard(table)
+        if self._stored_schema(table) is None:
+            self.overwrite(df, table)
+            return
+        fitted = self._fit(df, table, merge_schema)
+        writer = fitted.write.format(self.fmt).mode("append")
+        partitions = self._partition_columns(table)
+        if partitions:
+            writer = writer.partitionBy(*partitions)
+        writer.saveAsTable(self.qualified(table))
         self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
 
     def replace_partitions(
-        self, df: DataFrame, table: str, partition_by: str, values: list[str] | None = None
+        self, df: DataFrame, table: str, partition_by: str, values: list[str] | None = None, *, merge_schema: bool = False
     ) -> None:
         """Write ``df`` so that each ``partition_by`` value it holds replaces that value's stored rows.
 
+        Columns are matched by name as in ``append``.
+
         Other values' rows stay. A value for which ``df`` has no rows keeps its
         old rows (see ``clear_partitions``). When the caller knows the values
         written (``values``), only those partitions are added to the catalog;
@@ -247,10 +266,10 @@ class Lakehouse:
         self.ensure_namespace()
         ordered = self._ordered(df, partition_by)
         stored = self._stored_schema(table)
-        if stored is not None and [f.name for f in stored.fields] != ordered.columns:
-            raise SchemaConflict(f"{table}: stored columns {stored.fieldNames()} differ from {ordered.columns}")
-        if stored is not None and partition_by not in self._partition_columns(table):
-            raise SchemaConflict(f"{table}: stored table is not partitioned by {partition_by}")
+        if stored is not None:
+            if partition_by not in self._partition_columns(table):
+                raise SchemaConflict(f"{table}: stored table is not partitioned by {partition_by}")
+            ordered = self._fit(df, table, merge_schema)
         (
             ordered.write.format(self.fmt)
             .mode("overwrite")

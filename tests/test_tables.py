@@ -134,3 +134,25 @@ def test_command_line_runs_a_report(spark, tiny, tmp_path, capsys):
     out = str(tmp_path / "daily")
     assert main(["daily_sales", tiny, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 30
+
+
+def test_append_widens_a_partitioned_table(spark, lake):
+    lake.overwrite(spark.createDataFrame([(1, "a"), (2, None)], "x long, f string"), "p", partition_by="f")
+    batch = spark.createDataFrame([("b", 3, "web"), ("a", 4, "app")], "f string, x long, Channel string")
+    with pytest.raises(SchemaConflict):
+        lake.append(batch, "p")
+    lake.append(batch, "p", merge_schema=True)
+    assert lake.read("p").columns == ["x", "Channel", "f"]
+    assert sorted(lake.read("p").collect(), key=lambda r: r.x) == [(1, None, "a"), (2, None, None), (3, "web", "b"), (4, "app", "a")]
+    # a replaced batch may lack the column again, and a conflicting one changes nothing
+    lake.replace_partitions(spark.createDataFrame([(5, "a")], "x long, f string"), "p", "f")
+    with pytest.raises(SchemaConflict):
+        lake.replace_partitions(spark.createDataFrame([(6, 1, "a")], "x long, channel int, f string"), "p", "f", merge_schema=True)
+    assert sorted(lake.read("p").collect(), key=lambda r: r.x) == [(2, None, None), (3, "web", "b"), (5, None, "a")]
+
+
+def test_an_added_column_is_found_again_from_the_files(spark, lake):
+    lake.overwrite(spark.createDataFrame([(1, "a")], "x long, f string"), "p", partition_by="f")
+    lake.append(spark.createDataFrame([(2, "web", "b")], "x long, Channel string, f string"), "p", merge_schema=True)
+    elsewhere = Lakehouse(spark, lake.location, f"{lake.namespace}_other")
+    assert sorted(tuple(r) for r in elsewhere.read("p").select("x", "f", F.coalesce("Channel", F.lit("-"))).collect()) == [(1, "a", "-"), (2, "b", "web")]
