@@ -10,6 +10,11 @@ build, the single-file load, catch-up runs and the streaming ingest alike:
    multiplies the sale, no snapshot leaves the stock columns NULL;
 4. set ``DynamicUnitPrice`` from stock scarcity and ``TotalSaleAmount``.
 
+Two optional sets of columns keep past prices as they were. Products with
+``ValidFrom`` and ``ValidUntil`` are dated versions, and a sale takes the one of
+its day. Snapshots with ``StockLoad`` arrived in that stock delivery, and a sale
+with ``StockKnown`` only sees the deliveries up to that one.
+
 Both joins go through ``dimension_join``, which broadcasts a dimension only
 after measuring it and otherwise salts the shuffle against hot products.
 """
@@ -29,6 +34,8 @@ SNAPSHOT_COLUMNS = ["InventoryDate", "StockLevel", "ReorderLevel"]
 PRODUCT_JOINED_COLUMNS = ["ProductID", "SalesID", "SalesDate", "CustomerID", "Quantity", "Discount", "SalesDateOnly"] + PRODUCT_COLUMNS
 SNAPSHOT_JOINED_COLUMNS = PRODUCT_JOINED_COLUMNS + SNAPSHOT_COLUMNS
 ENRICHED_COLUMNS = SNAPSHOT_JOINED_COLUMNS + ["DynamicUnitPrice", "TotalSaleAmount"]
+VALIDITY_COLUMNS = ["ValidFrom", "ValidUntil"]
+STOCK_LOAD, STOCK_KNOWN = "StockLoad", "StockKnown"
 
 
 def _extra_columns(df: DataFrame, known: list[str]) -> list[str]:
@@ -38,13 +45,22 @@ def _extra_columns(df: DataFrame, known: list[str]) -> list[str]:
 def join_products(dated_sales: DataFrame, products: DataFrame, *, products_clean: bool = False) -> DataFrame:
     """Attach catalogue data of priced products; sales of unknown or unpriced products vanish.
 
-    ``dated_sales`` carries ``SalesDateOnly`` (see ``parse_sales_dates``).
+    ``dated_sales`` carries ``SalesDateOnly`` (see ``parse_sales_dates``). Of
+    dated product versions, the one valid on that day counts.
     Output: ``ProductID`` first, the sale's columns, then the product's; extra
     sale columns (such as ``SourceFile``) follow at the end.
     """
     priced = products if products_clean else clean_products(products)
-    priced = priced.select("ProductID", *PRODUCT_COLUMNS)
-    joined = dimension_join(dated_sales, priced, on=[("ProductID", "ProductID")], how="inner", spread_by="SalesID")
+    validity = [c for c in VALIDITY_COLUMNS if c in priced.columns]
+    priced = priced.select("ProductID", *PRODUCT_COLUMNS, *validity)
+    on_its_day = None
+    if validity:
+        day = F.col("SalesDateOnly")
+        started = F.col("ValidFrom").isNull() | (day >= F.col("ValidFrom"))
+        on_its_day = started & (F.col("ValidUntil").isNull() | (day < F.col("ValidUntil")))
+    joined = dimension_join(
+        dated_sales, priced, on=[("ProductID", "ProductID")], how="inner", spread_by="SalesID", only=on_its_day
+    )
     extras = _extra_columns(dated_sales, PRODUCT_JOINED_COLUMNS)
     return joined.select(*PRODUCT_JOINED_COLUMNS, *extras)
 
@@ -55,12 +71,13 @@ def join_inventory(priced_sales: DataFrame, inventory: DataFrame, *, inventory_c
     A snapshot matches when its ``InventoryDate`` text is the sale's day
     written ``yyyy-MM-dd``; unpadded dates never match. Negative stock reads 0.
     The match is made on the parsed day, which is equivalent and cheaper to
-    shuffle than text.
+    shuffle than text. Where both sides number stock deliveries, a sale only
+    meets snapshots that were known when it was first priced.
     """
     stock = inventory if inventory_clean else clean_inventory(inventory)
-    stock = (
-        dated_snapshots(stock)
-        .select(F.col("ProductID").alias("__snap_product"), "SnapshotDay", *SNAPSHOT_COLUMNS)
+    numbered = STOCK_LOAD in stock.columns and STOCK_KNOWN in priced_sales.columns
+    stock = dated_snapshots(stock).select(
+        F.col("ProductID").alias("__snap_product"), "SnapshotDay", *SNAPSHOT_COLUMNS, *([STOCK_LOAD] if numbered else [])
     )
     joined = dimension_join(
         priced_sales,
@@ -68,8 +85,9 @@ def join_inventory(priced_sales: DataFrame, inventory: DataFrame, *, inventory_c
         on=[("ProductID", "__snap_product"), ("SalesDateOnly", "SnapshotDay")],
         how="left",
         spread_by="SalesID",
+        only=F.col(STOCK_LOAD) <= F.col(STOCK_KNOWN) if numbered else None,
     )
-    extras = _extra_columns(priced_sales, SNAPSHOT_JOINED_COLUMNS)
+    extras = _extra_columns(priced_sales, [*SNAPSHOT_JOINED_COLUMNS, STOCK_KNOWN])
     return joined.select(*SNAPSHOT_JOINED_COLUMNS, *extras)
 
 
@@ -101,7 +119,7 @@ def enrich_sales(
     priced = join_products(dated, products, products_clean=dims_clean)
     stocked = join_inventory(priced, inventory, inventory_clean=dims_clean)
     enriched = with_sale_amount(with_dynamic_price(stocked))
-    extras = _extra_columns(sales, ENRICHED_COLUMNS)
+    extras = _extra_columns(sales, [*ENRICHED_COLUMNS, STOCK_KNOWN])
     return enriched.select(*ENRICHED_COLUMNS, *extras)
 
 

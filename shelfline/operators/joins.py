@@ -81,7 +81,14 @@ def hot_key_hashes(fact: DataFrame, keys: list[str]) -> list[int]:
 
 
 def _salted_join(
-    fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], how: str, hot: list[int], spread_by: list[str], buckets: int
+    fact: DataFrame,
+    dim: DataFrame,
+    pairs: list[tuple[str, str]],
+    how: str,
+    hot: list[int],
+    spread_by: list[str],
+    buckets: int,
+    only: Column | None = None,
 ) -> DataFrame:
     """Join with the rows of hot keys dealt over ``buckets`` salts."""
     kinds = [fact.schema[fk].dataType for fk, _ in pairs]
@@ -93,6 +100,7 @@ def _salted_join(
     salted = fact.withColumn("__salt", F.when(fact_hot, spread).otherwise(0).cast("long"))
     copies = dim.withColumn("__dim_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.when(dim_hot, buckets - 1).otherwise(0).cast("long"))))
     same = [F.col(f"`{fk}`") == F.col(dk) for fk, dk in [*pairs, ("__salt", "__dim_salt")]]
+    same += [] if only is None else [only]
     return salted.join(copies, reduce(and_, same), how).drop("__salt", "__dim_salt")
 
 
@@ -104,6 +112,7 @@ def dimension_join(
     *,
     spread_by: str | None = None,
     hot_keys: bool = True,
+    only: Column | None = None,
     broadcast_limit: int | None = None,
     salt_buckets: int | None = None,
 ) -> DataFrame:
@@ -111,7 +120,8 @@ def dimension_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The dim's
     key columns are dropped from the result; all other dim columns must have
-    names that differ from the fact's. NULL keys never match.
+    names that differ from the fact's. NULL keys never match. ``only`` is a
+    further condition for a match, on other columns of both sides.
 
     ``spread_by`` names a fact column that tells the rows of one key apart;
     without it all columns do, which makes the scan read them all where a key
@@ -127,7 +137,7 @@ def dimension_join(
         tmp = f"__dim_key_{i}"
         renamed = renamed.withColumnRenamed(dim_key, tmp)
         pairs.append((fact_key, tmp))
-    same = reduce(and_, [F.col(f"`{fk}`") == F.col(tk) for fk, tk in pairs])
+    same = reduce(and_, [F.col(f"`{fk}`") == F.col(tk) for fk, tk in pairs] + ([] if only is None else [only]))
 
     if fits_broadcast(renamed, broadcast_limit):
         joined = fact.join(F.broadcast(renamed), same, how)
@@ -137,7 +147,7 @@ def dimension_join(
             joined = fact.join(renamed, same, how)
         else:
             n = _conf_int(fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS) if salt_buckets is None else salt_buckets
-            joined = _salted_join(fact, renamed, pairs, how, hot, [spread_by] if spread_by else fact.columns, n)
+            joined = _salted_join(fact, renamed, pairs, how, hot, [spread_by] if spread_by else fact.columns, n, only)
     if how in ("left_semi", "left_anti"):
         return joined
     return joined.drop(*[tk for _, tk in pairs])

@@ -5,6 +5,8 @@
   its same-day price (``silver_sales_enriched``), partitioned by
   ``SourceFile`` (NULL for the history) so each landed file can be replaced
   on its own;
+* product catalogues and stock files delivered after the build are kept in
+  bronze too (``plans.dimensions``) and take part in every later build;
 * gold: the daily sales summary and the per-snapshot stock risk table, plus
   ``gold_daily_partials``, the per-batch sums the summary is refreshed from.
 
@@ -23,7 +25,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelfline.operators import cleaning, enrichment, reports, stock
+from shelfline.operators import catalogue, cleaning, enrichment, reports, stock
+from shelfline.operators.enrichment import STOCK_KNOWN, STOCK_LOAD
+from shelfline.operators.joins import dimension_join
 from shelfline.sources.raw import RawTables
 from shelfline.sources.tables import Lakehouse
 
@@ -46,6 +50,15 @@ UPLOAD_DAY = "UploadDay"
 GOLD_DAILY = "gold_sales_daily"
 GOLD_RISK = "gold_inventory_risk"
 BATCH = "SourceFile"
+# One row per applied landed file, with the stock deliveries known by then.
+FILE_LOG = "landed_file_log"
+# Catalogues delivered after the first, and the dated product versions made from all of them.
+BRONZE_CATALOGUES = "bronze_product_catalogues"
+PRODUCT_VERSIONS = "silver_product_versions"
+# Stock files delivered after the build, numbered in order of arrival.
+BRONZE_STOCK = "bronze_inventory_landed"
+STOCK_LOG = "stock_file_log"
+STOCK_BATCH = "StockFile"
 
 
 def run_concurrently(steps: list[Callable[[], None]]) -> None:
@@ -68,15 +81,46 @@ def build_bronze(raw: RawTables, lake: Lakehouse) -> DataFrame:
     return lake.row_counts(list(BRONZE_TABLES.values()))
 
 
+def bronze_snapshots(lake: Lakehouse) -> DataFrame:
+    """Raw snapshots of the build (delivery 0) and of every stock file loaded since."""
+    built = lake.read("bronze_inventory").withColumns(
+        {STOCK_LOAD: F.lit(0).cast("long"), STOCK_BATCH: F.lit(None).cast("string")}
+    )
+    return built.unionByName(lake.read(BRONZE_STOCK)) if lake.has_table(BRONZE_STOCK) else built
+
+
+def build_silver_products(lake: Lakehouse) -> None:
+    """Write ``silver_products``, the priced products valid now, and all dated versions if there are several catalogues."""
+    products = lake.read("bronze_products")
+    if lake.has_table(BRONZE_CATALOGUES):
+        first = products.withColumn(catalogue.VALID_FROM, F.lit(None).cast("date"))
+        versions = catalogue.product_versions(first.unionByName(lake.read(BRONZE_CATALOGUES)))
+        lake.overwrite(versions, PRODUCT_VERSIONS, replace_schema=True)
+        now = lake.read(PRODUCT_VERSIONS).where(F.col(catalogue.VALID_UNTIL).isNull())
+        products = now.select(*products.columns)
+    lake.overwrite(cleaning.clean_products(products), "silver_products")
+
+
 def build_silver_dimensions(lake: Lakehouse) -> None:
-    """Write ``silver_products`` and ``silver_inventory`` from their bronze copies."""
+    """Write ``silver_products`` and ``silver_inventory`` from what bronze holds.
+
+    ``silver_inventory`` has one partition per stock file, so each can be replaced.
+    """
     lake.ensure_namespace()
-    run_concurrently(
-        [
-            lambda: lake.overwrite(cleaning.clean_products(lake.read("bronze_products")), "silver_products"),
-            lambda: lake.overwrite(cleaning.clean_inventory(lake.read("bronze_inventory")), "silver_inventory"),
-        ]
-    )
+
+    def snapshots() -> None:
+        lake.overwrite(
+            cleaning.clean_inventory(bronze_snapshots(lake)), "silver_inventory", partition_by=STOCK_BATCH, replace_schema=True
+        )
+
+    run_concurrently([lambda: build_silver_products(lake), snapshots])
+
+
+def priced_products(lake: Lakehouse) -> DataFrame:
+    """What sales take their list prices from: the dated versions where there are any, else ``silver_products``."""
+    if lake.has_table(PRODUCT_VERSIONS):
+        return cleaning.clean_products(lake.read(PRODUCT_VERSIONS))
+    return lake.read("silver_products")
 
 
 def with_settled(lake: Lakehouse, table: str) -> DataFrame:
@@ -96,6 +140,20 @@ def bronze_sales_with_landed(lake: Lakehouse) -> DataFrame:
     return history
 
 
+def with_known_stock(lake: Lakehouse, sales: DataFrame) -> DataFrame:
+    """Add the last stock delivery that was known when each sale was first priced, if any came after the build.
+
+    A rebuild then gives every sale the price it had, also where stock files arrived later.
+    """
+    if not lake.has_table(STOCK_LOG):
+        return sales
+    if not lake.has_table(FILE_LOG):
+        return sales.withColumn(STOCK_KNOWN, F.lit(0).cast("long"))
+    log = lake.read(FILE_LOG).select(F.col(BATCH).alias("__logged"), STOCK_KNOWN)
+    joined = dimension_join(sales, log, on=[(BATCH, "__logged")], how="left", spread_by="SalesID")
+    return joined.withColumn(STOCK_KNOWN, F.coalesce(STOCK_KNOWN, F.lit(0).cast("long")))
+
+
 def build_silver(lake: Lakehouse) -> DataFrame:
     """Clean the dimensions and enrich all bronze sales; returns (table_name, row_count).
 
@@ -105,7 +163,7 @@ def build_silver(lake: Lakehouse) -> DataFrame:
     """
     build_silver_dimensions(lake)
     enriched = enrichment.enrich_sales(
-        bronze_sales_with_landed(lake), lake.read("silver_products"), lake.read("silver_inventory"), dims_clean=True
+        with_known_stock(lake, bronze_sales_with_landed(lake)), priced_products(lake), lake.read("silver_inventory"), dims_clean=True
     )
     lake.overwrite(enriched, ENRICHED, partition_by=BATCH, replace_schema=True)
     settled = SETTLED[ENRICHED]
@@ -129,6 +187,12 @@ def refresh_daily_summary(lake: Lakehouse) -> None:
     lake.overwrite(reports.summary_from_partials(all_partials(lake)), GOLD_DAILY, replace_schema=True)
 
 
+def refresh_inventory_risk(lake: Lakehouse) -> None:
+    """Rewrite ``gold_inventory_risk``, one row per stored snapshot."""
+    snapshots = lake.read("silver_inventory").drop(STOCK_LOAD, STOCK_BATCH)
+    lake.overwrite(stock.inventory_risk(snapshots), GOLD_RISK, replace_schema=True)
+
+
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Write the partial sums, the daily summary and the risk table; returns the summary, newest first."""
     def summary() -> None:
@@ -140,10 +204,7 @@ def build_gold(lake: Lakehouse) -> DataFrame:
             lake.overwrite(empty, PARTIALS_SETTLED, replace_schema=True)
         refresh_daily_summary(lake)
 
-    def risk() -> None:
-        lake.overwrite(stock.inventory_risk(lake.read("silver_inventory")), GOLD_RISK, replace_schema=True)
-
-    run_concurrently([summary, risk])
+    run_concurrently([summary, lambda: refresh_inventory_risk(lake)])
     return daily_summary_table(lake)
 
 
