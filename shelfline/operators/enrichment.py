@@ -21,7 +21,7 @@ after measuring it and otherwise salts the shuffle against hot products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import Column, DataFrame, functions as F, Window
 
 from shelfline.functions.pricing import dynamic_unit_price, sale_amount
 from shelfline.operators.cleaning import clean_inventory, clean_products, dated_snapshots, parse_sales_dates
@@ -42,6 +42,13 @@ def _extra_columns(df: DataFrame, known: list[str]) -> list[str]:
     return [c for c in df.columns if c not in known]
 
 
+def valid_on_sale_day() -> Column:
+    """True when a dated product version counts on the day of a sale."""
+    day = F.col("SalesDateOnly")
+    started = F.col("ValidFrom").isNull() | (day >= F.col("ValidFrom"))
+    return started & (F.col("ValidUntil").isNull() | (day < F.col("ValidUntil")))
+
+
 def join_products(dated_sales: DataFrame, products: DataFrame, *, products_clean: bool = False) -> DataFrame:
     """Attach catalogue data of priced products; sales of unknown or unpriced products vanish.
 
@@ -53,13 +60,13 @@ def join_products(dated_sales: DataFrame, products: DataFrame, *, products_clean
     priced = products if products_clean else clean_products(products)
     validity = [c for c in VALIDITY_COLUMNS if c in priced.columns]
     priced = priced.select("ProductID", *PRODUCT_COLUMNS, *validity)
-    on_its_day = None
-    if validity:
-        day = F.col("SalesDateOnly")
-        started = F.col("ValidFrom").isNull() | (day >= F.col("ValidFrom"))
-        on_its_day = started & (F.col("ValidUntil").isNull() | (day < F.col("ValidUntil")))
     joined = dimension_join(
-        dated_sales, priced, on=[("ProductID", "ProductID")], how="inner", spread_by="SalesID", only=on_its_day
+        dated_sales,
+        priced,
+        on=[("ProductID", "ProductID")],
+        how="inner",
+        spread_by="SalesID",
+        only=valid_on_sale_day() if validity else None,
     )
     extras = _extra_columns(dated_sales, PRODUCT_JOINED_COLUMNS)
     return joined.select(*PRODUCT_JOINED_COLUMNS, *extras)

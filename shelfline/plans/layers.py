@@ -59,6 +59,8 @@ PRODUCT_VERSIONS = "silver_product_versions"
 BRONZE_STOCK = "bronze_inventory_landed"
 STOCK_LOG = "stock_file_log"
 STOCK_BATCH = "StockFile"
+# IDs of customers whose data was erased on request.
+ERASED = "erased_customers"
 
 
 def run_concurrently(steps: list[Callable[[], None]]) -> None:
@@ -72,11 +74,40 @@ def run_concurrently(steps: list[Callable[[], None]]) -> None:
             future.result()
 
 
+def erased_customers(lake: Lakehouse) -> DataFrame:
+    """IDs of the customers that must not be stored (see ``plans.erasure``)."""
+    if not lake.has_table(ERASED):
+        return lake.spark.createDataFrame([], "CustomerID long")
+    return lake.read(ERASED)
+
+
+def without_erased_buyers(lake: Lakehouse, sales: DataFrame) -> DataFrame:
+    """The same sales with ``CustomerID`` NULL where that customer was erased."""
+    if not lake.has_table(ERASED):
+        return sales
+    erased = erased_customers(lake).select("CustomerID", F.lit(True).alias("__erased"))
+    marked = dimension_join(sales, erased, on=[("CustomerID", "CustomerID")], how="left", spread_by="SalesID")
+    buyer = F.when(F.col("__erased").isNull(), F.col("CustomerID"))
+    return marked.withColumn("CustomerID", buyer).select(*sales.columns)
+
+
 def build_bronze(raw: RawTables, lake: Lakehouse) -> DataFrame:
-    """Copy the five raw tables unchanged into bronze; returns (table_name, row_count)."""
+    """Copy the five raw tables into bronze; returns (table_name, row_count).
+
+    The copies are unchanged but for customers who were erased from this lakehouse.
+    """
     lake.ensure_namespace()
+
+    def source_rows(source: str) -> DataFrame:
+        rows = raw.read(source)
+        if source == "sales_history":
+            return without_erased_buyers(lake, rows)
+        if source == "customers" and lake.has_table(ERASED):
+            return rows.join(erased_customers(lake), "CustomerID", "left_anti").select(*rows.columns)
+        return rows
+
     run_concurrently(
-        [lambda s=source, t=table: lake.overwrite(raw.read(s), t) for source, table in BRONZE_TABLES.items()]
+        [lambda s=source, t=table: lake.overwrite(source_rows(s), t) for source, table in BRONZE_TABLES.items()]
     )
     return lake.row_counts(list(BRONZE_TABLES.values()))
 

@@ -13,6 +13,8 @@ _DAY = """CASE WHEN regexp_matches(substr({c}, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[
               AND (length({c}) = 10 OR substr({c}, 11, 1) IN (' ', 'T'))
          THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END"""
 
+SALE_DAY = _DAY.format(c="SalesDate")
+
 # Zero-padded snapshot date text as a date.
 _SNAP_DAY = """CASE WHEN regexp_matches(InventoryDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
          THEN CAST(try_strptime(InventoryDate, '%Y-%m-%d') AS DATE) END"""
@@ -48,7 +50,7 @@ enr AS (SELECT *, (Quantity * DynamicUnitPrice) * (1 - Discount) AS TotalSaleAmo
 ENRICHED = "WITH" + _enriched_ctes()
 
 # History plus each landed line once; SourceFile NULL for history.
-_WITH_LANDED = (
+WITH_LANDED = (
     "WITH all_sales AS (SELECT *, CAST(NULL AS VARCHAR) AS SourceFile FROM sales_history "
     "UNION ALL SELECT * FROM (SELECT DISTINCT * FROM sales_landed)),"
     + _enriched_ctes("all_sales", ", SourceFile")
@@ -90,7 +92,7 @@ INVENTORY_RISK_SQL = f"""SELECT *, CASE WHEN StockLevel <= 0 THEN 'OUT OF STOCK'
 
 DAILY_SALES_SQL = ENRICHED + "\n" + _DAILY + "\nORDER BY SalesDateOnly DESC"
 
-DAILY_SALES_WITH_LANDED_SQL = _WITH_LANDED + "\n" + _DAILY + "\nORDER BY SalesDateOnly DESC"
+DAILY_SALES_WITH_LANDED_SQL = WITH_LANDED + "\n" + _DAILY + "\nORDER BY SalesDateOnly DESC"
 
 PRODUCT_SALES_SUMMARY_SQL = ENRICHED + f"""
 SELECT ProductID, {_MEASURES}, avg(DynamicUnitPrice) AS avg_unit_price, min(SalesDateOnly) AS first_day,

@@ -282,6 +282,12 @@ class Lakehouse:
         else:
             self._register(table, partition_by)
 
+    def drop(self, table: str) -> None:
+        """Empty a table and take it out of the catalog."""
+        self.overwrite(self.spark.createDataFrame([], self._stored_schema(table)), table, replace_schema=True)
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self._absent.add(table)
+
     def add_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
         """Register the given partition values of a stored table (no folder listing)."""
         specs = " ".join(f"PARTITION (`{partition_by}` = '{_quote(v)}')" for v in values)
