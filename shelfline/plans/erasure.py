@@ -23,6 +23,7 @@ from shelfline.plans.layers import (
     erased_customers,
     without_erased_buyers,
 )
+from shelfline.plans.publishing import EDITIONS
 from shelfline.sources.tables import Lakehouse
 
 
@@ -61,7 +62,16 @@ def erase_customers(lake: Lakehouse, customers: DataFrame) -> None:
     _replace_rows(lake, "bronze_customers", register.join(erased_customers(lake), "CustomerID", "left_anti").select(*register.columns), None)
 
     settled = {SETTLED[table]: UPLOAD_DAY for table in (BRONZE_LANDED, ENRICHED)}
-    for table, partition_by in {"bronze_sales": None, BRONZE_LANDED: BATCH, ENRICHED: BATCH, **settled}.items():
+    tables = {"bronze_sales": None, BRONZE_LANDED: BATCH, ENRICHED: BATCH, **settled}
+    _erase_buyers(lake, tables)
+    for edition in set(EDITIONS) - {lake.edition}:
+        other = Lakehouse(lake.spark, lake.location, lake.namespace, lake.fmt, edition)
+        _erase_buyers(other, {ENRICHED: BATCH, SETTLED[ENRICHED]: UPLOAD_DAY})
+
+
+def _erase_buyers(lake: Lakehouse, tables: dict[str, str | None]) -> None:
+    """Take erased customers out of the stored sales; ``tables`` names each table's partition column."""
+    for table, partition_by in tables.items():
         if not lake.has_table(table):
             continue
         _finish_stopped(lake, table, partition_by)

@@ -30,6 +30,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+#: Tables with these names have an edition of their own while they are rebuilt (see ``plans.publishing``).
+REBUILT_LAYERS = ("silver_", "gold_")
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -63,13 +66,16 @@ def shared_folder(spark: SparkSession) -> str:
 class Lakehouse:
     """Parquet tables of one catalog namespace under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str = "retail", fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, location: str, namespace: str = "retail", fmt: str = "parquet", edition: str = ""
+    ):
         if not _NAME.match(namespace):
             raise ValueError(f"invalid namespace {namespace!r}")
         self.spark = spark
         self.location = location.rstrip("/")
         self.namespace = namespace
         self.fmt = fmt
+        self.edition = edition
         # Tables this lakehouse found missing; forgotten as soon as it writes them.
         # Sound under the one-writer-per-table rule stated above.
         self._absent: set[str] = set()
@@ -86,17 +92,25 @@ class Lakehouse:
     def qualified(self, table: str) -> str:
         if not _NAME.match(table):
             raise ValueError(f"invalid table name {table!r}")
-        return f"`{self.namespace}`.`{table}`"
+        return f"`{self.namespace}`.`{self._stored(table)}`"
+
+    def _stored(self, table: str) -> str:
+        """The name under which this edition stores a table."""
+        rebuilt = self.edition and table.startswith(REBUILT_LAYERS)
+        return f"{table}__{self.edition}" if rebuilt else table
+
+    def _name(self, table: str) -> str:
+        return f"{self.namespace}.{self._stored(table)}"
 
     def path(self, table: str) -> str:
-        return f"{self.location}/{table}"
+        return f"{self.location}/{self._stored(table)}"
 
     def ensure_namespace(self) -> None:
         """Create the namespace if missing; tables already in it are left untouched."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.location}'")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
+        return self.spark.catalog.tableExists(self._name(table))
 
     def _register(self, table: str, partition_column: str | None = None) -> None:
         self.ensure_namespace()
@@ -105,11 +119,11 @@ class Lakehouse:
             merged = "OPTIONS (mergeSchema 'true')" if self.fmt == "parquet" else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING {self.fmt} {merged} LOCATION '{self.path(table)}'")
         if partition_column is not None or self._partition_columns(table):
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+            self.spark.catalog.recoverPartitions(self._name(table))
+        self.spark.catalog.refreshTable(self._name(table))
 
     def _partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.namespace}.{table}")
+        cols = self.spark.catalog.listColumns(self._name(table))
         return [c.name for c in cols if c.isPartition]
 
     def register(self, table: str) -> None:
@@ -189,8 +203,8 @@ class Lakehouse:
             writer = writer.partitionBy(partition_by)
         writer.saveAsTable(self.qualified(table))
         if partition_by:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+            self.spark.catalog.recoverPartitions(self._name(table))
+        self.spark.catalog.refreshTable(self._name(table))
 
     @staticmethod
     def _ordered(df: DataFrame, partition_by: str | None) -> DataFrame:
@@ -227,7 +241,7 @@ class Lakehouse:
         if new:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({columns})")
-            self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+            self.spark.catalog.refreshTable(self._name(table))
         have = {c.lower(): F.col(f"`{c}`") for c in df.columns}
         fields = self._stored_schema(table).fields
         return df.select(*[have.get(f.name.lower(), F.lit(None).cast(f.dataType)).alias(f.name) for f in fields])
@@ -248,7 +262,7 @@ class Lakehouse:
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.saveAsTable(self.qualified(table))
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self.spark.catalog.refreshTable(self._name(table))
 
     def replace_partitions(
         self, df: DataFrame, table: str, partition_by: str, values: list[str] | None = None, *, merge_schema: bool = False
@@ -293,7 +307,7 @@ class Lakehouse:
         specs = " ".join(f"PARTITION (`{partition_by}` = '{_quote(v)}')" for v in values)
         if specs:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self.spark.catalog.refreshTable(self._name(table))
 
     def clear_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
         """Replace the rows of the given partition values with nothing (a static-partition overwrite).
@@ -315,7 +329,7 @@ class Lakehouse:
                 )
         finally:
             self.spark.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self.spark.catalog.refreshTable(self._name(table))
 
     def drop_partitions(self, table: str, partition_by: str, values: list[str]) -> None:
         """Empty the given partitions and remove them from the catalog."""
@@ -323,5 +337,5 @@ class Lakehouse:
         specs = ", ".join(f"PARTITION (`{partition_by}` = '{_quote(v)}')" for v in values)
         if specs:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self.spark.catalog.refreshTable(self._name(table))
 
