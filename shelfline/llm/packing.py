@@ -85,8 +85,11 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, places
 
 
-def _packer(level: int, sequence: int):
-    """Pack the items of one group in one round: pieces at first, later the sequences of the round before."""
+def _packer(level: int, sequence: int, closed: int):
+    """Pack the items of one group in one round: pieces at first, later the sequences of the round before.
+
+    Sequences of more than ``closed`` tokens are final.
+    """
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         length, held = table.column("length").to_numpy(), table.column("sequence_id").to_numpy()
@@ -97,7 +100,7 @@ def _packer(level: int, sequence: int):
         new = {
             "sequence_id": pa.array((level << 56) + (key[0].as_py() << 28) + own, pa.int64()),
             "offset": pa.array(table.column("offset").to_numpy() + places[item], pa.int64()),
-            "final": pa.array(np.bincount(bins, sizes)[own] > sequence - NEARLY_FULL),
+            "final": pa.array(np.bincount(bins, sizes)[own] > closed),
         }
         return pa.table({name: new.get(name, table.column(name)) for name in (part.split()[0] for part in PACKED.split(", "))})
 
@@ -113,17 +116,19 @@ def pack_sequences(pieces: DataFrame, *, sequence: int = SEQUENCE, group: int =
     spark = pieces.sparkSession
     shared_folder(spark)  # where checkpoints go
     left = pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(0).cast("long"), "final": F.lit(False)}).checkpoint()
-    count, done, level = left.count(), None, 0
+    count, done, level, closed = left.count(), None, 0, sequence - NEARLY_FULL
     while True:
         groups = max(1, math.ceil(count / group))
         key = F.xxhash64("doc_id", "piece") if level == 0 else F.xxhash64("sequence_id")
         dealt = left.groupBy(F.pmod(key, F.lit(groups)).alias("packing_group"))
-        packed = dealt.applyInArrow(_packer(level, sequence), PACKED).checkpoint()
+        packed = dealt.applyInArrow(_packer(level, sequence, closed), PACKED).checkpoint()
         left = packed.where(~F.col("final"))
         before, count = count, left.count()
-        # The last group is the root of the tree. Sequences that no longer merge (all just over half full, say) end it too.
-        if groups == 1 or 2 * count > before:
+        if groups == 1:  # the root of the tree
             return (packed if done is None else done.unionByName(packed)).drop("final")
+        if 2 * count > before:
+            # Most are over half full and no longer merge; from now on only those go on that take one another.
+            closed = sequence // 2
         final = packed.where("final")
         done = final if done is None else done.unionByName(final)
         level += 1

@@ -27,9 +27,9 @@ _END = "\r\n"
 RECORDS = "type string, record_id string, concurrent_to string, refers_to string, target_uri string, payload_digest string, payload binary"
 
 
-def _record_id(key: Column, kind: str) -> Column:
-    """A record's URN, always the same for the same capture."""
-    digest = F.md5(F.concat(F.lit(f"{kind}:"), key.cast("string")))
+def _record_id(key: Column, digest: Column, kind: str) -> Column:
+    """A record's URN, always the same for the same page and payload."""
+    digest = F.md5(F.concat(F.lit(f"{kind}:"), key, F.lit(":"), digest))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -46,32 +46,35 @@ def write_archives(pages: DataFrame, folder: str, *, page_id: str = "page_id", u
 
     The payload is the page's html in UTF-8 (null: empty). Of pages with equal
     payloads of at least ``REVISIT_BYTES`` bytes, the one with the smallest id
-    is stored and the others refer to it. Rows that share an id are one
-    capture: of these the payload with the greatest digest counts. A null url
-    is left out. Equal payloads are found by digest, so html is shuffled once.
+    is stored and the others refer to it. Rows that share an id, or have none,
+    are one capture if their payloads are equal, and else one each. A null url is
+    left out. Equal payloads are found by digest, so html is shuffled once.
     """
-    payloads = pages.select(F.col(page_id).alias("page_id"), F.coalesce(F.col(html), F.lit("")).alias("html"), F.col(url).alias("url"))
+    # Ids as text are never null, so all joins use the same plain keys and keep the html where it is.
+    name = F.coalesce(F.col(page_id).cast("string"), F.lit(""))
+    payloads = pages.select(name.alias("page_id"), F.coalesce(F.col(html), F.lit("")).alias("html"), F.col(url).alias("url"))
     payloads = payloads.withColumn("digest", F.sha2("html", 256))
-    captures = payloads.groupBy("page_id").agg(F.max(F.struct("digest", "html", "url")).alias("c")).select("page_id", "c.*")
-    digests = payloads.select("page_id", F.struct("digest", F.octet_length("html").alias("bytes")).alias("d"))
-    large = digests.groupBy("page_id").agg(F.max("d").alias("d")).where(F.col("d.bytes") >= REVISIT_BYTES).select("page_id", "d.digest")
-    originals = large.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = large.join(originals, "digest").where(~F.col("page_id").eqNullSafe(F.col("original"))).select("page_id", "original")
+    captures = payloads.groupBy("page_id", "digest").agg(F.max(F.struct("html", "url")).alias("c")).select("page_id", "digest", "c.*")
+    large = payloads.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", "digest").distinct()
+    number = F.expr("try_cast(page_id AS long)")
+    first = F.min(F.struct(number.isNull().alias("unnumbered"), number.alias("number"), F.col("page_id")))
+    originals = large.groupBy("digest").agg(first["page_id"].alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = large.join(originals, "digest").where("page_id != original").select("page_id", "digest", "original")
 
     key, uri = F.col("page_id"), F.regexp_replace("url", r"[\x00-\x20]", "")
-    response_id = _record_id(key, "response")
+    response_id = _record_id(key, F.col("digest"), "response")
     shared = [("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), ("WARC-Target-URI", uri)]
     revisit = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"), F.when(revisit, "").otherwise(F.col("html")))
-    payload = [("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")), ("WARC-Refers-To", F.when(revisit, _record_id(F.col("original"), "response")))]
+    payload = [("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")), ("WARC-Refers-To", F.when(revisit, _record_id(F.col("original"), F.col("digest"), "response")))]
     get = F.concat(F.lit("GET "), F.coalesce(uri, F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n"))
-    about = F.concat(F.lit("page-id: "), F.coalesce(key.cast("string"), F.lit("")), F.lit(_END))
+    about = F.concat(F.lit("page-id: "), key, F.lit(_END))
     records = F.array(
-        _record("request", _record_id(key, "request"), [*shared, ("WARC-Concurrent-To", response_id)], "application/http; msgtype=request", get),
+        _record("request", _record_id(key, F.col("digest"), "request"), [*shared, ("WARC-Concurrent-To", response_id)], "application/http; msgtype=request", get),
         _record(F.when(revisit, "revisit").otherwise("response"), response_id, [*shared, *payload], "application/http; msgtype=response", http),
-        _record("metadata", _record_id(key, "metadata"), [*shared, ("WARC-Concurrent-To", response_id)], "application/warc-fields", about),
+        _record("metadata", _record_id(key, F.col("digest"), "metadata"), [*shared, ("WARC-Concurrent-To", response_id)], "application/warc-fields", about),
     )
-    written = captures.join(revisits, "page_id", "left").select(F.explode(records).alias("value"))
+    written = captures.join(revisits, ["page_id", "digest"], "left").select(F.explode(records).alias("value"))
     written.write.option("lineSep", _END + _END).option("compression", "gzip").text(folder)
 
 

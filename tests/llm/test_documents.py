@@ -160,6 +160,26 @@ def test_fingerprints_add_up_and_tell_edits(spark, documents):
     row = v.select("*", fingerprints.combine(v.one, v.other).alias("added"), fingerprints.combine(v.both, v.other, -1).alias("less")).head()
     assert row.both == row.turned == row.added != row.mixed
     assert row.less == row.one
+    # likeness of stored fingerprints, combined ones included
+    same, other = v.select(fingerprints.likeness(fingerprints.combine(v.one, v.other), v.turned), fingerprints.likeness(v.one, v.other)).head()
+    assert same == 1 and other < 0.5
+
+
+def test_likeness_follows_the_shared_wording(spark):
+    draw = random.Random(8)
+    words = [f"w{draw.randrange(5000)}" for _ in range(2000)]
+    texts = [" ".join(words[:keep] + [f"x{draw.randrange(5000)}" for _ in range(2000 - keep)]) for keep in (2000, 1500, 1000, 0)]
+    v = fingerprints.add_fingerprints(spark.createDataFrame(list(enumerate(texts)), "k int, t string"), ["k"], "t")
+    whole = v.where("k = 0").select(F.col("vector").alias("whole"))
+    near = {r.k: r.near for r in v.join(whole).select("k", fingerprints.likeness(F.col("whole"), F.col("vector")).alias("near")).collect()}
+    assert near[0] == 1 and all(abs(near[k] - share) < 0.25 for k, share in ((1, 0.75), (2, 0.5), (3, 0.0)))
+
+
+def test_texts_that_share_an_id_or_have_none_keep_their_rows(spark):
+    rows = [(1, "a"), (1, "b"), (None, "c"), (None, "d"), (None, "d"), (None, None), (2, "e")]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "1", "2", "None", "None", "None"]
+    assert len({r.fingerprint for r in found}) == 6
 
 
 def test_languages_of_held_out_texts(spark):
@@ -227,6 +247,17 @@ def test_packing_keeps_every_token_once(spark, documents):
     assert packed.sequence_id.nunique() <= packed.length.sum() / 2048 * 1.2 + 1
 
 
+@pytest.mark.parametrize(("low", "high"), [(900, 1400), (20, 2048), (1025, 1100)])
+def test_packing_in_groups_is_nearly_as_tight_as_at_once(spark, low, high):
+    draw = np.random.default_rng(0)
+    sizes = draw.integers(low, high, 6000)
+    rows = [(k, 0, 0, int(n), 0) for k, n in enumerate(sizes)]
+    pieces = spark.createDataFrame(rows, packing.PIECES)
+    packed = packing.pack_sequences(pieces, group=1000).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("pieces")).toPandas()
+    assert packed.pieces.sum() == 6000 and packed.n.sum() == sizes.sum() and packed.n.max() <= 2048
+    assert len(packed) <= (packing.best_fit(sizes, 2048)[0].max() + 1) * 1.015 + 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeated_passages(none).isEmpty()

@@ -36,6 +36,16 @@ def test_archives_give_back_every_payload(spark):
     assert {tuple(r) for r in warc.archive_round_trip(table).collect()} == expected
 
 
+def test_pages_without_an_id_or_with_a_shared_one_are_archived(spark):
+    long, other = "x" * 120, "y" * 120
+    pages = [(None, long), (None, other), (None, "short"), (None, "short"), (7, long), (7, other), (7, None), (3, other)]
+    table = spark.createDataFrame([(k, "u", h) for k, h in pages], "page_id long, url string, html string")
+    rows = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_round_trip(table).collect()]
+    expected = [(None, 120, "revisit", 7), (None, 120, "revisit", 3), (None, 5, "response", None), (7, 120, "response", None)]
+    expected += [(7, 120, "revisit", 3), (7, 0, "response", None), (3, 120, "response", None)]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+
+
 def test_captures_are_joined_by_links_alone(spark):
     rows = [("request", "q", None), ("response", "r", "q"), ("metadata", "m", "r"), ("response", "alone", None), ("metadata", None, "r")]
     records = spark.createDataFrame(rows, "type string, record_id string, concurrent_to string")
