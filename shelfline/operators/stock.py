@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, Window
 
+from shelfline.functions.dates import padded_day
 from shelfline.functions.pricing import HEALTHY, HIGH_RISK, OUT_OF_STOCK, risk_status
 from shelfline.operators.cleaning import (
     clean_inventory,
@@ -219,36 +220,54 @@ def supplier_risk_exposure(latest: DataFrame, products: DataFrame, suppliers: Da
     )
 
 
-def stock_sales_reconciliation(inventory: DataFrame, dated_sales: DataFrame) -> DataFrame:
-    """Stock drop between consecutive snapshot days against the units sold in between.
+def counted_stock(counts: DataFrame) -> DataFrame:
+    """Stock and deliveries per product and counted day, summed over depots.
 
-    For each product and snapshot day with an earlier snapshot day, units sold
-    on the days after the earlier snapshot up to and including this one are
-    summed (exact re-sent copies of a sale once, any product). ``unexplained_change`` is
-    ``prev_stock - StockLevel - units_sold``: positive means stock fell by more
-    than was sold (shrinkage, unrecorded sales), negative means stock arrived.
-    Each gap is spelled out as (product, day) keys, so the match is an equi-join.
+    Repeated rows count once. The stock is unknown (NULL) if one depot's is.
     """
-    days = stock_day_over_day_change(inventory).where(F.col("prev_date").isNotNull())
-    gap_days = days.select(
+    days = counts.distinct().withColumn("CountedOn", padded_day("CountDate")).where(F.col("CountedOn").isNotNull())
+    all_known = F.count("StockLevel") == F.count(F.lit(1))
+    return days.groupBy("ProductID", "CountedOn").agg(
+        F.when(all_known, F.sum("StockLevel")).alias("StockLevel"), F.sum("UnitsReceived").alias("UnitsReceived")
+    )
+
+
+def stock_sales_reconciliation(counts: DataFrame, dated_sales: DataFrame) -> DataFrame:
+    """Units that went missing between a product's consecutive depot counts, or turned up.
+
+    ``unexplained_change`` is ``prev_stock + units_received - units_sold -
+    StockLevel``: positive means stock fell by more than was sold (shrinkage,
+    unrecorded sales), negative means unbooked deliveries. Days of unknown stock
+    are passed over. Sales are those after the earlier day up to and including
+    the later one, exact copies once. Each gap is spelled out as (product, day)
+    keys, so the match is an equi-join.
+    """
+    in_order = Window.partitionBy("ProductID").orderBy("CountedOn")
+    received = F.sum("UnitsReceived").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = counted_stock(counts).withColumn("received", received).where(F.col("StockLevel").isNotNull())
+    days = known.select(
         "ProductID",
-        "InventoryDate",
-        F.explode(F.sequence(F.date_add("prev_date", 1), F.col("InventoryDate"))).alias("SalesDateOnly"),
+        "CountedOn",
+        "StockLevel",
+        F.lag("CountedOn").over(in_order).alias("prev_date"),
+        F.lag("StockLevel").over(in_order).alias("prev_stock"),
+        (F.col("received") - F.lag("received").over(in_order)).alias("units_received"),
+    ).where(F.col("prev_date").isNotNull())
+    gap_days = days.select(
+        "ProductID", "CountedOn", F.explode(F.sequence(F.date_add("prev_date", 1), F.col("CountedOn"))).alias("SalesDateOnly")
     )
     units = units_by_product_day(dated_sales.distinct())
-    sold = gap_days.join(units, ["ProductID", "SalesDateOnly"], "inner").groupBy(
-        "ProductID", "InventoryDate"
-    ).agg(F.sum("units").alias("units_sold"))
-    joined = days.join(sold, ["ProductID", "InventoryDate"], "left")
-    units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
-    return joined.select(
+    sold = gap_days.join(units, ["ProductID", "SalesDateOnly"], "inner").groupBy("ProductID", "CountedOn").agg(F.sum("units").alias("sold"))
+    units_sold = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
+    return days.join(sold, ["ProductID", "CountedOn"], "left").select(
         "ProductID",
-        "InventoryDate",
+        "CountedOn",
         "prev_date",
         "prev_stock",
         "StockLevel",
-        units.alias("units_sold"),
-        (F.col("prev_stock") - F.col("StockLevel") - units).alias("unexplained_change"),
+        "units_received",
+        units_sold.alias("units_sold"),
+        (F.col("prev_stock") + F.col("units_received") - units_sold - F.col("StockLevel")).alias("unexplained_change"),
     )
 
 

@@ -285,9 +285,9 @@ def supplier_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Stock drop between consecutive snapshots against the units sold in between."""
+    """Stock drop between consecutive depot counts against the units sold and delivered in between."""
     raw = RawTables(spark, root)
-    return stock.stock_sales_reconciliation(raw.inventory(), cleaning.parse_sales_dates(raw.sales_history()))
+    return stock.stock_sales_reconciliation(raw.stock_counts(), cleaning.parse_sales_dates(_landed_with_history_sales(raw)))
 
 
 def price_tier_product_response(spark: SparkSession, root: str) -> DataFrame:

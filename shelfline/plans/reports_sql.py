@@ -280,20 +280,23 @@ SELECT d.ProductID, d.SnapshotDay AS InventoryDate, d.StockLevel, CAST(coalesce(
 FROM day_stock d LEFT JOIN units u ON u.ProductID = d.ProductID AND u.SalesDateOnly = d.SnapshotDay
 WHERE d.StockLevel IS NOT NULL"""
 
-STOCK_SALES_RECONCILIATION_SQL = f"""WITH {_DAY_STOCK},
-changes AS (SELECT ProductID, SnapshotDay AS InventoryDate, StockLevel,
-                   lag(SnapshotDay) OVER w AS prev_date, lag(StockLevel) OVER w AS prev_stock
-            FROM day_stock WINDOW w AS (PARTITION BY ProductID ORDER BY SnapshotDay)),
-dated AS (SELECT DISTINCT * FROM ({PARSE_SALES_DATES_SQL})),
-sold AS (SELECT c.ProductID, c.InventoryDate, sum(s.Quantity) AS units
-         FROM changes c JOIN dated s ON s.ProductID = c.ProductID
-          AND s.SalesDateOnly > c.prev_date AND s.SalesDateOnly <= c.InventoryDate
-         GROUP BY 1, 2)
-SELECT c.ProductID, c.InventoryDate, c.prev_date, c.prev_stock, c.StockLevel,
-       CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold,
-       c.prev_stock - c.StockLevel - coalesce(s.units, 0) AS unexplained_change
-FROM changes c LEFT JOIN sold s ON s.ProductID = c.ProductID AND s.InventoryDate = c.InventoryDate
-WHERE c.prev_date IS NOT NULL"""
+STOCK_SALES_RECONCILIATION_SQL = f"""WITH counted AS (
+  SELECT ProductID, {_SNAP_DAY.replace("InventoryDate", "CountDate")} AS CountedOn,
+         CAST(CASE WHEN count(StockLevel) = count(*) THEN sum(StockLevel) END AS BIGINT) AS StockLevel, sum(UnitsReceived) AS received
+  FROM (SELECT DISTINCT * FROM stock_counts) GROUP BY 1, 2),
+changes AS (SELECT ProductID, CountedOn, StockLevel, lag(CountedOn) OVER w AS prev_date, lag(StockLevel) OVER w AS prev_stock
+            FROM counted WHERE StockLevel IS NOT NULL AND CountedOn IS NOT NULL
+            WINDOW w AS (PARTITION BY ProductID ORDER BY CountedOn)),
+dated AS (SELECT DISTINCT SalesID, SalesDate, ProductID, CustomerID, Quantity, Discount, SourceFile, {SALE_DAY} AS SoldOn
+          FROM (SELECT *, NULL AS SourceFile FROM sales_history UNION ALL SELECT * FROM sales_landed)),
+gaps AS (
+  SELECT *, (SELECT CAST(sum(received) AS BIGINT) FROM counted r
+             WHERE r.ProductID = c.ProductID AND r.CountedOn > c.prev_date AND r.CountedOn <= c.CountedOn) AS units_received,
+         CAST(coalesce((SELECT sum(Quantity) FROM dated s
+             WHERE s.ProductID = c.ProductID AND s.SoldOn > c.prev_date AND s.SoldOn <= c.CountedOn), 0) AS BIGINT) AS units_sold
+  FROM changes c WHERE prev_date IS NOT NULL)
+SELECT ProductID, CountedOn, prev_date, prev_stock, StockLevel, units_received, units_sold,
+       prev_stock + units_received - units_sold - StockLevel AS unexplained_change FROM gaps"""
 
 PRICE_TIER_PRODUCT_RESPONSE_SQL = f"""WITH dated AS (SELECT DISTINCT * FROM ({PARSE_SALES_DATES_SQL})),
 offered AS (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from shelfline.sources.schemas import LANDED_FILE, RAW_TABLES
+from shelfline.sources.schemas import LANDED_FILE, RAW_TABLES, REPORT_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -74,11 +74,12 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     The footer schema is checked against the declaration before any data is
     read; the reader is then given that schema, so no inference runs again.
     """
-    if name not in RAW_TABLES:
+    tables = RAW_TABLES | REPORT_TABLES
+    if name not in tables:
         raise KeyError(f"unknown raw table {name!r}")
     path = raw_path(root, name)
     found = stored_schema(spark, path)
-    return conform(spark.read.schema(found).parquet(path), RAW_TABLES[name], name)
+    return conform(spark.read.schema(found).parquet(path), tables[name], name)
 
 
 def read_landed_file(spark: SparkSession, landing_dir: str, file_name: str) -> DataFrame:
@@ -137,3 +138,6 @@ class RawTables:
 
     def suppliers(self) -> DataFrame:
         return self.read("suppliers")
+
+    def stock_counts(self) -> DataFrame:
+        return self.read("stock_counts")

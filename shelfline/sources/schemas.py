@@ -45,6 +45,14 @@ INVENTORY = _schema(
 CUSTOMERS = _schema(("CustomerID", LONG), ("CustomerName", STRING), ("Segment", STRING))
 SUPPLIERS = _schema(("SupplierID", LONG), ("SupplierName", STRING), ("Country", STRING))
 
+STOCK_COUNTS = _schema(
+    ("CountDate", STRING),
+    ("DepotID", LONG),
+    ("ProductID", LONG),
+    ("StockLevel", LONG),
+    ("UnitsReceived", LONG),
+)
+
 # Raw table name -> required columns, in load order.
 RAW_TABLES: dict[str, T.StructType] = {
     "sales_history": SALES_HISTORY,
@@ -55,6 +63,9 @@ RAW_TABLES: dict[str, T.StructType] = {
     "suppliers": SUPPLIERS,
 }
 
+# Further raw tables that single reports read; no load needs them.
+REPORT_TABLES: dict[str, T.StructType] = {"stock_counts": STOCK_COUNTS}
+
 # The columns of one landed sales file as the producer writes it; the file
 # name itself is the SourceFile.
 LANDED_FILE = SALES_HISTORY

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ["sales_history", "sales_landed", "products", "inventory", "customers", "suppliers"]
+RAW_TABLES = ["sales_history", "sales_landed", "products", "inventory", "customers", "suppliers", "stock_counts"]
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -158,14 +158,20 @@ def test_restock_compares_with_the_last_known_stock(spark):
     assert [(r.ProductID, str(r.below_since), r.lead_days) for r in found] == [(1, "2026-01-02", 4), (2, "2026-01-05", None)]
 
 
-def test_reconciliation_counts_a_resent_sale_once(spark):
+def test_reconciliation_shows_a_loss_and_an_unbooked_delivery(spark):
     from shelfline.operators.cleaning import parse_sales_dates
     from shelfline.operators.stock import stock_sales_reconciliation
-
-    inventory = spark.createDataFrame([("2026-01-01", 1, 10, 3), ("2026-01-03", 1, 4, 3)], INVENTORY)
-    sales = spark.createDataFrame([(1, "2026-01-02", 1, 7, 2, 0.0)] * 2 + [(2, "2026-01-03", 1, 7, 3, 0.0)], SALES)
-    (row,) = stock_sales_reconciliation(inventory, parse_sales_dates(sales)).collect()
-    assert (row.units_sold, row.unexplained_change) == (5, 1)
+    from shelfline.sources.schemas import STOCK_COUNTS
+
+    # two depots; the second count of day 3 is unknown, so its delivery of 20 counts for day 4
+    counts = [("2026-01-01", 1, 1, 10, 0), ("2026-01-01", 2, 1, 5, 0), ("2026-01-02", 1, 1, 8, 0), ("2026-01-02", 2, 1, 4, 1)]
+    counts += [("2026-01-03", 1, 1, 8, 0), ("2026-01-03", 2, 1, None, 20), ("2026-01-04", 1, 1, 7, 0), ("2026-01-04", 2, 1, 30, 0)]
+    sales = spark.createDataFrame([(1, "2026-01-02", 1, 7, 2, 0.0)] * 2 + [(2, "2026-01-04", 1, 7, 3, 0.0)], SALES)
+    found = stock_sales_reconciliation(spark.createDataFrame(counts + counts[:3], STOCK_COUNTS), parse_sales_dates(sales)).collect()
+    assert sorted((r.CountedOn.day, r.prev_stock, r.units_received, r.units_sold, r.unexplained_change) for r in found) == [
+        (2, 15, 1, 2, 2),
+        (4, 12, 20, 3, -8),
+    ]
 
 
 def test_price_tiers_count_days_without_sales_and_each_sale_once(spark):
