@@ -56,19 +56,19 @@ def daily_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def daily_partials(enriched: DataFrame, batch_column: str = "SourceFile") -> DataFrame:
+def daily_partials(enriched: DataFrame, *batch_columns: str) -> DataFrame:
     """Per batch and day: revenue, units, price sum and price count.
 
     Sums add across batches, so the daily summary can be refreshed from these
     rows after each batch without rescanning enriched sales. Keeping the price
     sum and count (never a mean) keeps the daily mean exact.
     """
-    return enriched.groupBy(batch_column, "SalesDateOnly").agg(
+    return enriched.groupBy(*batch_columns, "SalesDateOnly").agg(
         F.sum("TotalSaleAmount").alias("revenue"),
         F.sum("Quantity").alias("units"),
         F.sum("DynamicUnitPrice").alias("price_sum"),
         F.count("DynamicUnitPrice").alias("price_count"),
-    ).select("SalesDateOnly", "revenue", "units", "price_sum", "price_count", batch_column)
+    ).select("SalesDateOnly", "revenue", "units", "price_sum", "price_count", *batch_columns)
 
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:

@@ -51,3 +51,9 @@ stored AS (SELECT coalesce(SourceFile, 'sales_history') AS Source, count(*) AS S
 SELECT Source, delivered AS DeliveredRows, CAST(repeated AS BIGINT) AS RepeatedRows, UndatedRows, UnpricedRows, ExtraRows,
        coalesce(StoredRows, 0) AS StoredRows, CAST(0 AS BIGINT) AS MissingRows
 FROM raw JOIN counted USING (Source) LEFT JOIN stored USING (Source)"""
+
+# What the enriched sales table holds of each source, each landed line once.
+STORED_SALES_BY_SOURCE_SQL = f"""{WITH_LANDED}
+SELECT coalesce(SourceFile, 'sales_history') AS Source, count(*) AS StoredRows, CAST(sum(Quantity) AS BIGINT) AS Units,
+       sum(TotalSaleAmount) AS Revenue
+FROM enr GROUP BY ALL"""

@@ -13,16 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelfline.plans.layers import (
-    BATCH,
-    BRONZE_LANDED,
-    ENRICHED,
-    ERASED,
-    SETTLED,
-    UPLOAD_DAY,
-    erased_customers,
-    without_erased_buyers,
-)
+from shelfline.plans.compaction import PART
+from shelfline.plans.layers import BRONZE_LANDED, ENRICHED, ERASED, erased_customers, finish_merges, without_erased_buyers
 from shelfline.plans.publishing import EDITIONS
 from shelfline.sources.tables import Lakehouse
 
@@ -61,16 +53,15 @@ def erase_customers(lake: Lakehouse, customers: DataFrame) -> None:
     register = lake.read("bronze_customers")
     _replace_rows(lake, "bronze_customers", register.join(erased_customers(lake), "CustomerID", "left_anti").select(*register.columns), None)
 
-    settled = {SETTLED[table]: UPLOAD_DAY for table in (BRONZE_LANDED, ENRICHED)}
-    tables = {"bronze_sales": None, BRONZE_LANDED: BATCH, ENRICHED: BATCH, **settled}
-    _erase_buyers(lake, tables)
+    _erase_buyers(lake, {"bronze_sales": None, BRONZE_LANDED: PART, ENRICHED: PART})
     for edition in set(EDITIONS) - {lake.edition}:
         other = Lakehouse(lake.spark, lake.location, lake.namespace, lake.fmt, edition)
-        _erase_buyers(other, {ENRICHED: BATCH, SETTLED[ENRICHED]: UPLOAD_DAY})
+        _erase_buyers(other, {ENRICHED: PART})
 
 
 def _erase_buyers(lake: Lakehouse, tables: dict[str, str | None]) -> None:
     """Take erased customers out of the stored sales; ``tables`` names each table's partition column."""
+    finish_merges(lake)
     for table, partition_by in tables.items():
         if not lake.has_table(table):
             continue

@@ -2,18 +2,14 @@
 
 * bronze: the five raw tables copied unchanged (``bronze_sales`` etc.);
 * silver: cleaned products and snapshots, and every valid sale enriched with
-  its same-day price (``silver_sales_enriched``), partitioned by
-  ``SourceFile`` (NULL for the history) so each landed file can be replaced
-  on its own;
+  its same-day price (``silver_sales_enriched``), partitioned by ``LoadPart``
+  (NULL for the history) so each landed file can be replaced on its own
+  (see ``plans.compaction``);
 * product catalogues and stock files delivered after the build are kept in
   bronze too (``plans.dimensions``) and take part in every later build;
 * gold: the daily sales summary and the per-snapshot stock risk table, plus
   ``gold_daily_partials``, the per-batch sums the summary is refreshed from.
 
-Landed files that were settled (``incremental.settle_files``) keep their
-rows in ``*_settled`` tables partitioned by upload day; ``with_settled``
-reads a per-file table together with its settled rows.
-
 Each layer reads the stored tables of the layer before it, and every write
 replaces its table, so a rerun leaves the same rows.
 """
@@ -28,6 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from shelfline.operators import catalogue, cleaning, enrichment, reports, stock
 from shelfline.operators.enrichment import STOCK_KNOWN, STOCK_LOAD
 from shelfline.operators.joins import dimension_join
+from shelfline.plans.compaction import BATCH, PART, finish_merge
 from shelfline.sources.raw import RawTables
 from shelfline.sources.tables import Lakehouse
 
@@ -43,15 +40,12 @@ BRONZE_LANDED = "bronze_sales_landed"
 SILVER_TABLES = ["silver_products", "silver_inventory", "silver_sales_enriched"]
 ENRICHED = "silver_sales_enriched"
 PARTIALS = "gold_daily_partials"
-PARTIALS_SETTLED = "gold_daily_partials_settled"
-# Rows of settled landed files, one partition per upload day instead of per file.
-SETTLED = {"bronze_sales_landed": "bronze_sales_landed_settled", "silver_sales_enriched": "silver_sales_enriched_settled"}
-UPLOAD_DAY = "UploadDay"
 GOLD_DAILY = "gold_sales_daily"
 GOLD_RISK = "gold_inventory_risk"
-BATCH = "SourceFile"
 # One row per applied landed file, with the stock deliveries known by then.
 FILE_LOG = "landed_file_log"
+# Tables with a part per landed file, in the order in which a load writes them.
+LANDED_TABLES = [BRONZE_LANDED, ENRICHED, PARTIALS, FILE_LOG]
 # Catalogues delivered after the first, and the dated product versions made from all of them.
 BRONZE_CATALOGUES = "bronze_product_catalogues"
 PRODUCT_VERSIONS = "silver_product_versions"
@@ -154,20 +148,22 @@ def priced_products(lake: Lakehouse) -> DataFrame:
     return lake.read("silver_products")
 
 
-def with_settled(lake: Lakehouse, table: str) -> DataFrame:
-    """Rows of a per-file table plus the rows of its files that were settled per upload day."""
-    rows = lake.read(table)
-    settled = SETTLED.get(table)
-    if settled and lake.has_table(settled):
-        rows = rows.unionByName(lake.read(settled).drop(UPLOAD_DAY), allowMissingColumns=True)
-    return rows
+def stored_sales(lake: Lakehouse, table: str) -> DataFrame:
+    """The sales in ``bronze_sales_landed`` or ``silver_sales_enriched``, without the part that they are stored in."""
+    return lake.read(table).drop(PART)
+
+
+def finish_merges(lake: Lakehouse) -> None:
+    """Complete what a stopped merge of stored files has left half done."""
+    for table in LANDED_TABLES:
+        finish_merge(lake, table)
 
 
 def bronze_sales_with_landed(lake: Lakehouse) -> DataFrame:
     """Bronze history sales (SourceFile NULL) plus the raw lines of every applied landed file."""
-    history = lake.read("bronze_sales").withColumn(BATCH, F.lit(None).cast("string"))
+    history = lake.read("bronze_sales").withColumns({c: F.lit(None).cast("string") for c in (BATCH, PART)})
     if lake.has_table(BRONZE_LANDED):
-        return history.unionByName(with_settled(lake, BRONZE_LANDED), allowMissingColumns=True)
+        return history.unionByName(lake.read(BRONZE_LANDED), allowMissingColumns=True)
     return history
 
 
@@ -190,32 +186,20 @@ def build_silver(lake: Lakehouse) -> DataFrame:
 
     The enriched sales are joined to the stored silver dimensions, so the
     cleaning runs once. Landed files kept in bronze are enriched again too,
-    so a rebuild never loses applied files.
+    so a rebuild never loses applied files; merged ones stay merged.
     """
+    finish_merges(lake)
     build_silver_dimensions(lake)
     enriched = enrichment.enrich_sales(
         with_known_stock(lake, bronze_sales_with_landed(lake)), priced_products(lake), lake.read("silver_inventory"), dims_clean=True
     )
-    lake.overwrite(enriched, ENRICHED, partition_by=BATCH, replace_schema=True)
-    settled = SETTLED[ENRICHED]
-    if lake.has_table(settled):
-        # every file was just enriched per file again; nothing stays settled
-        empty = lake.read(settled).where(F.lit(False)).checkpoint()
-        lake.overwrite(empty, settled, partition_by=UPLOAD_DAY, replace_schema=True)
+    lake.overwrite(enriched, ENRICHED, partition_by=PART, replace_schema=True)
     return lake.row_counts(SILVER_TABLES)
 
 
-def all_partials(lake: Lakehouse) -> DataFrame:
-    """Per-batch partial sums: the per-file table plus the settled table, when there is one."""
-    partials = lake.read(PARTIALS)
-    if lake.has_table(PARTIALS_SETTLED):
-        partials = partials.unionByName(lake.read(PARTIALS_SETTLED).select(*partials.columns))
-    return partials
-
-
 def refresh_daily_summary(lake: Lakehouse) -> None:
     """Rewrite ``gold_sales_daily`` (rows and shape) from the stored per-batch partial sums."""
-    lake.overwrite(reports.summary_from_partials(all_partials(lake)), GOLD_DAILY, replace_schema=True)
+    lake.overwrite(reports.summary_from_partials(lake.read(PARTIALS)), GOLD_DAILY, replace_schema=True)
 
 
 def refresh_inventory_risk(lake: Lakehouse) -> None:
@@ -227,12 +211,8 @@ def refresh_inventory_risk(lake: Lakehouse) -> None:
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Write the partial sums, the daily summary and the risk table; returns the summary, newest first."""
     def summary() -> None:
-        partials = reports.daily_partials(with_settled(lake, ENRICHED), BATCH)
-        lake.overwrite(partials, PARTIALS, partition_by=BATCH, replace_schema=True)
-        if lake.has_table(PARTIALS_SETTLED):
-            # every batch's sums were just rebuilt per file; nothing stays settled
-            empty = lake.read(PARTIALS_SETTLED).where(F.lit(False)).checkpoint()
-            lake.overwrite(empty, PARTIALS_SETTLED, replace_schema=True)
+        partials = reports.daily_partials(lake.read(ENRICHED), BATCH, PART)
+        lake.overwrite(partials, PARTIALS, partition_by=PART, replace_schema=True)
         refresh_daily_summary(lake)
 
     run_concurrently([summary, lambda: refresh_inventory_risk(lake)])

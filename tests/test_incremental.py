@@ -93,7 +93,7 @@ def test_bronze_archive_holds_each_file_once(spark, raw, file_names):
     layers.build_silver_dimensions(lake)
     incremental.apply_landed_lines(lake, raw.sales_landed())
     incremental.apply_landed_lines(lake, landed.landed_file(raw.sales_landed(), file_names[0]))
-    stored = lake.read(layers.BRONZE_LANDED)
+    stored = layers.stored_sales(lake, layers.BRONZE_LANDED)
     assert stored.count() == landed.landed_lines(raw.sales_landed()).count()
     assert stored.exceptAll(landed.landed_lines(raw.sales_landed()).select(*stored.columns)).count() == 0
 
@@ -123,101 +123,3 @@ def test_replay_with_now_unpriced_products_removes_old_rows(spark, raw, file_nam
     assert lake.read(layers.ENRICHED).where(F.col("SourceFile") == name).count() == 0
     assert lake.read(layers.PARTIALS).where(F.col("SourceFile") == name).count() == 0
     assert lake.read(layers.BRONZE_LANDED).where(F.col("SourceFile") == name).count() > 0
-
-
-def test_settled_partial_sums_keep_the_summary_and_allow_replay(spark, raw, expected_all, file_names):
-    lake = Lakehouse.fresh(spark, prefix="test")
-    layers.build_all(raw, lake)
-    incremental.catch_up(lake, raw.sales_landed())
-    moments = {
-        r[0]: r[1] for r in lake.read(incremental.FILE_LOG).select("SourceFile", "file_moment").collect()
-    }
-    latest = max(moments.values())
-    settled = incremental.settle_files(lake, latest.strftime("%Y-%m-%d %H:%M:%S"))
-    assert sorted(settled) == sorted(n for n, m in moments.items() if m < latest) and settled
-    assert incremental.settle_files(lake, latest.strftime("%Y-%m-%d %H:%M:%S")) == []
-    for table in (layers.PARTIALS, layers.ENRICHED, layers.BRONZE_LANDED):
-        per_file = {r[0] for r in lake.read(table).select("SourceFile").distinct().collect()}
-        assert not per_file & set(settled), table
-    # every landed row is still there, once: per file or settled per upload day
-    archive = layers.with_settled(lake, layers.BRONZE_LANDED)
-    assert archive.count() == landed.landed_lines(raw.sales_landed()).count()
-    assert archive.exceptAll(landed.landed_lines(raw.sales_landed()).select(*archive.columns)).count() == 0
-    enriched_landed = layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile").isNotNull())
-    fresh = enrichment.enrich_sales(landed.landed_lines(raw.sales_landed()), raw.products(), raw.inventory())
-    assert enriched_landed.count() == fresh.count()
-    layers.refresh_daily_summary(lake)
-    assert_same_summary(summary(layers.daily_summary_table(lake)), expected_all)
-    # replaying a settled file moves its sums back without counting them twice
-    replayed = incremental.apply_landed_file(lake, raw.sales_landed(), settled[0])
-    assert_same_summary(summary(replayed), expected_all)
-    assert settled[0] not in {r[0] for r in incremental.settled_files(lake).collect()}
-    assert layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile") == settled[0]).count() == (
-        lake.read(layers.ENRICHED).where(F.col("SourceFile") == settled[0]).count()
-    )
-    assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == landed.landed_lines(raw.sales_landed()).count()
-    # a full rebuild recomputes every file's sums and empties the settled table
-    assert_same_summary(summary(incremental.rebuild_from_bronze(lake)), expected_all)
-    assert incremental.settled_files(lake).count() == 0
-    # raw lines stay settled in bronze after the rebuild; replaying such a file keeps one copy
-    still_settled = settled[-1]
-    assert_same_summary(summary(incremental.apply_landed_file(lake, raw.sales_landed(), still_settled)), expected_all)
-    archive = layers.with_settled(lake, layers.BRONZE_LANDED)
-    assert archive.count() == landed.landed_lines(raw.sales_landed()).count()
-    assert_same_summary(summary(incremental.rebuild_from_bronze(lake)), expected_all)
-    # settling again after the rebuild: silver moves again, bronze lines are not doubled
-    assert incremental.settle_files(lake, latest.strftime("%Y-%m-%d %H:%M:%S"))
-    layers.refresh_daily_summary(lake)
-    assert_same_summary(summary(layers.daily_summary_table(lake)), expected_all)
-    assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == landed.landed_lines(raw.sales_landed()).count()
-    assert layers.with_settled(lake, layers.ENRICHED).where(F.col("SourceFile").isNotNull()).count() == fresh.count()
-
-
-class Stopped(Exception):
-    """Stands for a job that dies between two writes."""
-
-
-def stop_after(lake, monkeypatch, writes: int):
-    """Let the lakehouse die right after a number of writes."""
-    left = [writes]
-    for name in ("replace_partitions", "clear_partitions", "overwrite"):
-        whole = getattr(lake, name)
-
-        def write(*args, whole=whole, **kwargs):
-            whole(*args, **kwargs)
-            left[0] -= 1
-            if left[0] == 0:
-                raise Stopped
-
-        monkeypatch.setattr(lake, name, write)
-
-
-def test_settling_and_replaying_survive_a_stop_after_any_write(spark, raw, expected_all):
-    lake = Lakehouse.fresh(spark, prefix="test")
-    layers.build_all(raw, lake)
-    incremental.catch_up(lake, raw.sales_landed())
-    lines = landed.landed_lines(raw.sales_landed()).count()
-    moments = sorted(r[0] for r in lake.read(incremental.FILE_LOG).select("file_moment").distinct().collect())
-    for writes in range(1, 8):
-        cutoff = moments[writes * (len(moments) - 1) // 7].strftime("%Y-%m-%d %H:%M:%S")
-        with pytest.MonkeyPatch.context() as patch:
-            stop_after(lake, patch, writes)
-            try:
-                incremental.settle_files(lake, cutoff)
-            except Stopped:
-                pass
-        incremental.settle_files(lake, cutoff)
-        assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == lines, writes
-    layers.refresh_daily_summary(lake)
-    assert_same_summary(summary(incremental.daily_summary_table(lake)), expected_all)
-    settled = sorted(r[0] for r in incremental.settled_files(lake).where("SourceFile is not null").collect())
-    for writes in range(1, 5):
-        with pytest.MonkeyPatch.context() as patch:
-            stop_after(lake, patch, writes)
-            try:
-                incremental.apply_landed_file(lake, raw.sales_landed(), settled[writes % len(settled)])
-            except Stopped:
-                pass
-        replayed = incremental.apply_landed_file(lake, raw.sales_landed(), settled[writes % len(settled)])
-        assert layers.with_settled(lake, layers.BRONZE_LANDED).count() == lines, writes
-        assert_same_summary(summary(replayed), expected_all)
