@@ -23,6 +23,14 @@ BLOCK = "text_block"
 LETTERS = "bucket int, sender int, hashes binary, details binary"
 
 
+def free_name(wanted: str, taken: list[str]) -> str:
+    """A name for a helper column that no input column has; case doesn't tell names apart."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def block_count(documents: DataFrame, text: str) -> int:
     """Number of blocks for these documents, from one pass over the sizes of their texts."""
     total = documents.agg(F.sum(F.octet_length(text))).head()[0] or 0

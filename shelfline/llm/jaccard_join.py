@@ -110,7 +110,7 @@ def _signatures(runs: int):
                 sizes = at[1:] - at[:-1]
                 node = pa.array(node_ids(hashes, at), pa.int64(), mask=sizes == 0)
                 lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(path[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc"), node, pa.array(sizes, pa.int64()), lists], names=["doc", "node", "size", "paths"])
+                yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("content"), node, pa.array(sizes, pa.int64()), lists], names=["doc", "content", "node", "size", "paths"])
 
     return sign
 
@@ -211,13 +211,18 @@ def near_duplicate_classes(documents: DataFrame, *, doc_id: str = "doc_id", text
     sets of five-word shingles. A class holds all documents that links connect
     and is named by its smallest id. ``n_links`` counts the other documents that
     one is linked with, equal texts included. A null text, or one without a
-    word, has no links and a class of its own. Repeated rows count as copies.
+    word, has no links and a class of its own. Repeated rows count as copies, and
+    rows without an id or with a shared one have links like all others; a class
+    of rows without ids has no name (NULL).
     """
     spark = documents.sparkSession
     shared_folder(spark)
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    signed = texts.mapInArrow(_signatures(runs_for()), "doc long, node long, size long, paths array<long>").checkpoint()
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.count("*").alias("weight"), F.first("size").alias("size"), F.first("paths").alias("paths"))
+    # Ids may be missing or shared, so a text is found again by its id and a hash of itself.
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    signed = texts.mapInArrow(_signatures(runs_for()), "doc long, content long, node long, size long, paths array<long>").checkpoint()
+    named_first = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "content")
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min(named_first).alias("best"), F.count("*").alias("weight"), F.first("size").alias("size"), F.first("paths").alias("paths"))
+    nodes = nodes.withColumns({"doc": F.col("best.doc"), "content": F.col("best.content")})
 
     member = nodes.select("node", "size", F.explode(F.array_distinct("paths")).alias("bucket"))
     # Buckets of the same sets are compared once; the sum of hashes tells them apart.
@@ -227,8 +232,10 @@ def near_duplicate_classes(documents: DataFrame, *, doc_id: str = "doc_id", text
     met = member.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").select("node", "bucket", "blocks")
     met = met.groupBy("node").agg(F.collect_list(F.struct("bucket", "blocks")).alias("met")).checkpoint()
 
-    wanted = met.join(nodes.select("node", "doc", "weight"), "node")
-    sets = texts.join(wanted.select("doc", "node"), "doc").select("node", "text").mapInArrow(_sets, "node long, shingles binary")
+    wanted = met.join(nodes.select("node", "doc", "content", "weight"), "node")
+    source = wanted.select("node", F.col("doc").alias("source_doc"), F.col("content").alias("source_content"))
+    same_text = F.col("doc").eqNullSafe(F.col("source_doc")) & (F.col("content") == F.col("source_content"))
+    sets = texts.join(source, same_text).select("node", "text").mapInArrow(_sets, "node long, shingles binary")
     sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
     rows = wanted.join(sets, "node").select("node", "weight", "shingles", F.col("met.bucket").alias("buckets"), F.explode("met").alias("m"))
     block = F.pmod(F.xxhash64("node"), F.col("m.blocks")).cast("int")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ..operators.joins import dimension_join
 from ..sources.tables import shared_folder
+from .exchange import free_name
 from .words import slices
 
 #: A block on at least this share of a host's pages is cut from them.
@@ -210,19 +211,20 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", outp
     columns = pages.drop(output)
     names = columns.columns
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in columns.schema]).add(output, "string")
-    with_host = columns.withColumn("_host", _host(url))
+    own_host, cut_nodes = free_name("page_host", names), free_name("cut_nodes", names)
+    with_host = columns.withColumn(own_host, _host(url))
     shared_folder(pages.sparkSession)  # where checkpoints go
-    tree = style_tree(pages, url=url, html=html).withColumnRenamed("unimportant", "_unimportant").checkpoint()
+    tree = style_tree(pages, url=url, html=html).select(F.col("host").alias(f"{own_host}_of_tree"), F.col("unimportant").alias(cut_nodes)).checkpoint()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, html):
                 texts = []
-                for page, cut in zip(part.column(html).to_pylist(), part.column("_unimportant").to_pylist()):
+                for page, cut in zip(part.column(html).to_pylist(), part.column(cut_nodes).to_pylist()):
                     blocks, cut = page_blocks(page or ""), set(cut or ())
                     texts.append("\n".join(text for path, text in blocks if not cut or _node(path, text) not in cut))
                 kept = [part.column(name) for name in names]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=[*names, output])
 
     # A host with a third of all pages is not gathered in one task.
-    return dimension_join(with_host, tree, [("_host", "host")], "left").mapInArrow(extract, schema)
+    return dimension_join(with_host, tree, [(own_host, f"{own_host}_of_tree")], "left").mapInArrow(extract, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .exchange import BLOCK, LETTERS, block_count, block_of, letters, unpack
+from .exchange import BLOCK, LETTERS, block_count, block_of, free_name, letters, unpack
 from .words import PLAIN, Words, hash_words
 
 #: Length in words of a repeated window.
@@ -124,7 +124,8 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     columns = documents.drop(N_WORDS, N_REMOVED, KEPT)
     blocks = block_count(columns, text)
     # All three passes group the same rows, so the texts are shuffled once.
-    dealt = columns.withColumn(BLOCK, block_of(doc_id, blocks))
+    block_column = free_name(BLOCK, columns.columns)
+    dealt = columns.withColumn(block_column, block_of(doc_id, blocks))
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table, doc_id, text)
@@ -150,7 +151,7 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     schema = schema.add(N_WORDS, "long").add(N_REMOVED, "long").add(KEPT, "string")
 
     def strip(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        table = table.drop_columns([BLOCK])
+        table = table.drop_columns([block_column])
         block = _Block(table, doc_id, text)
         starts, hashes = block.words.windows(WINDOW)
         docs = block.doc(starts)
@@ -170,8 +171,8 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
         new = {N_WORDS: pa.array(block.counts, pa.int64()), N_REMOVED: pa.array(gone, pa.int64()), KEPT: kept}
         return pa.table({name: table.column(name) for name in table.column_names} | new)
 
-    anchors = dealt.groupBy(BLOCK).applyInArrow(ask_anchors, LETTERS)
+    anchors = dealt.groupBy(block_column).applyInArrow(ask_anchors, LETTERS)
     shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, LETTERS)
-    windows = dealt.groupBy(BLOCK).cogroup(shared.groupBy("sender")).applyInArrow(ask_windows, LETTERS)
+    windows = dealt.groupBy(block_column).cogroup(shared.groupBy("sender")).applyInArrow(ask_windows, LETTERS)
     earlier = windows.groupBy("bucket").applyInArrow(_earlier_windows, LETTERS)
-    return dealt.groupBy(BLOCK).cogroup(earlier.groupBy("sender")).applyInArrow(strip, schema)
+    return dealt.groupBy(block_column).cogroup(earlier.groupBy("sender")).applyInArrow(strip, schema)
