@@ -31,10 +31,10 @@ def free_name(wanted: str, taken: list[str]) -> str:
     return wanted
 
 
-def block_count(documents: DataFrame, text: str) -> int:
+def block_count(documents: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
     """Number of blocks for these documents, from one pass over the sizes of their texts."""
     total = documents.agg(F.sum(F.octet_length(text))).head()[0] or 0
-    return max(1, math.ceil(total / BLOCK_BYTES))
+    return max(1, math.ceil(total / block_bytes))
 
 
 def block_of(key: str, blocks: int) -> Column:

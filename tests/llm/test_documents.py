@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,28 @@ def test_model_knows_longer_wording(spark):
     assert scores[4] > scores[5] + 0.1
 
 
+def test_model_scores_do_not_depend_on_blocks(documents, monkeypatch):
+    def scores():
+        return {r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in ngram_model.score_texts(documents, F.col("doc_id") % 2 != 0)[0].collect()}
+
+    whole = scores()
+    monkeypatch.setattr(ngram_model, "MODEL_BLOCK_BYTES", 1000)
+    assert scores() == whole
+
+
+def test_model_letters_are_smaller_than_their_texts():
+    # Made-up words, a few of them frequent, as in any text.
+    ranks = np.random.default_rng(0).zipf(1.3, 200_000) % 50_000
+    text = " ".join(f"word{r}" for r in ranks)
+    texts = ngram_model._Texts(pa.table({"text": [text]}))
+    words, count = np.unique(texts.word, return_counts=True)
+    number = np.empty(len(words), np.uint64)
+    number[np.argsort(-count)] = np.arange(len(words)) + 1
+    phrases = ngram_model._Phrases(texts, number, 4)
+    letters = phrases.letters(0, np.ones(len(texts.word), bool), np.ones(len(phrases.context), np.uint32))
+    assert sum(map(len, letters.column("data").to_pylist())) < len(text)
+
+
 def test_repeated_passages(documents):
     first: dict[tuple, int] = {}
     for i, text in sorted(TEXTS):
