@@ -156,3 +156,14 @@ def test_an_added_column_is_found_again_from_the_files(spark, lake):
     lake.append(spark.createDataFrame([(2, "web", "b")], "x long, Channel string, f string"), "p", merge_schema=True)
     elsewhere = Lakehouse(spark, lake.location, f"{lake.namespace}_other")
     assert sorted(tuple(r) for r in elsewhere.read("p").select("x", "f", F.coalesce("Channel", F.lit("-"))).collect()) == [(1, "a", "-"), (2, "b", "web")]
+
+
+def test_emptied_partitions_leave_no_files(spark):
+    lake = Lakehouse.fresh(spark, prefix="test")
+    days = ["2026-11-30T10:00:00.parquet", "a=b 50%", "kept"]
+    lake.replace_partitions(spark.createDataFrame([(1, day) for day in days], "n long, day string"), "t", "day")
+    lake.drop_partitions("t", "day", days[:2])
+    later = Lakehouse(spark.newSession(), lake.location, lake.namespace)
+    later.spark.catalog.recoverPartitions(f"{lake.namespace}.t")
+    assert [tuple(r) for r in later.read("t").collect()] == [(1, "kept")]
+    assert len(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(lake.path("t")).select("path").collect()) == 1
