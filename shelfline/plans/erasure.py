@@ -59,6 +59,16 @@ def erase_customers(lake: Lakehouse, customers: DataFrame) -> None:
         _erase_buyers(other, {ENRICHED: PART})
 
 
+def whole_partitions(stored: DataFrame, some: DataFrame, partition_by: str) -> DataFrame:
+    """All stored rows of the partitions that hold some of the given rows.
+
+    The few partition values go to every task. A shuffle by them would send the
+    whole history, which is one partition, to a single task.
+    """
+    touched = some.select(F.col(partition_by).alias("__touched")).distinct()
+    return stored.join(F.broadcast(touched), F.col(partition_by).eqNullSafe(F.col("__touched")), "left_semi")
+
+
 def _erase_buyers(lake: Lakehouse, tables: dict[str, str | None]) -> None:
     """Take erased customers out of the stored sales; ``tables`` names each table's partition column."""
     finish_merges(lake)
@@ -71,6 +81,5 @@ def _erase_buyers(lake: Lakehouse, tables: dict[str, str | None]) -> None:
         if theirs.isEmpty():
             continue
         if partition_by is not None:
-            touched = theirs.select(F.col(partition_by).alias("__touched")).distinct()
-            sales = sales.join(touched, F.col(partition_by).eqNullSafe(F.col("__touched")), "left_semi")
+            sales = whole_partitions(sales, theirs, partition_by)
         _replace_rows(lake, table, without_erased_buyers(lake, sales), partition_by)

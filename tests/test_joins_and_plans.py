@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import enrichment, joins, reports
 from shelfline.plans import reports as jobs
+from shelfline.plans.erasure import whole_partitions
 from shelfline.sources.raw import RawTables, SchemaMismatch
 
 
@@ -62,6 +63,17 @@ def test_enrichment_same_on_salted_path(spark, tiny):
     assert salted == plain
 
 
+def test_history_is_not_sent_to_one_task_to_erase_customers(spark):
+    sales = spark.createDataFrame([(i, None if i < 90 else f"file{i % 2}") for i in range(100)], "SalesID long, LoadPart string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        touched = whole_partitions(sales, sales.where("SalesID in (3, 91)"), "LoadPart")
+        assert "SortMergeJoin" not in plan_text(touched)
+        assert sorted(r[0] for r in touched.collect()) == [*range(90), *range(91, 100, 2)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_asof_enrichment_same_on_salted_path(spark, tiny):
     raw = RawTables(spark, tiny)
     plain = bag(enrichment.asof_enrich_sales(raw.sales_history(), raw.products(), raw.inventory()))
