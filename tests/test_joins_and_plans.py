@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,23 @@ def test_enrichment_same_on_salted_path(spark, tiny):
     assert salted == plain
 
 
+def test_sales_move_without_product_texts(spark, tiny):
+    raw = RawTables(spark, tiny)
+    sizes = [joins.estimated_bytes(t) for t in (raw.products(), raw.inventory())]
+    assert sizes[0] < sizes[1] / 2
+    with forced_shuffle_join(spark):
+        spark.conf.set(joins.BROADCAST_LIMIT_CONF, str(2 * sizes[0]))  # between the products and the snapshots
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            enriched = enrichment.enrich_sales(raw.sales_history(), raw.products(), raw.inventory())
+            plan = enriched._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Exchange\b", block.strip())]
+    assert any("SalesID" in block for block in moved)
+    assert not any("ProductName" in block for block in moved)
+
+
 def test_history_is_not_sent_to_one_task_to_erase_customers(spark):
     sales = spark.createDataFrame([(i, None if i < 90 else f"file{i % 2}") for i in range(100)], "SalesID long, LoadPart string")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
