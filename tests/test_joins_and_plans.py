@@ -81,6 +81,20 @@ def test_sales_move_without_product_texts(spark, tiny):
     assert not any("ProductName" in block for block in moved)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_small_batch_joins_only_the_rows_it_needs(spark, how):
+    fact = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 30), (4, 40)], "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (None, "n"), (9, "z")], "dk long, label string")
+    expected = bag(joins.dimension_join(fact, dim, [("k", "dk")], how))
+    assert bag(joins.dimension_join(fact, dim, [("k", "dk")], how, few_rows=True)) == expected
+
+
+def test_small_batch_is_enriched_like_any_other(spark, tiny):
+    raw = RawTables(spark, tiny)
+    tables = raw.sales_history(), raw.products(), raw.inventory()
+    assert bag(enrichment.enrich_sales(*tables, few_sales=True)) == bag(enrichment.enrich_sales(*tables))
+
+
 def test_history_is_not_sent_to_one_task_to_erase_customers(spark):
     sales = spark.createDataFrame([(i, None if i < 90 else f"file{i % 2}") for i in range(100)], "SalesID long, LoadPart string")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
