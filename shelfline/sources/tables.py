@@ -30,11 +30,14 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F, types as T
 
 #: Tables with these names have an edition of their own while they are rebuilt (see ``plans.publishing``).
 REBUILT_LAYERS = ("silver_", "gold_")
 
+#: Codec of the stored files: a third smaller than with Spark's default, and as quick to write.
+CODEC = "zstd"
+
 #: Partitions that are emptied at the same time.
 CLEARED_AT_ONCE = 8
 
@@ -121,8 +124,11 @@ class Lakehouse:
         self.ensure_namespace()
         if not self.exists(table):
             # Columns added later are only in the newer files.
-            merged = "OPTIONS (mergeSchema 'true')" if self.fmt == "parquet" else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING {self.fmt} {merged} LOCATION '{self.path(table)}'")
+            merged = ", mergeSchema 'true'" if self.fmt == "parquet" else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING {self.fmt} "
+                f"OPTIONS (compression '{CODEC}'{merged}) LOCATION '{self.path(table)}'"
+            )
         if partition_column is not None or self._partition_columns(table):
             self.spark.catalog.recoverPartitions(self._name(table))
         self.spark.catalog.refreshTable(self._name(table))
@@ -171,6 +177,9 @@ class Lakehouse:
 
     # -- writes -----------------------------------------------------------------
 
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        return df.write.format(self.fmt).option("compression", CODEC)
+
     def _stored_schema(self, table: str) -> T.StructType | None:
         if not self.exists(table):
             return None
@@ -199,8 +208,7 @@ class Lakehouse:
         self.ensure_namespace()
         # A full overwrite replaces every partition, whatever the session's default overwrite mode.
         writer = (
-            self._ordered(df, partition_by)
-            .write.format(self.fmt)
+            self._writer(self._ordered(df, partition_by))
             .mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("path", self.path(table))
@@ -263,7 +271,7 @@ class Lakehouse:
             self.overwrite(df, table)
             return
         fitted = self._fit(df, table, merge_schema)
-        writer = fitted.write.format(self.fmt).mode("append")
+        writer = self._writer(fitted).mode("append")
         partitions = self._partition_columns(table)
         if partitions:
             writer = writer.partitionBy(*partitions)
@@ -291,7 +299,7 @@ class Lakehouse:
                 raise SchemaConflict(f"{table}: stored table is not partitioned by {partition_by}")
             ordered = self._fit(df, table, merge_schema)
         (
-            ordered.write.format(self.fmt)
+            self._writer(ordered)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
@@ -330,7 +338,7 @@ class Lakehouse:
 
         def clear(value: str) -> None:
             # A write to the partition's own folder can run beside others; partitioned, it leaves no empty file.
-            writer = empty.withColumn("__part", F.lit(0)).write.format(self.fmt).partitionBy("__part")
+            writer = self._writer(empty.withColumn("__part", F.lit(0))).partitionBy("__part")
             writer.mode("overwrite").option("partitionOverwriteMode", "static").save(f"{self.path(table)}/{folders[value]}")
 
         with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:

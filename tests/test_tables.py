@@ -29,6 +29,22 @@ def test_overwrite_replaces_rows_and_reads_in_new_session(spark, lake):
     assert rows(later.read("t")) == rows(first)
 
 
+def test_every_write_stores_small_files(spark, lake):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, part string")
+    lake.overwrite(df, "whole")
+    lake.append(df, "whole")
+    lake.replace_partitions(df, "parted", "part")
+    lake.append(df, "parted")
+    folder = lake.location.removeprefix("file:")
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)]
+    codecs = [m.row_group(0).column(0).compression for m in files if m.num_row_groups]
+    assert len(codecs) >= 8 and set(codecs) == {"ZSTD"}
+
+
 def test_overwrite_refuses_new_shape_unless_asked(spark, lake):
     lake.overwrite(spark.createDataFrame([("old",)], "note string"), "summary")
     new = spark.createDataFrame([(1, 2.5)], "day long, revenue double")
