@@ -154,6 +154,14 @@ def test_only_hot_keys_are_copied(spark):
         assert "__salt" not in plan_text(joins.dimension_join(even, even.toDF("dk", "w"), [("k", "dk")]))
 
 
+def test_hot_keys_are_found_without_shuffling_a_count_per_value(spark):
+    key = F.when(F.col("id") % 5 == 0, -1).when(F.col("id") % 5 == 1, None).otherwise(F.col("id"))
+    many = spark.range(0, 200_000, 1, 8).select(key.alias("k"))
+    hot = many.where("k = -1 or k is null").select(F.xxhash64("k")).distinct().collect()
+    assert sorted(joins.hot_key_hashes(many, ["k"])) == sorted(row[0] for row in hot)
+    assert "hashpartitioning" not in plan_text(joins.frequent_keys(many, ["k"], tasks=8))
+
+
 def test_daily_sales_aggregates_before_shuffle(spark, sf001):
     text = plan_text(reports.daily_summary(enrichment.enrich_sales(*[RawTables(spark, sf001).read(t) for t in ("sales_history", "products", "inventory")])))
     assert "partial_sum" in text
